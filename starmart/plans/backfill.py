@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.operators.conform import fact_rows
@@ -27,24 +27,25 @@ def backfill_by_file(mart: Mart, raw: DataFrame, order: Sequence[str] = (FILE_CO
     total = mart.table("fact_trip").count()
     out = []
     for name in names:
-        batch = fact_rows(raw.where(F.col(FILE_COLUMN) == name), order=order)
-        new = mart.new_fact_rows(batch)
-        seen = Observation(f"added_{len(out)}")
-        mart.append_fact(new.observe(seen, F.count(F.lit(1)).alias("rows")))
-        added = int(seen.get["rows"])
+        added = mart.merge_facts(fact_rows(raw.where(F.col(FILE_COLUMN) == name), order=order))
         total += added
         out.append((name, added, total))
     return spark.createDataFrame(out, "source_file string, rows_added long, fact_rows_after long")
 
 
-def monthly_refresh(mart: Mart, frames: Sequence[DataFrame], raw_path: str) -> DataFrame:
-    """Append landed extracts to the raw table, load the mart, report vendors.
+def monthly_refresh(mart: Mart, frames: Sequence[DataFrame], raw_path: str,
+                    landing: Callable[[], DataFrame] | None = None) -> DataFrame:
+    """Land pending months, append extracts to the raw table, load the mart, report vendors.
 
-    The raw load skips files already stored; the mart load skips keys
-    already stored and checks every key before writing. Running it again
-    adds nothing and returns the same report.
+    ``landing`` runs the landing step (such as ``ingest_extracts`` bound to
+    the origin and landing folder) before the load. The raw load skips
+    files already stored; the mart load skips keys already stored and
+    checks every key before writing. Running it again adds nothing and
+    returns the same report.
     """
     spark: SparkSession = mart.spark
+    if landing is not None:
+        landing().checkpoint()
     load_raw(spark, frames, raw_path, skip_loaded=True)
     mart.load(read_raw(spark, raw_path))
     return report_vendor_comparison(mart.table("fact_trip"))

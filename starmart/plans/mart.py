@@ -18,7 +18,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.functions.months import month_text
@@ -72,14 +72,20 @@ class Mart:
             )
         return self
 
+    def _read(self, table: str) -> DataFrame:
+        # Another session (a streaming query's) may have appended files
+        # since this session last listed the table.
+        self.spark.catalog.refreshTable(self.name(table))
+        return self.spark.table(self.name(table))
+
     def table(self, table: str) -> DataFrame:
         """A mart table as stored; the fact table without its partition column."""
-        df = self.spark.table(self.name(table))
+        df = self._read(table)
         return df.drop(PARTITION) if table == FACT_TABLE else df
 
     def stored_fact(self) -> DataFrame:
         """The fact table with its partition column, for month-pruned merges."""
-        return self.spark.table(self.name(FACT_TABLE))
+        return self._read(FACT_TABLE)
 
     def append_fact(self, fact: DataFrame) -> None:
         insert_select(with_pickup_month(fact.select(*MART_COLUMNS)), self.name(FACT_TABLE))
@@ -89,6 +95,17 @@ class Mart:
         batch = with_pickup_month(fact.select(*MART_COLUMNS))
         return absent_rows(batch, self.stored_fact(), KEY, prune_on=PARTITION).select(*MART_COLUMNS)
 
+    def merge_facts(self, fact: DataFrame) -> int:
+        """Append the fact rows whose key is not stored yet; returns how many.
+
+        Stored rows never change, and merging the same rows again adds
+        nothing, so a retried merge is harmless. The count is observed
+        during the write itself, without a second pass.
+        """
+        seen = Observation(f"merge_{id(fact)}")
+        self.append_fact(self.new_fact_rows(fact).observe(seen, F.count(F.lit(1)).alias("rows")))
+        return int(seen.get["rows"])
+
     def load(self, raw: DataFrame, row_cap: int | None = None) -> DataFrame:
         """Load dimensions and facts of raw extract rows; returns rows added per table.
 

@@ -16,17 +16,15 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from starmart.operators.conform import nan_to_null
+from starmart.plans.workspace import exists
 from starmart.sources.extracts import target_columns, union_extracts
 
 FILE_COLUMN = "source_file"
 
 
 def raw_exists(spark: SparkSession, path: str) -> bool:
-    try:
-        spark.read.parquet(path).schema
-        return True
-    except Exception:
-        return False
+    """Whether the raw table has been created (its folder exists)."""
+    return exists(path)
 
 
 def read_raw(spark: SparkSession, path: str) -> DataFrame:

@@ -35,3 +35,16 @@ def fresh_location(spark: SparkSession, label: str) -> str:
 def fresh_name(label: str) -> str:
     """A catalog-safe unique name for a run's namespace."""
     return f"{label}_{uuid.uuid4().hex[:12]}"
+
+
+def exists(uri: str) -> bool:
+    """Whether a file or folder exists at ``uri`` (any file system pyarrow knows)."""
+    import pyarrow.fs as pafs
+
+    if uri.startswith("file:") and not uri.startswith("file://"):
+        uri = "file://" + uri[len("file:"):]
+    if "://" not in uri:
+        fs, path = pafs.LocalFileSystem(), uri
+    else:
+        fs, path = pafs.FileSystem.from_uri(uri)
+    return fs.get_file_info(path).type != pafs.FileType.NotFound

@@ -12,13 +12,20 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import reduce
 
+import sys
+
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from starmart.operators.conform import lowercase_columns
 
+# Task functions of this module run on executors that may not have the
+# package installed, so they travel by value with the task.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 # Parquet suffix in any letter case, as a Hadoop glob.
 PARQUET_GLOB = "*.[pP][aA][rR][qQ][uU][eE][tT]"
 

@@ -10,14 +10,20 @@ failure in one file never stops the others.
 
 from __future__ import annotations
 
+import sys
 import uuid
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.spec import EXTRACT_PREFIX, EXTRACT_SUFFIX
 
+# Task functions of this module run on executors that may not have the
+# package installed, so they travel by value with the task.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 FETCH_SCHEMA = "file_name string, http_status int, fetched boolean, bytes long"
 
 
@@ -66,38 +72,42 @@ def _arrow_fs(uri: str):
 def fetch_one(url: str, dest: str, name: str, timeout: float = 60.0, block: int = 1 << 20) -> tuple:
     """Download ``url`` to ``dest/name`` via a temporary name; returns (status, fetched, bytes).
 
-    HTTP(S) replies other than 200 and request errors give ``fetched`` false.
-    A ``file:`` URL that is missing counts as status 404.
+    The origin's status is returned as given: an HTTP(S) reply other than
+    200 gives ``fetched`` false, and a ``file:`` URL that does not exist
+    counts as status 404. A request that gets no reply has no status. A
+    failed write leaves no file behind and gives ``fetched`` false.
     """
     import urllib.error
     import urllib.request
 
-    fs, root = _arrow_fs(dest)
-    root = root.rstrip("/")
-    tmp = f"{root}/.{name}.{uuid.uuid4().hex}.part"
     try:
-        with urllib.request.urlopen(url, timeout=timeout) as resp:
-            status = resp.getcode() or 200
-            if status != 200:
-                return status, False, None
-            n = 0
-            with fs.open_output_stream(tmp) as out:
-                while chunk := resp.read(block):
-                    out.write(chunk)
-                    n += len(chunk)
-        fs.move(tmp, f"{root}/{name}")
-        return 200, True, n
+        resp = urllib.request.urlopen(url, timeout=timeout)
     except urllib.error.HTTPError as err:
         return err.code, False, None
     except (urllib.error.URLError, OSError) as err:
-        missing = isinstance(getattr(err, "reason", err), FileNotFoundError) or isinstance(err, FileNotFoundError)
+        reason = getattr(err, "reason", err)
+        missing = isinstance(reason, FileNotFoundError) or isinstance(err, FileNotFoundError)
         return (404 if missing and url.startswith("file:") else None), False, None
-    finally:
+    with resp:
+        status = resp.getcode() or 200
+        if status != 200:
+            return status, False, None
+        fs, root = _arrow_fs(dest)
+        root = root.rstrip("/")
+        tmp = f"{root}/.{name}.{uuid.uuid4().hex}.part"
         try:
+            fs.create_dir(root, recursive=True)
+            n = 0
+            with fs.open_output_stream(tmp) as out:
+                while chunk := resp.read(block):
+                    out.write(chunk)
+                    n += len(chunk)
+            fs.move(tmp, f"{root}/{name}")
+            return status, True, n
+        except OSError:
             if fs.get_file_info(tmp).type.name != "NotFound":
                 fs.delete_file(tmp)
-        except OSError:
-            pass
+            return status, False, None
 
 
 def fetch_extracts(requests: DataFrame, dest: str, tasks: int | None = None, timeout: float = 60.0) -> DataFrame:
@@ -120,3 +130,26 @@ def fetch_extracts(requests: DataFrame, dest: str, tasks: int | None = None, tim
 
     spread = requests.select("file_name", "url").repartition(n, "file_name")
     return spread.mapInPandas(run, FETCH_SCHEMA)
+
+
+def ingest_extracts(manifest: DataFrame, listing: DataFrame, folder: str, dest: str) -> DataFrame:
+    """Land every manifest month not yet in ``folder``; one status row per month.
+
+    ``status`` is 'landed' for months already present, 'fetched' for months
+    downloaded now and 'missing' for months the origin did not deliver;
+    ``bytes`` is the size of a fetched file. The fetch result is
+    checkpointed so each file is downloaded once even if the report is
+    read again. Run against a listing of ``dest``, a second run finds every
+    fetched month landed and fetches nothing.
+    """
+    pending = pending_extracts(manifest, listing, folder)
+    fetched = fetch_extracts(pending, dest).checkpoint()
+    pending_flag = pending.select("file_name", F.lit(True).alias("_pending"))
+    out = manifest.join(fetched, "file_name", "left").join(pending_flag, "file_name", "left")
+    status = (
+        F.when(F.col("_pending").isNull(), F.lit("landed"))
+        .when(F.col("fetched"), F.lit("fetched"))
+        .otherwise(F.lit("missing"))
+    )
+    return out.select("file_name", "month", status.alias("status"),
+                      F.when(F.col("fetched"), F.col("bytes")).alias("bytes"))
