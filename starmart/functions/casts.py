@@ -11,7 +11,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from starmart.spec import MEASURE_TYPE
+from starmart.spec import MEASURE_LIMIT, MEASURE_TYPE
 
 INT_MIN = -(2**31)
 INT_MAX = 2**31 - 1
@@ -45,6 +45,19 @@ def checked_measure(c: Column, name: str) -> Column:
     return F.when(c.isNotNull() & typed.isNull(), F.raise_error(message).cast(MEASURE_TYPE)).otherwise(typed)
 
 
+def measure_in_range(c: Column, name: str) -> Column:
+    """The double itself, failing the job if it cannot become ``decimal(38,3)``.
+
+    Pure double comparisons, so every raw row can be checked cheaply before
+    the exact decimal conversion runs on fewer rows. A double at or above
+    1e35 prints with 36 integer digits, one too many; infinity never fits.
+    NULL stays NULL; NaN must already be NULL.
+    """
+    bad = F.abs(c) >= F.lit(MEASURE_LIMIT)  # also true for both infinities
+    message = F.concat(F.lit(f"{name}: "), c.cast("string"), F.lit(" does not fit decimal(38,3)"))
+    return F.when(bad, F.raise_error(message).cast("double")).otherwise(c)
+
+
 def wall_clock(c: Column) -> Column:
     """A zone-less timestamp holding the same wall-clock value."""
     return c.cast(T.TimestampNTZType())

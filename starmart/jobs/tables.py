@@ -19,7 +19,23 @@ MANIFEST_YEAR = 2023
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
+    return spread(spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet"))
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer partitions than cores over all of them.
+
+    A Parquet file splits only at row-group boundaries, so a small table
+    written as one row group scans in one task and every map-side step
+    after it runs on one core. Such a scan is repartitioned round-robin;
+    filters and column pruning still reach the scan below the repartition.
+    A large table yields at least one partition per core and is returned
+    unchanged, so at scale this adds no shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)
 
 
 def trips(spark: SparkSession, folder: str) -> DataFrame:

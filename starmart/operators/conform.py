@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from starmart.functions.casts import checked_int, checked_measure, nan_to_null_column, wall_clock
+from starmart.functions.casts import checked_int, checked_measure, measure_in_range, nan_to_null_column, wall_clock
 from starmart.spec import ARRIVAL, CODES, KEY, MART_COLUMNS, MEASURES, RAW_TO_MART, TIMES
 
 _FLOATING = (T.DoubleType, T.FloatType)
@@ -95,6 +95,12 @@ def type_columns(rows: DataFrame, names: Sequence[str] = MART_COLUMNS) -> DataFr
     return rows.select([typed_column(c) if c in wanted else F.col(c) for c in rows.columns])
 
 
+def check_measures(rows: DataFrame, names: Sequence[str] = MEASURES) -> DataFrame:
+    """Fail on any measure that cannot become ``decimal(38,3)``, keeping the doubles."""
+    wanted = set(names)
+    return rows.select([measure_in_range(F.col(c), c).alias(c) if c in wanted else F.col(c) for c in rows.columns])
+
+
 def first_arrival_per_key(
     rows: DataFrame,
     key: Sequence[str] = KEY,
@@ -123,6 +129,11 @@ def first_arrival_per_key(
 def fact_rows(raw: DataFrame, row_cap: int | None = None, order: Sequence[str] = ARRIVAL) -> DataFrame:
     """Typed fact rows of raw extract rows: complete, optionally capped, first per key.
 
+    Every complete row is checked, but only in the double domain (codes are
+    cast, measures range-checked) before the first-arrival aggregate; the
+    exact decimal conversion then runs after the shuffle, on the surviving
+    rows, spread over all shuffle partitions.
+
     ``raw`` is an extract frame with raw names in any letter case. With
     ``row_cap`` set, only the first ``row_cap`` complete rows in arrival order
     are used, as a load of a bounded sample would.
@@ -130,8 +141,9 @@ def fact_rows(raw: DataFrame, row_cap: int | None = None, order: Sequence[str] =
     rows = filter_complete_trips(conformed(raw, order))
     if row_cap is not None:
         rows = cap_source_rows(rows, row_cap, [c for c in order if c in rows.columns])
-    typed = type_columns(rows)
-    return first_arrival_per_key(typed, KEY, order).select(*MART_COLUMNS)
+    keyed = check_measures(type_columns(rows, KEY))
+    first = first_arrival_per_key(keyed, KEY, order)
+    return type_columns(first, MEASURES).select(*MART_COLUMNS)
 
 
 def measures_of(rows: DataFrame) -> list[str]:

@@ -52,18 +52,23 @@ def foreign_key_violations(
     return reduce(DataFrame.unionAll, parts)
 
 
-def integrity_summary(dimensions: Mapping[str, DataFrame], fact: DataFrame) -> DataFrame:
+def integrity_summary(dimensions: Mapping[str, DataFrame], fact: DataFrame,
+                      members: Mapping[str, DataFrame] | None = None) -> DataFrame:
     """Violation count of every primary and foreign key of the mart, one row each.
 
-    Each count is a global aggregate, which yields a row even when nothing
-    is violated; the union runs as one job.
+    Primary keys are checked on ``dimensions`` and ``fact``; foreign keys
+    match ``fact`` against ``members`` (default: ``dimensions``), which lets
+    a load check new fact rows against stored plus new members. Each count
+    is a global aggregate, which yields a row even when nothing is
+    violated, and the union runs as one job.
     """
+    members = dimensions if members is None else members
     parts = []
     for table, dim in dimensions.items():
         _, cols = DIMENSIONS[table]
         parts.append(_count(primary_key_violations(dim, cols), f"pk_{table}"))
     parts.append(_count(primary_key_violations(fact, KEY), f"pk_{FACT_TABLE}"))
-    for table, dim in dimensions.items():
+    for table, dim in members.items():
         short, cols = DIMENSIONS[table]
         parts.append(_count(orphans(fact.select(*KEY), dim, cols), f"fk_{short}"))
     return reduce(DataFrame.unionAll, parts)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from starmart.functions.months import file_month, month_text
-from starmart.operators.conform import all_present, filter_complete_trips, present, type_columns
+from starmart.operators.conform import all_present, check_measures, filter_complete_trips, present, type_columns
 from starmart.spec import ARRIVAL, KEY, MART_COLUMNS, MEASURES
 
 
@@ -32,12 +32,16 @@ def rejected_rows(rows: DataFrame, keep: Sequence[str] = ARRIVAL) -> DataFrame:
 def key_conflicts(rows: DataFrame) -> DataFrame:
     """Keys whose complete rows disagree on the (rounded) measures.
 
-    Two explicit aggregation levels: first per (key, measure tuple), then
-    per key. The first level spreads a key with many versions over many
-    tasks, and both levels combine partially on the map side.
+    Explicit aggregation levels: exact repeats collapse first on the raw
+    doubles (partially, on the map side), the surviving tuples are rounded
+    to three decimals after that shuffle, rounded tuples are counted once,
+    and finally keys are counted. The per-tuple levels spread a key with
+    many versions over many tasks.
     """
-    typed = type_columns(filter_complete_trips(rows).select(*MART_COLUMNS))
-    versions = typed.groupBy(*KEY, *MEASURES).agg(F.count(F.lit(1)).alias("n"))
+    keyed = check_measures(type_columns(filter_complete_trips(rows).select(*MART_COLUMNS), KEY))
+    raw_tuples = keyed.groupBy(*KEY, *MEASURES).agg(F.count(F.lit(1)).alias("n"))
+    rounded = type_columns(raw_tuples, MEASURES)
+    versions = rounded.groupBy(*KEY, *MEASURES).agg(F.sum("n").alias("n"))
     per_key = versions.groupBy(*KEY).agg(
         F.count(F.lit(1)).alias("versions"), F.sum("n").cast("long").alias("rows")
     )

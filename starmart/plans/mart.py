@@ -7,7 +7,9 @@ the months its batch touches; the partition column is dropped when the
 fact table is read back.
 
 Parquet tables enforce no key, and several tables cannot change in one
-transaction. ``load`` therefore stages the new rows once, checks every
+transaction. ``load`` therefore stages the new rows once (written to the
+shared folder, so the checks and the writes read the same rows without
+recomputing them), checks every
 primary and foreign key against stored plus staged rows, and writes only
 when nothing is violated: dimensions first, then the fact. A crash during
 the writes leaves a partial load that a rerun completes, since every
@@ -16,7 +18,10 @@ write skips keys already stored. One writer at a time is assumed.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from typing import TypeVar
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -24,11 +29,25 @@ from pyspark.sql import functions as F
 from starmart.functions.months import month_text
 from starmart.operators.conform import conformed, fact_rows
 from starmart.operators.dimensions import all_dimensions
-from starmart.operators.integrity import foreign_key_violations, primary_key_violations
+from starmart.operators.integrity import integrity_summary
 from starmart.operators.merge import absent_rows
+from starmart.plans.workspace import fresh_location, stage
 from starmart.spec import DIMENSIONS, FACT_TABLE, KEY, MART_COLUMNS, MART_TABLES, mart_schema
 
 PARTITION = "pickup_month"
+T = TypeVar("T")
+
+
+def run_together(tasks: dict[str, Callable[[], T]]) -> dict[str, T]:
+    """Run independent Spark actions as concurrent jobs; returns each result by name.
+
+    Small jobs are bound by scheduling latency, not work, so submitting them
+    together keeps the cluster busy; the scheduler shares executors among
+    them. The first failure is raised after all have finished.
+    """
+    with ThreadPoolExecutor(max_workers=max(1, len(tasks))) as pool:
+        futures = {name: pool.submit(task) for name, task in tasks.items()}
+        return {name: f.result() for name, f in futures.items()}
 
 
 class MartIntegrityError(ValueError):
@@ -115,35 +134,37 @@ class Mart:
         writes nothing.
         """
         rows = conformed(raw)
-        staged: dict[str, DataFrame] = {}
-        for table, dim in all_dimensions(rows, row_cap).items():
-            _, cols = DIMENSIONS[table]
-            staged[table] = absent_rows(dim, self.table(table), cols).checkpoint()
-        staged[FACT_TABLE] = self.new_fact_rows(fact_rows(raw, row_cap)).checkpoint()
-
-        problems = []
-        for table, df in staged.items():
-            cols = KEY if table == FACT_TABLE else DIMENSIONS[table][1]
-            n = primary_key_violations(df, cols).count()
-            if n:
-                problems.append(f"pk_{table}: {n}")
+        new_rows = {
+            table: absent_rows(dim, self.table(table), DIMENSIONS[table][1])
+            for table, dim in all_dimensions(rows, row_cap).items()
+        }
+        new_rows[FACT_TABLE] = self.new_fact_rows(fact_rows(raw, row_cap))
+        staged = run_together({t: (lambda df=df, t=t: stage(df, f"staged-{t}")) for t, df in new_rows.items()})
+
+        dims = {t: staged[t] for t in DIMENSIONS}
         members = {t: self.table(t).unionAll(staged[t]) for t in DIMENSIONS}
-        fk = foreign_key_violations(staged[FACT_TABLE], members).groupBy("constraint_name").count().collect()
-        problems += [f"fk_{r['constraint_name']}: {r['count']}" for r in fk]
-        if problems:
-            raise MartIntegrityError("load refused, nothing written: " + ", ".join(sorted(problems)))
-
-        added = []
-        for table in DIMENSIONS:
-            insert_select(staged[table], self.name(table))
-            added.append((table, staged[table].count()))
-        self.append_fact(staged[FACT_TABLE])
-        added.append((FACT_TABLE, staged[FACT_TABLE].count()))
+        checks = integrity_summary(dims, staged[FACT_TABLE], members).where("violations > 0").collect()
+        if checks:
+            found = ", ".join(f"{r['constraint_name']}: {r['violations']}" for r in checks)
+            raise MartIntegrityError("load refused, nothing written: " + found)
+
+        def write(table: str) -> int:
+            seen = Observation(f"load_{table}_{id(staged[table])}")
+            rows = staged[table].observe(seen, F.count(F.lit(1)).alias("rows"))
+            if table == FACT_TABLE:
+                self.append_fact(rows)
+            else:
+                insert_select(rows, self.name(table))
+            return int(seen.get["rows"])
+
+        counts = run_together({t: (lambda t=t: write(t)) for t in DIMENSIONS})
+        counts[FACT_TABLE] = write(FACT_TABLE)
+        added = [(t, counts[t]) for t in MART_TABLES]
         return self.spark.createDataFrame(added, "table_name string, rows_added long")
 
 
 def new_mart(spark: SparkSession, label: str = "mart") -> Mart:
     """An empty mart in a fresh namespace below the shared root."""
-    from starmart.plans.workspace import fresh_location, fresh_name
+    from starmart.plans.workspace import fresh_name
 
     return Mart(spark, fresh_name(label), fresh_location(spark, label)).create()

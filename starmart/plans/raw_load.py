@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from starmart.operators.conform import nan_to_null
-from starmart.plans.workspace import exists
+from starmart.plans.workspace import exists, stage
 from starmart.sources.extracts import target_columns, union_extracts
 
 FILE_COLUMN = "source_file"
@@ -56,7 +56,7 @@ def load_raw(spark: SparkSession, frames: Sequence[DataFrame], path: str, skip_l
     if skip_loaded and raw_exists(spark, path):
         stored = read_raw(spark, path).select(FILE_COLUMN).distinct()
         batch = batch.join(stored, FILE_COLUMN, "left_anti")
-    counts = batch.groupBy(FILE_COLUMN).agg(F.count(F.lit(1)).alias("rows")).checkpoint()
+    counts = stage(batch.groupBy(FILE_COLUMN).agg(F.count(F.lit(1)).alias("rows")), "raw-counts")
     batch.write.mode("append").partitionBy(FILE_COLUMN).parquet(path)
     return counts
 

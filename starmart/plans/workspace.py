@@ -12,7 +12,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -48,3 +48,15 @@ def exists(uri: str) -> bool:
     else:
         fs, path = pafs.FileSystem.from_uri(uri)
     return fs.get_file_info(path).type != pafs.FileType.NotFound
+
+
+def stage(df: DataFrame, label: str) -> DataFrame:
+    """Write ``df`` once to a fresh Parquet folder below the shared root and read it back.
+
+    This cuts the lineage: later steps read the written rows instead of
+    recomputing the plan, every reader sees the same rows, and the files
+    survive the loss of any executor.
+    """
+    path = fresh_location(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
