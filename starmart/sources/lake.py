@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from starmart.functions.months import file_month
 
@@ -31,13 +32,16 @@ def publish_to_lake(raw: DataFrame, lake: str, file_col: str = "source_file") ->
     )
 
 
-def read_lake(spark: SparkSession, lake: str) -> DataFrame:
-    """Every Parquet object below ``lake`` at any depth; corrupt objects are skipped."""
-    return (
-        spark.read.option("recursiveFileLookup", "true")
-        .option("ignoreCorruptFiles", "true")
-        .parquet(lake)
-    )
+def read_lake(spark: SparkSession, lake: str, schema: T.StructType | None = None) -> DataFrame:
+    """Every Parquet object below ``lake`` at any depth; corrupt objects are skipped.
+
+    Give the extracts' declared ``schema`` where it is known. Without one,
+    the schema is merged from all footers, read in parallel, so a corrupt
+    object cannot be the one the schema is taken from.
+    """
+    reader = spark.read.option("recursiveFileLookup", "true").option("ignoreCorruptFiles", "true")
+    reader = reader.schema(schema) if schema is not None else reader.option("mergeSchema", "true")
+    return reader.parquet(lake)
 
 
 def read_published(spark: SparkSession, lake: str) -> DataFrame:
