@@ -19,7 +19,7 @@ MANIFEST_YEAR = 2023
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    return spread(spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet"))
+    return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
 def spread(df: DataFrame) -> DataFrame:
@@ -27,7 +27,9 @@ def spread(df: DataFrame) -> DataFrame:
 
     A Parquet file splits only at row-group boundaries, so a small table
     written as one row group scans in one task and every map-side step
-    after it runs on one core. Such a scan is repartitioned round-robin;
+    after it runs on one core. That matters for the raw extracts, whose
+    rows each go through checked casts before the first shuffle; plain
+    aggregates need no spreading, as they combine partially anyway. Such a scan is repartitioned round-robin;
     filters and column pruning still reach the scan below the repartition.
     A large table yields at least one partition per core and is returned
     unchanged, so at scale this adds no shuffle.
@@ -39,11 +41,12 @@ def spread(df: DataFrame) -> DataFrame:
 
 
 def trips(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, TRIPS)
+    """The raw extracts; spread over all cores when the scan yields fewer tasks."""
+    return spread(read_table(spark, folder, TRIPS))
 
 
 def trips_v2(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, TRIPS_V2)
+    return spread(read_table(spark, folder, TRIPS_V2))
 
 
 def stored_fact(spark: SparkSession, folder: str) -> DataFrame:

@@ -89,39 +89,37 @@ def reports_bundle(fact: DataFrame, vendors: Sequence[int] = DISTANCE_VENDORS,
                    legend_prefix: str = PAYMENT_LEGEND_PREFIX) -> DataFrame:
     """All three report tables as one long result from one read of the fact table.
 
-    A single aggregate by (vendor, payment code) reads the table; the three
-    reports are re-aggregations of its few rows. The planner reuses that
-    one exchange for all three branches.
+    One aggregate over the grouping sets (vendor) and (payment code) reads
+    the table once and shuffles once; each vendor group then yields its
+    'vendor_trips' and 'vendor_comparison' rows and each payment group its
+    'payment_mix' row, by exploding the few aggregated rows. Columns a
+    report lacks are NULL.
     """
-    listed = _distance_of_listed(vendors)
-    base = fact.groupBy("vendorid", "payment_type").agg(
-        _count().alias("n"),
-        F.sum(listed).alias("distance_sum"),
-        F.count(listed).alias("distance_n"),
-    )
-    by_vendor = base.groupBy("vendorid").agg(
-        F.sum("n").alias("trip_count"),
-        (F.sum("distance_sum") / F.sum("distance_n")).cast("double").alias("avg_distance"),
-    )
-    by_payment = base.groupBy("payment_type").agg(F.sum("n").alias("trip_count"))
-    null_text = F.lit(None).cast("string")
-    vendor_trips = by_vendor.select(
-        F.lit("vendor_trips").alias("report"), F.col("vendorid").alias("code"),
-        vendor_label(F.col("vendorid")).alias("label"), null_text.alias("legend"), null_text.alias("colour"),
-        F.lit(None).cast("double").alias("avg_distance"), "trip_count",
+    grouped = fact.groupingSets([["vendorid"], ["payment_type"]], "vendorid", "payment_type").agg(
+        _count().alias("trip_count"),
+        F.avg(_distance_of_listed(vendors)).cast("double").alias("avg_distance"),
+        F.grouping_id().alias("grouping"),
     )
-    label = payment_label(F.col("payment_type"))
-    payment_mix = by_payment.select(
-        F.lit("payment_mix").alias("report"), F.col("payment_type").alias("code"), label.alias("label"),
-        F.concat(F.lit(legend_prefix), label).alias("legend"), null_text.alias("colour"),
-        F.lit(None).cast("double").alias("avg_distance"), "trip_count",
+    vendor, payment = F.col("vendorid"), F.col("payment_type")
+    none_text, none_double = F.lit(None).cast("string"), F.lit(None).cast("double")
+
+    def row(report, code, label, legend, colour, avg):
+        return F.struct(
+            F.lit(report).alias("report"), code.alias("code"), label.alias("label"), legend.alias("legend"),
+            colour.alias("colour"), avg.alias("avg_distance"), F.col("trip_count").alias("trip_count"),
+        )
+
+    plabel = payment_label(payment)
+    per_vendor = F.array(
+        row("vendor_trips", vendor, vendor_label(vendor), none_text, none_text, none_double),
+        row("vendor_comparison", vendor, vendor_label(vendor), none_text, bar_colour(vendor), F.col("avg_distance")),
     )
-    comparison = by_vendor.select(
-        F.lit("vendor_comparison").alias("report"), F.col("vendorid").alias("code"),
-        vendor_label(F.col("vendorid")).alias("label"), null_text.alias("legend"),
-        bar_colour(F.col("vendorid")).alias("colour"), "avg_distance", "trip_count",
+    per_payment = F.array(
+        row("payment_mix", payment, plabel, F.concat(F.lit(legend_prefix), plabel), none_text, none_double),
     )
-    return vendor_trips.unionAll(payment_mix).unionAll(comparison)
+    # grouping_id has bit 0 set when payment_type is aggregated away.
+    rows = F.when(F.col("grouping") == 1, per_vendor).otherwise(per_payment)
+    return grouped.select(F.explode(rows).alias("r")).select("r.*")
 
 
 def trips_by_location_pair(fact: DataFrame) -> DataFrame:
