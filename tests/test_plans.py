@@ -39,4 +39,7 @@ def test_fact_build_has_no_python_and_combines_partially(spark, tables):
 def test_completeness_filter_is_pushed_to_the_scan(spark, tables):
     text = plan(fact.fact_trip(spark, tables))
     pushed = [line for line in text.split("\n") if line.startswith("PushedFilters")][0]
-    assert "IsNotNull(VendorID)" in pushed and "IsNotNull(Airport_fee)" in pushed
+    # Integer and time columns push down; doubles are also tested for NaN,
+    # which the Parquet reader cannot evaluate, so they filter after the scan.
+    for column in ("tpep_pickup_datetime", "PULocationID", "VendorID", "payment_type"):
+        assert f"IsNotNull({column})" in pushed
