@@ -31,7 +31,7 @@ from starmart.operators.conform import conformed, fact_rows
 from starmart.operators.dimensions import all_dimensions
 from starmart.operators.integrity import integrity_summary
 from starmart.operators.merge import absent_rows
-from starmart.plans.workspace import fresh_location, stage
+from starmart.plans.workspace import fresh_location, remove_staged, stage
 from starmart.spec import DIMENSIONS, FACT_TABLE, KEY, MART_COLUMNS, MART_TABLES, mart_schema
 
 PARTITION = "pickup_month"
@@ -139,7 +139,18 @@ class Mart:
             for table, dim in all_dimensions(rows, row_cap).items()
         }
         new_rows[FACT_TABLE] = self.new_fact_rows(fact_rows(raw, row_cap))
-        staged = run_together({t: (lambda df=df, t=t: stage(df, f"staged-{t}")) for t, df in new_rows.items()})
+        folders = {t: fresh_location(self.spark, f"staged-{t}") for t in new_rows}
+        try:
+            staged = run_together(
+                {t: (lambda df=df, t=t: stage(df, t, folders[t])) for t, df in new_rows.items()}
+            )
+            return self._check_and_write(staged)
+        finally:
+            for folder in folders.values():
+                remove_staged(self.spark, folder)
+
+    def _check_and_write(self, staged: dict[str, DataFrame]) -> DataFrame:
+        """Check every key of the staged rows, then write dimensions before the fact."""
 
         dims = {t: staged[t] for t in DIMENSIONS}
         members = {t: self.table(t).unionAll(staged[t]) for t in DIMENSIONS}

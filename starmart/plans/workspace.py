@@ -50,13 +50,25 @@ def exists(uri: str) -> bool:
     return fs.get_file_info(path).type != pafs.FileType.NotFound
 
 
-def stage(df: DataFrame, label: str) -> DataFrame:
+def stage(df: DataFrame, label: str, path: str | None = None) -> DataFrame:
     """Write ``df`` once to a fresh Parquet folder below the shared root and read it back.
 
     This cuts the lineage: later steps read the written rows instead of
     recomputing the plan, every reader sees the same rows, and the files
     survive the loss of any executor.
     """
-    path = fresh_location(df.sparkSession, label)
+    path = path or fresh_location(df.sparkSession, label)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def remove_staged(spark: SparkSession, path: str) -> None:
+    """Delete a folder that this run staged with ``stage`` and no longer reads."""
+    import pyarrow.fs as pafs
+
+    uri = path
+    if uri.startswith("file:") and not uri.startswith("file://"):
+        uri = "file://" + uri[len("file:"):]
+    fs, inner = (pafs.LocalFileSystem(), uri) if "://" not in uri else pafs.FileSystem.from_uri(uri)
+    if fs.get_file_info(inner).type != pafs.FileType.NotFound:
+        fs.delete_dir(inner)

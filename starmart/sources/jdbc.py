@@ -7,12 +7,14 @@ so nothing shifts or rounds on the way.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from starmart.plans.workspace import stage
 from starmart.spec import FACT_SCHEMA
 
 
@@ -21,54 +23,28 @@ def ddl_of(schema: T.StructType) -> str:
     return ", ".join(f"{f.name} {f.dataType.simpleString().upper()}" for f in schema.fields)
 
 
-def slice_ids(df: DataFrame, batch_size: int) -> DataFrame:
-    """Number rows into slices of ``batch_size`` without a global sort.
-
-    ``zipWithIndex``-free: a row's index is its partition's offset plus its
-    position in the partition, from ``monotonically_increasing_id`` and a
-    per-partition count. The counts are one small aggregate.
-    """
-    tagged = df.withColumn("_pid", F.spark_partition_id()).withColumn("_mid", F.monotonically_increasing_id())
-    firsts = tagged.groupBy("_pid").agg(F.min("_mid").alias("_first"), F.count(F.lit(1)).alias("_n"))
-    from pyspark.sql import Window
-
-    offsets = firsts.withColumn(
-        "_offset", F.coalesce(F.sum("_n").over(Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    )
-    joined = tagged.join(F.broadcast(offsets.select("_pid", "_first", "_offset")), "_pid")
-    index = F.col("_offset") + F.col("_mid") - F.col("_first")
-    return joined.withColumn("slice_id", F.floor(index / batch_size).cast("long")).drop("_pid", "_mid", "_first", "_offset")
-
-
 def batched_append(df: DataFrame, url: str, table: str, batch_size: int = 20000,
                    properties: Mapping[str, str] | None = None) -> DataFrame:
-    """Append ``df`` to ``table`` in slices of ``batch_size`` rows; returns one row per slice.
-
-    Each slice is written by its own task, in one transaction per slice
-    (``batchsize`` rows per round trip), so a slice either lands whole or
-    fails alone. The returned frame lists ``slice_id``, ``rows`` and
-    ``succeeded``; a failed slice raises after the others are reported.
+    """Append ``df`` to ``table`` in slices of at most ``batch_size`` rows, in one write job.
+
+    Rows are dealt round-robin into ``ceil(rows / batch_size)`` slices, so
+    every slice holds at most ``batch_size`` rows; each slice is one task
+    that inserts its rows in one transaction, ``batch_size`` rows per round
+    trip. A slice that still fails after its retries fails the job, which
+    raises here. Returns one row per slice: ``slice_id``, ``rows`` and
+    ``succeeded``.
     """
-    props = dict(properties or {})
-    sliced = slice_ids(df, batch_size).cache()
-    n_slices = sliced.agg(F.max("slice_id")).first()[0]
-    n_slices = 0 if n_slices is None else int(n_slices) + 1
-    results = []
-    errors = []
-    for s in range(n_slices):
-        part = sliced.where(F.col("slice_id") == s).drop("slice_id").coalesce(1)
-        try:
-            (part.write.format("jdbc").mode("append").option("url", url).option("dbtable", table)
-             .option("batchsize", batch_size).option("isolationLevel", "READ_COMMITTED").options(**props).save())
-            results.append((s, part.count(), True))
-        except Exception as err:
-            results.append((s, part.count(), False))
-            errors.append(err)
-    sliced.unpersist()
-    report = df.sparkSession.createDataFrame(results, "slice_id long, rows long, succeeded boolean")
-    if errors:
-        raise RuntimeError(f"{len(errors)} of {n_slices} slices failed: {errors[0]}")
-    return report
+    total = df.count()
+    slices = max(1, math.ceil(total / batch_size))
+    sliced = df.repartition(slices)
+    report = stage(
+        sliced.groupBy(F.spark_partition_id().cast("long").alias("slice_id")).agg(F.count(F.lit(1)).alias("rows")),
+        "jdbc-slices",
+    )
+    (sliced.write.format("jdbc").mode("append").option("url", url).option("dbtable", table)
+     .option("batchsize", batch_size).option("isolationLevel", "READ_COMMITTED")
+     .options(**dict(properties or {})).save())
+    return report.withColumn("succeeded", F.lit(True))
 
 
 def remote_query(spark: SparkSession, url: str, query: str, declared: T.StructType,

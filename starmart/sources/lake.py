@@ -19,13 +19,13 @@ def publish_to_lake(raw: DataFrame, lake: str, file_col: str = "source_file") ->
 
     Dynamic partition overwrite rewrites exactly the partitions present in
     ``raw``; other months keep their files, and partition paths
-    (``source_month=YYYY-MM``) stay stable across runs. Rows are clustered
-    by month before the write so each task writes few files.
+    (``source_month=YYYY-MM``) stay stable across runs. Each task writes the
+    months its rows belong to; there is no shuffle by month, so a month
+    holding most of the rows is still written by many tasks.
     """
     monthly = with_source_month(raw, file_col)
     (
-        monthly.repartition("source_month")
-        .write.partitionBy("source_month")
+        monthly.write.partitionBy("source_month")
         .option("partitionOverwriteMode", "dynamic")
         .mode("overwrite")
         .parquet(lake)
