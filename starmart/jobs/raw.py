@@ -114,6 +114,11 @@ def late_rows_by_file(spark: SparkSession, folder: str) -> DataFrame:
     return quality.late_rows(trips(spark, folder))
 
 
+def late_rows_by_month_gap(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw rows per file by how many months their pickup lies from the file's month."""
+    return quality.month_gaps(trips(spark, folder))
+
+
 def rejected_trip_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Raw rows the fact load skips, naming their missing mart columns."""
     return quality.rejected_rows(conform.conformed(trips(spark, folder)))

@@ -63,6 +63,11 @@ def trips_by_vendor_and_month(spark: SparkSession, folder: str) -> DataFrame:
     return reports.trips_by_vendor_and_month(stored_fact(spark, folder))
 
 
+def trips_by_pickup_hour(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored trips and mean distance per vendor and hour of day of pickup."""
+    return reports.trips_by_pickup_hour(stored_fact(spark, folder))
+
+
 def approx_distance_quantiles_by_vendor(spark: SparkSession, folder: str) -> DataFrame:
     """Approximate p50, p90 and p99 of stored trip distance per vendor."""
     return reports.distance_quantiles_by_vendor(stored_fact(spark, folder))

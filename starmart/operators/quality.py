@@ -104,3 +104,22 @@ SCHEMA_DRIFT_SCHEMA = T.StructType([
     T.StructField("pos_v2", T.IntegerType()),
     T.StructField("drifted", T.BooleanType()),
 ])
+
+
+def month_gaps(raw: DataFrame, pickup: str = "tpep_pickup_datetime", file_col: str = "source_file") -> DataFrame:
+    """Rows per file and month gap: pickup month minus the file's month, in months.
+
+    0 is a row of the file's own month, -1 a row of the month before. Rows
+    without a pickup time or a dated file name are left out. The widest
+    gaps tell how many months a merge of one file must read.
+    """
+    lower = {c.lower(): c for c in raw.columns}
+    ts = F.col(lower[pickup.lower()])
+    fmonth = file_month(F.col(lower[file_col.lower()]))
+    file_index = F.substring(fmonth, 1, 4).cast("int") * 12 + F.substring(fmonth, 6, 2).cast("int")
+    gap = (F.year(ts) * 12 + F.month(ts)) - file_index
+    return (
+        raw.where(ts.isNotNull() & fmonth.isNotNull())
+        .groupBy(F.col(lower[file_col.lower()]).alias("source_file"), gap.alias("month_gap"))
+        .agg(F.count(F.lit(1)).alias("rows"))
+    )

@@ -146,3 +146,14 @@ def distance_quantiles_by_vendor(fact: DataFrame, accuracy: int = 10000) -> Data
     return fact.groupBy("vendorid").agg(q.alias("q")).select(
         "vendorid", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p90"), F.col("q")[2].alias("p99")
     )
+
+
+def trips_by_pickup_hour(fact: DataFrame) -> DataFrame:
+    """Trip count and mean distance per vendor and wall-clock pickup hour (0-23).
+
+    Shows the daily demand cycle of each vendor; ``hour`` of a zone-less
+    timestamp involves no session time zone.
+    """
+    return fact.groupBy("vendorid", F.hour("pickup_datetime").alias("pickup_hour")).agg(
+        _count().alias("trip_count"), F.avg("trip_distance").cast("double").alias("avg_distance")
+    )
