@@ -145,6 +145,3 @@ def fact_rows(raw: DataFrame, row_cap: int | None = None, order: Sequence[str] =
     first = first_arrival_per_key(keyed, KEY, order)
     return type_columns(first, MEASURES).select(*MART_COLUMNS)
 
-
-def measures_of(rows: DataFrame) -> list[str]:
-    return [m for m in MEASURES if m in rows.columns]

@@ -9,21 +9,14 @@ from pyspark.sql import DataFrame
 from starmart.spec import KEY
 
 
-def absent_rows(batch: DataFrame, target: DataFrame, key: Sequence[str] = KEY, prune_on: str | None = None) -> DataFrame:
+def absent_rows(batch: DataFrame, target: DataFrame, key: Sequence[str] = KEY) -> DataFrame:
     """Batch rows whose key is not yet in ``target``.
 
     The target's keys are made distinct first: the partial aggregate
     collapses repeated keys before the shuffle, and its output is already
     hash-partitioned on the key, so the anti join adds no exchange of its
-    own on that side.
-
-    ``prune_on`` names a partition column present on both sides (such as the
-    pickup month). The target is then narrowed with a semi join to the
-    values the batch holds, which lets dynamic partition pruning skip every
-    other partition of a large stored table.
+    own on that side. Narrow ``target`` to the partitions the batch can
+    touch before calling this.
     """
     key = list(key)
-    stored = target
-    if prune_on is not None:
-        stored = stored.join(batch.select(prune_on).distinct(), prune_on, "left_semi")
-    return batch.join(stored.select(*key).distinct(), key, "left_anti")
+    return batch.join(target.select(*key).distinct(), key, "left_anti")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from starmart.operators.conform import fact_rows
 from starmart.operators.reports import report_vendor_comparison
-from starmart.plans.mart import Mart
+from starmart.plans.mart import Mart, pickup_months
 from starmart.plans.raw_load import FILE_COLUMN, load_raw, read_raw
 
 
@@ -27,7 +27,8 @@ def backfill_by_file(mart: Mart, raw: DataFrame, order: Sequence[str] = (FILE_CO
     total = mart.table("fact_trip").count()
     out = []
     for name in names:
-        added = mart.merge_facts(fact_rows(raw.where(F.col(FILE_COLUMN) == name), order=order))
+        rows = raw.where(F.col(FILE_COLUMN) == name)
+        added = mart.merge_facts(fact_rows(rows, order=order), pickup_months(rows))
         total += added
         out.append((name, added, total))
     return spark.createDataFrame(out, "source_file string, rows_added long, fact_rows_after long")

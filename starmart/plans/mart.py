@@ -58,6 +58,19 @@ def with_pickup_month(fact: DataFrame) -> DataFrame:
     return fact.withColumn(PARTITION, month_text(F.col("pickup_datetime")))
 
 
+def pickup_months(raw: DataFrame) -> list[str]:
+    """The distinct pickup months of raw extract rows, read from the pickup column alone.
+
+    A superset of the months of their fact rows, found without building
+    them. The list has one entry per calendar month present, so it stays
+    small however many rows the batch holds.
+    """
+    lower = {c.lower(): c for c in raw.columns}
+    pickup = lower.get("tpep_pickup_datetime", lower.get("pickup_datetime"))
+    months = raw.select(month_text(F.col(pickup)).alias("m")).where("m IS NOT NULL").distinct()
+    return [r[0] for r in months.collect()]
+
+
 def insert_select(df: DataFrame, table: str) -> None:
     """Append ``df`` to an existing catalog table, matching columns by name."""
     target = df.sparkSession.table(table)
@@ -109,12 +122,21 @@ class Mart:
     def append_fact(self, fact: DataFrame) -> None:
         insert_select(with_pickup_month(fact.select(*MART_COLUMNS)), self.name(FACT_TABLE))
 
-    def new_fact_rows(self, fact: DataFrame) -> DataFrame:
-        """Fact rows whose key is not stored yet, reading only the months they touch."""
+    def new_fact_rows(self, fact: DataFrame, months: list[str] | None = None) -> DataFrame:
+        """Fact rows whose key is not stored yet, reading only the months they touch.
+
+        ``months`` lists the pickup months the batch can hold (see
+        ``pickup_months``); the stored table is filtered on its partition
+        column with that list, so its scan skips every other month. Without
+        it the months are taken from ``fact`` itself.
+        """
         batch = with_pickup_month(fact.select(*MART_COLUMNS))
-        return absent_rows(batch, self.stored_fact(), KEY, prune_on=PARTITION).select(*MART_COLUMNS)
+        if months is None:
+            months = [r[0] for r in batch.select(PARTITION).distinct().collect()]
+        stored = self.stored_fact().where(F.col(PARTITION).isin(months))
+        return absent_rows(batch, stored, KEY).select(*MART_COLUMNS)
 
-    def merge_facts(self, fact: DataFrame) -> int:
+    def merge_facts(self, fact: DataFrame, months: list[str] | None = None) -> int:
         """Append the fact rows whose key is not stored yet; returns how many.
 
         Stored rows never change, and merging the same rows again adds
@@ -122,7 +144,7 @@ class Mart:
         during the write itself, without a second pass.
         """
         seen = Observation(f"merge_{id(fact)}")
-        self.append_fact(self.new_fact_rows(fact).observe(seen, F.count(F.lit(1)).alias("rows")))
+        self.append_fact(self.new_fact_rows(fact, months).observe(seen, F.count(F.lit(1)).alias("rows")))
         return int(seen.get["rows"])
 
     def load(self, raw: DataFrame, row_cap: int | None = None) -> DataFrame:
@@ -138,7 +160,7 @@ class Mart:
             table: absent_rows(dim, self.table(table), DIMENSIONS[table][1])
             for table, dim in all_dimensions(rows, row_cap).items()
         }
-        new_rows[FACT_TABLE] = self.new_fact_rows(fact_rows(raw, row_cap))
+        new_rows[FACT_TABLE] = self.new_fact_rows(fact_rows(raw, row_cap), pickup_months(raw))
         folders = {t: fresh_location(self.spark, f"staged-{t}") for t in new_rows}
         try:
             staged = run_together(

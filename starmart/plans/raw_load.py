@@ -60,7 +60,3 @@ def load_raw(spark: SparkSession, frames: Sequence[DataFrame], path: str, skip_l
     batch.write.mode("append").partitionBy(FILE_COLUMN).parquet(path)
     return counts
 
-
-def ordered(raw: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """The raw table with its columns in ``columns`` order."""
-    return raw.select(*columns)

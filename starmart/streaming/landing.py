@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from starmart.operators.conform import conformed, fact_rows, filter_complete_trips, type_columns
-from starmart.plans.mart import Mart
+from starmart.plans.mart import Mart, pickup_months
 from starmart.spec import KEY
 
 
@@ -32,7 +32,7 @@ def stream_into_mart(spark: SparkSession, landing: str, schema: T.StructType, ma
     next run start after the last processed file.
     """
     def merge(batch: DataFrame, batch_id: int) -> None:
-        mart.merge_facts(fact_rows(batch))
+        mart.merge_facts(fact_rows(batch), pickup_months(batch))
 
     return (
         landed_file_stream(spark, landing, schema, files_per_batch)

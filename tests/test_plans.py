@@ -43,3 +43,17 @@ def test_completeness_filter_is_pushed_to_the_scan(spark, tables):
     # which the Parquet reader cannot evaluate, so they filter after the scan.
     for column in ("tpep_pickup_datetime", "PULocationID", "VendorID", "payment_type"):
         assert f"IsNotNull({column})" in pushed
+
+
+def test_merge_reads_only_the_batch_months(spark):
+    from starmart.operators import conform
+    from starmart.plans.mart import new_mart, pickup_months
+    from tests.edge_rows import edge_frame
+
+    mart = new_mart(spark)
+    raw = edge_frame(spark)
+    mart.append_fact(conform.fact_rows(raw))
+    assert pickup_months(raw) == ["2023-01"]
+    text = plan(mart.new_fact_rows(conform.fact_rows(raw), ["2023-01"]))
+    filters = [line for line in text.split("\n") if line.startswith("PartitionFilters")]
+    assert any("pickup_month" in f and "2023-01" in f for f in filters)
