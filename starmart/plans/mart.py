@@ -9,15 +9,16 @@ fact table is read back.
 Parquet tables enforce no key, and several tables cannot change in one
 transaction. ``load`` therefore stages the new rows once (written to the
 shared folder, so the checks and the writes read the same rows without
-recomputing them), checks every
-primary and foreign key against stored plus staged rows, and writes only
-when nothing is violated: dimensions first, then the fact. A crash during
-the writes leaves a partial load that a rerun completes, since every
-write skips keys already stored. One writer at a time is assumed.
+recomputing them), checks every primary and foreign key against stored
+plus staged rows, and writes only when nothing is violated: dimensions
+first, then the fact. A crash during the writes leaves a partial load that
+a rerun completes, since every write skips keys already stored. One writer
+at a time is assumed.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
@@ -31,7 +32,7 @@ from starmart.operators.conform import conformed, fact_rows
 from starmart.operators.dimensions import all_dimensions
 from starmart.operators.integrity import integrity_summary
 from starmart.operators.merge import absent_rows
-from starmart.plans.workspace import fresh_location, remove_staged, stage
+from starmart.plans.workspace import fresh_location, fresh_name, remove_staged, stage
 from starmart.spec import DIMENSIONS, FACT_TABLE, KEY, MART_COLUMNS, MART_TABLES, mart_schema
 
 PARTITION = "pickup_month"
@@ -143,7 +144,7 @@ class Mart:
         nothing, so a retried merge is harmless. The count is observed
         during the write itself, without a second pass.
         """
-        seen = Observation(f"merge_{id(fact)}")
+        seen = Observation(f"merge_{uuid.uuid4().hex}")
         self.append_fact(self.new_fact_rows(fact, months).observe(seen, F.count(F.lit(1)).alias("rows")))
         return int(seen.get["rows"])
 
@@ -173,7 +174,6 @@ class Mart:
 
     def _check_and_write(self, staged: dict[str, DataFrame]) -> DataFrame:
         """Check every key of the staged rows, then write dimensions before the fact."""
-
         dims = {t: staged[t] for t in DIMENSIONS}
         members = {t: self.table(t).unionAll(staged[t]) for t in DIMENSIONS}
         checks = integrity_summary(dims, staged[FACT_TABLE], members).where("violations > 0").collect()
@@ -182,7 +182,7 @@ class Mart:
             raise MartIntegrityError("load refused, nothing written: " + found)
 
         def write(table: str) -> int:
-            seen = Observation(f"load_{table}_{id(staged[table])}")
+            seen = Observation(f"load_{table}_{uuid.uuid4().hex}")
             rows = staged[table].observe(seen, F.count(F.lit(1)).alias("rows"))
             if table == FACT_TABLE:
                 self.append_fact(rows)
@@ -198,6 +198,4 @@ class Mart:
 
 def new_mart(spark: SparkSession, label: str = "mart") -> Mart:
     """An empty mart in a fresh namespace below the shared root."""
-    from starmart.plans.workspace import fresh_name
-
     return Mart(spark, fresh_name(label), fresh_location(spark, label)).create()
