@@ -89,3 +89,22 @@ def test_raw_load_resume_appends_each_file_once(spark):
     stored = raw_load.read_raw(spark, path)
     assert stored.count() == 12
     assert stored.where(F.col("trip_distance").isNull()).count() == 1  # NaN stored as NULL
+
+
+def test_creating_an_existing_star_fails_unless_asked_not_to(spark):
+    from pyspark.errors import AnalysisException
+
+    mart = new_mart(spark)
+    with pytest.raises(AnalysisException):
+        mart.create()
+    mart.create(if_not_exists=True)
+    assert [mart.table(t).count() for t in MART_TABLES] == [0] * 6
+
+
+def test_insert_select_matches_columns_by_name(spark):
+    from starmart.plans.mart import insert_select
+
+    mart = new_mart(spark)
+    dim = spark.createDataFrame([(2, 1)], "dolocationid int, pulocationid int")
+    insert_select(dim, mart.name("dim_location"))
+    assert mart.table("dim_location").collect()[0].asDict() == {"pulocationid": 1, "dolocationid": 2}
