@@ -26,7 +26,14 @@ def test_job_matches_reference_sql(spark, name):
     assert diff([tuple(r) for r in df.collect()], expected) == []
 
 
-@pytest.mark.parametrize("name", ["fact_trip", "check_foreign_keys", "rejected_trip_rows", "union_monthly_extracts"])
+ODD_ROWS = [
+    "fact_trip", "check_foreign_keys", "rejected_trip_rows", "union_monthly_extracts", "dim_time", "dim_rate",
+    "key_conflicts", "insert_if_absent", "check_primary_keys", "late_rows_by_file", "repeated_raw_rows",
+    "mart_integrity_audit", "reports_bundle", "unpublished_extracts",
+]
+
+
+@pytest.mark.parametrize("name", ODD_ROWS)
 def test_job_matches_reference_sql_on_odd_rows(spark, name):
     """The copy of the tables with nulls, repeated rows and repeated keys."""
     folder = data_dir("odd")
