@@ -6,6 +6,8 @@ import random
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from pyspark.sql import functions as F
+
 from starmart.jobs import fact, reports
 from starmart.operators import conform
 from tests.edge_rows import EDGE, edge_frame
@@ -53,3 +55,30 @@ def test_first_arrival_matches_brute_force(spark, trips):
     assert got.keys() == expected.keys()
     for key, d in expected.items():
         assert abs(got[key] - d) <= 0.0005 + 1e-9
+
+
+def test_a_key_holding_a_third_of_rows_gives_one_right_row(spark):
+    """Made-up trips: one key repeats in a third of all rows, with different measures."""
+    from tests.edge_rows import RAW_SCHEMA
+
+    base = dt.datetime(2023, 1, 1)
+    rows = []
+    for i in range(900):
+        hot = i % 3 == 0
+        minute = 0 if hot else i
+        rows.append((2, base + dt.timedelta(minutes=minute), base + dt.timedelta(minutes=minute + 5), float(i),
+                     1.0, 161, 2, 1, 1.0, 0.0, 0.0, 0.0, 0.0, 0.0, 0.0, 0.0, 0.0,
+                     f"yellow_tripdata_2023-0{1 + i % 2}.parquet", 1000 - i))
+    raw = spark.createDataFrame(rows, RAW_SCHEMA).repartition(7)
+    old = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        for partitions in ("2", "8"):
+            spark.conf.set("spark.sql.shuffle.partitions", partitions)
+            out = conform.fact_rows(raw)
+            assert out.count() == 601
+            hot = out.where(F.col("pickup_datetime") == base).first()
+            # First arrival: the smallest file name, then the smallest row index.
+            winner = min((r for r in rows if r[1] == base), key=lambda r: (r[17], r[18]))
+            assert float(hot.trip_distance) == winner[3]
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", old)
