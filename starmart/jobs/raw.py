@@ -10,6 +10,8 @@ from starmart.functions.labels import payment_label as payment_label_of
 from starmart.functions.labels import vendor_label as vendor_label_of
 from starmart.jobs.tables import trips, trips_v2
 from starmart.operators import conform, dimensions, quality
+from starmart.plans.quarantine import quarantine_rejected
+from starmart.plans.workspace import fresh_location
 from starmart.sources.extracts import file_row_counts, union_extracts
 from starmart.spec import ARRIVAL, KEY, MART_COLUMNS, MEASURES
 
@@ -120,8 +122,8 @@ def late_rows_by_month_gap(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def rejected_trip_rows(spark: SparkSession, folder: str) -> DataFrame:
-    """Raw rows the fact load skips, naming their missing mart columns."""
-    return quality.rejected_rows(conform.conformed(trips(spark, folder)))
+    """Raw rows the fact load skips, naming their missing mart columns, as a written quarantine table."""
+    return quarantine_rejected(trips(spark, folder), fresh_location(spark, "quarantine"))
 
 
 def key_conflicts(spark: SparkSession, folder: str) -> DataFrame:
