@@ -90,7 +90,10 @@ def unused_members(dimensions: Mapping[str, DataFrame], fact: DataFrame) -> Data
     parts = []
     for table, dim in dimensions.items():
         short, cols = DIMENSIONS[table]
-        unused = dim.join(fact.select(*cols), list(cols), "left_anti")
+        # The fact side is made distinct first, so a hot member (a vendor
+        # holding most trips) is collapsed on the map side instead of being
+        # shuffled whole into one task.
+        unused = dim.join(fact.select(*cols).distinct(), list(cols), "left_anti")
         out = [F.lit(short).alias("dimension")]
         for c in layout:
             out.append(F.col(c) if c in cols else F.lit(None).cast(_layout_type(c)).alias(c))
