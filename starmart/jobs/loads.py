@@ -1,7 +1,8 @@
 """Jobs that write tables: raw load, lake publishing, mart loads and backfill.
 
 Each run writes into fresh locations below the session's shared
-checkpoint folder and returns a small report of what the load did.
+checkpoint folder and returns the written table or a small report of what
+the load did.
 """
 
 from __future__ import annotations

@@ -14,6 +14,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starmart.sources import filesystems
+
 
 def shared_root(spark: SparkSession) -> str:
     """The session's checkpoint folder, set to a local temporary one only in local mode."""
@@ -38,16 +40,8 @@ def fresh_name(label: str) -> str:
 
 
 def exists(uri: str) -> bool:
-    """Whether a file or folder exists at ``uri`` (any file system pyarrow knows)."""
-    import pyarrow.fs as pafs
-
-    if uri.startswith("file:") and not uri.startswith("file://"):
-        uri = "file://" + uri[len("file:"):]
-    if "://" not in uri:
-        fs, path = pafs.LocalFileSystem(), uri
-    else:
-        fs, path = pafs.FileSystem.from_uri(uri)
-    return fs.get_file_info(path).type != pafs.FileType.NotFound
+    """Whether a file or folder exists at ``uri``."""
+    return filesystems.exists(uri)
 
 
 def stage(df: DataFrame, label: str, path: str | None = None) -> DataFrame:
@@ -64,11 +58,4 @@ def stage(df: DataFrame, label: str, path: str | None = None) -> DataFrame:
 
 def remove_staged(spark: SparkSession, path: str) -> None:
     """Delete a folder that this run staged with ``stage`` and no longer reads."""
-    import pyarrow.fs as pafs
-
-    uri = path
-    if uri.startswith("file:") and not uri.startswith("file://"):
-        uri = "file://" + uri[len("file:"):]
-    fs, inner = (pafs.LocalFileSystem(), uri) if "://" not in uri else pafs.FileSystem.from_uri(uri)
-    if fs.get_file_info(inner).type != pafs.FileType.NotFound:
-        fs.delete_dir(inner)
+    filesystems.delete_folder(path)

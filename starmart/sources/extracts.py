@@ -9,11 +9,10 @@ the number of distinct schemas, not with the number of files.
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Sequence
 from functools import reduce
 
-import sys
-
 import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
@@ -21,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from starmart.operators.conform import lowercase_columns
+from starmart.sources.filesystems import arrow_filesystem
 
 # Task functions of this module run on executors that may not have the
 # package installed, so they travel by value with the task.
@@ -76,13 +76,12 @@ def list_folder(spark: SparkSession, folder: str, glob: str | None = PARQUET_GLO
 
 
 def _footer_schemas(batches):
-    import pyarrow.fs as pafs
     import pyarrow.parquet as pq
 
     for pdf in batches:
         out = []
         for path in pdf["path"]:
-            fs, inner = pafs.FileSystem.from_uri(path if "://" in path else path.replace("file:", "file://", 1))
+            fs, inner = arrow_filesystem(path)
             with fs.open_input_file(inner) as fh:
                 out.append(str(pq.read_schema(fh)))
         yield pd.DataFrame({"path": pdf["path"], "fingerprint": out})

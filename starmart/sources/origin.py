@@ -18,6 +18,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starmart.sources.filesystems import arrow_filesystem
 from starmart.spec import EXTRACT_PREFIX, EXTRACT_SUFFIX
 
 # Task functions of this module run on executors that may not have the
@@ -59,16 +60,6 @@ def pending_extracts(manifest: DataFrame, listing: DataFrame, folder: str) -> Da
     return manifest.join(landed_names(listing, folder), "file_name", "left_anti")
 
 
-def _arrow_fs(uri: str):
-    import pyarrow.fs as pafs
-
-    if uri.startswith("file:") and not uri.startswith("file://"):
-        uri = "file://" + uri[len("file:"):]
-    if "://" not in uri:
-        return pafs.LocalFileSystem(), uri
-    return pafs.FileSystem.from_uri(uri)
-
-
 def fetch_one(url: str, dest: str, name: str, timeout: float = 60.0, block: int = 1 << 20) -> tuple:
     """Download ``url`` to ``dest/name`` via a temporary name; returns (status, fetched, bytes).
 
@@ -92,7 +83,7 @@ def fetch_one(url: str, dest: str, name: str, timeout: float = 60.0, block: int
         status = resp.getcode() or 200
         if status != 200:
             return status, False, None
-        fs, root = _arrow_fs(dest)
+        fs, root = arrow_filesystem(dest)
         root = root.rstrip("/")
         tmp = f"{root}/.{name}.{uuid.uuid4().hex}.part"
         try:
