@@ -34,10 +34,13 @@ def spread(df: DataFrame) -> DataFrame:
     A large table yields at least one partition per core and is returned
     unchanged, so at scale this adds no shuffle.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without RDD access (such as Spark Connect) read as they are.
         return df
-    return df.repartition(cores)
+    return df if splits >= cores else df.repartition(cores)
 
 
 def trips(spark: SparkSession, folder: str) -> DataFrame:
