@@ -1,63 +1,89 @@
 """Checked casts into the mart's types.
 
-Every check stays a native expression (``when`` plus ``raise_error``) so the
+Every check stays a native expression (``CASE`` plus ``raise_error``) so the
 casts run inside whole-stage code generation and behave the same whether or
-not the session runs in ANSI mode.
+not the session runs in ANSI mode. Each expression is written as one SQL
+text, so building a plan costs one call per column, not one per operator.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-from starmart.spec import MEASURE_LIMIT, MEASURE_TYPE
 
 INT_MIN = -(2**31)
 INT_MAX = 2**31 - 1
+MEASURE_SQL_TYPE = "DECIMAL(38,3)"
+# A double at or above 1e35 prints with 36 integer digits, one more than
+# decimal(38,3) keeps; the comparison is also true for both infinities.
+MEASURE_LIMIT_SQL = "1.0E35"
+
+
+def _quoted(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
 
+def _failure(name: str, problem: str) -> str:
+    text = f"{name}: ".replace("'", "''")
+    return f"raise_error(concat('{text}', CAST({_quoted(name)} AS STRING), '{problem}'))"
 
-def nan_to_null_column(c: Column) -> Column:
+
+def nan_to_null_column(name: str) -> Column:
     """A floating-point NaN becomes NULL; every other value is kept."""
-    return F.nanvl(c, F.lit(None).cast(T.DoubleType()))
+    return F.expr(f"nanvl({_quoted(name)}, CAST(NULL AS DOUBLE))")
+
+
+def present_sql(name: str, floating: bool) -> str:
+    """SQL test that a column holds a value: not NULL and, for floats, not NaN."""
+    c = _quoted(name)
+    return f"({c} IS NOT NULL AND NOT isnan({c}))" if floating else f"{c} IS NOT NULL"
 
 
-def checked_int(c: Column, name: str) -> Column:
-    """Cast a code to a 32-bit integer, failing the job on a fraction or overflow.
+def checked_int(name: str) -> Column:
+    """Cast a code column to a 32-bit integer, failing the job on a fraction or overflow.
 
     NULL stays NULL. Integral doubles such as ``1.0`` are fine. The input
     must already have its NaN turned into NULL.
     """
-    bad = (c != F.floor(c)) | (c < F.lit(INT_MIN)) | (c > F.lit(INT_MAX))
-    message = F.concat(F.lit(f"{name}: "), c.cast("string"), F.lit(" is not a 32-bit integer code"))
-    return F.when(c.isNull(), F.lit(None).cast("int")).when(bad, F.raise_error(message)).otherwise(c.cast("int"))
+    c = _quoted(name)
+    return F.expr(
+        f"CASE WHEN {c} IS NULL THEN CAST(NULL AS INT) "
+        f"WHEN {c} <> floor({c}) OR {c} < {INT_MIN} OR {c} > {INT_MAX} "
+        f"THEN CAST({_failure(name, ' is not a 32-bit integer code')} AS INT) "
+        f"ELSE CAST({c} AS INT) END"
+    )
 
 
-def checked_measure(c: Column, name: str) -> Column:
-    """Cast a measure to ``decimal(38,3)``, failing on infinity or overflow.
+def checked_measure(name: str) -> Column:
+    """Cast a measure column to ``decimal(38,3)``, failing on infinity or overflow.
 
     A double is rounded from its shortest decimal text to three places,
     ties away from zero (2.0035 -> 2.004, -1.0005 -> -1.001). NULL stays
     NULL; NaN must already be NULL.
     """
-    typed = c.try_cast(MEASURE_TYPE)
-    message = F.concat(F.lit(f"{name}: "), c.cast("string"), F.lit(" does not fit decimal(38,3)"))
-    return F.when(c.isNotNull() & typed.isNull(), F.raise_error(message).cast(MEASURE_TYPE)).otherwise(typed)
+    c = _quoted(name)
+    typed = f"try_cast({c} AS {MEASURE_SQL_TYPE})"
+    return F.expr(
+        f"CASE WHEN {c} IS NOT NULL AND {typed} IS NULL "
+        f"THEN CAST({_failure(name, ' does not fit decimal(38,3)')} AS {MEASURE_SQL_TYPE}) "
+        f"ELSE {typed} END"
+    )
 
 
-def measure_in_range(c: Column, name: str) -> Column:
+def measure_in_range(name: str) -> Column:
     """The double itself, failing the job if it cannot become ``decimal(38,3)``.
 
     Pure double comparisons, so every raw row can be checked cheaply before
-    the exact decimal conversion runs on fewer rows. A double at or above
-    1e35 prints with 36 integer digits, one too many; infinity never fits.
-    NULL stays NULL; NaN must already be NULL.
+    the exact decimal conversion runs on fewer rows. NULL stays NULL; NaN
+    must already be NULL.
     """
-    bad = F.abs(c) >= F.lit(MEASURE_LIMIT)  # also true for both infinities
-    message = F.concat(F.lit(f"{name}: "), c.cast("string"), F.lit(" does not fit decimal(38,3)"))
-    return F.when(bad, F.raise_error(message).cast("double")).otherwise(c)
+    c = _quoted(name)
+    return F.expr(
+        f"CASE WHEN abs({c}) >= {MEASURE_LIMIT_SQL} "
+        f"THEN CAST({_failure(name, ' does not fit decimal(38,3)')} AS DOUBLE) ELSE {c} END"
+    )
 
 
-def wall_clock(c: Column) -> Column:
+def wall_clock(name: str) -> Column:
     """A zone-less timestamp holding the same wall-clock value."""
-    return c.cast(T.TimestampNTZType())
+    return F.expr(f"CAST({_quoted(name)} AS TIMESTAMP_NTZ)")

@@ -61,13 +61,13 @@ def cast_codes(spark: SparkSession, folder: str) -> DataFrame:
     """The five codes of every raw row as checked 32-bit integers."""
     rows = conform.conformed(trips(spark, folder))
     order = ["vendorid", "ratecodeid", "pulocationid", "dolocationid", "payment_type"]
-    return rows.select(*ARRIVAL, *[checked_int(F.col(c), c).alias(c) for c in order])
+    return rows.select(*ARRIVAL, *[checked_int(c).alias(c) for c in order])
 
 
 def cast_measures(spark: SparkSession, folder: str) -> DataFrame:
     """The ten measures of every raw row as checked ``decimal(38,3)``."""
     rows = conform.conformed(trips(spark, folder))
-    return rows.select(*ARRIVAL, *[checked_measure(F.col(c), c).alias(c) for c in MEASURES])
+    return rows.select(*ARRIVAL, *[checked_measure(c).alias(c) for c in MEASURES])
 
 
 def vendor_label(spark: SparkSession, folder: str) -> DataFrame:

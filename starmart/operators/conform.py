@@ -9,13 +9,19 @@ complete one.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from starmart.functions.casts import checked_int, checked_measure, measure_in_range, nan_to_null_column, wall_clock
+from starmart.functions.casts import (
+    checked_int,
+    checked_measure,
+    measure_in_range,
+    nan_to_null_column,
+    present_sql,
+    wall_clock,
+)
 from starmart.spec import ARRIVAL, CODES, KEY, MART_COLUMNS, MEASURES, RAW_TO_MART, TIMES
 
 _FLOATING = (T.DoubleType, T.FloatType)
@@ -33,19 +39,20 @@ def is_floating(df: DataFrame, name: str) -> bool:
 def nan_to_null(df: DataFrame) -> DataFrame:
     """NaN becomes NULL in every float and double column; nothing else changes."""
     return df.select(
-        [nan_to_null_column(F.col(f.name)).alias(f.name) if isinstance(f.dataType, _FLOATING) else F.col(f.name)
+        [nan_to_null_column(f.name).alias(f.name) if isinstance(f.dataType, _FLOATING) else F.col(f.name)
          for f in df.schema.fields]
     )
 
 
 def present(df: DataFrame, name: str) -> Column:
     """True when the column holds a value: not NULL and, for floats, not NaN."""
-    c = F.col(name)
-    return c.isNotNull() & ~F.isnan(c) if is_floating(df, name) else c.isNotNull()
+    return F.expr(present_sql(name, is_floating(df, name)))
 
 
 def all_present(df: DataFrame, names: Sequence[str]) -> Column:
-    return reduce(lambda a, b: a & b, [present(df, n) for n in names])
+    """True when every column in ``names`` holds a value, as one expression."""
+    types = {f.name: f.dataType for f in df.schema.fields}
+    return F.expr(" AND ".join(present_sql(n, isinstance(types[n], _FLOATING)) for n in names))
 
 
 def project_rename(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
@@ -81,12 +88,11 @@ def cap_source_rows(rows: DataFrame, n: int, order: Sequence[str] = ARRIVAL) ->
 
 def typed_column(name: str) -> Column:
     """One mart column cast to its mart type, with the cast checks."""
-    c = F.col(name)
     if name in TIMES:
-        return wall_clock(c).alias(name)
+        return wall_clock(name).alias(name)
     if name in CODES:
-        return checked_int(c, name).alias(name)
-    return checked_measure(c, name).alias(name)
+        return checked_int(name).alias(name)
+    return checked_measure(name).alias(name)
 
 
 def type_columns(rows: DataFrame, names: Sequence[str] = MART_COLUMNS) -> DataFrame:
@@ -98,7 +104,7 @@ def type_columns(rows: DataFrame, names: Sequence[str] = MART_COLUMNS) -> DataFr
 def check_measures(rows: DataFrame, names: Sequence[str] = MEASURES) -> DataFrame:
     """Fail on any measure that cannot become ``decimal(38,3)``, keeping the doubles."""
     wanted = set(names)
-    return rows.select([measure_in_range(F.col(c), c).alias(c) if c in wanted else F.col(c) for c in rows.columns])
+    return rows.select([measure_in_range(c).alias(c) if c in wanted else F.col(c) for c in rows.columns])
 
 
 def first_arrival_per_key(

@@ -52,8 +52,6 @@ MART_COLUMNS: tuple[str, ...] = KEY + MEASURES
 ARRIVAL: tuple[str, ...] = ("source_file", "row_index")
 
 MEASURE_TYPE = T.DecimalType(38, 3)
-# A decimal(38, 3) keeps 35 digits before the point.
-MEASURE_LIMIT = 10.0**35
 
 # Dimension table -> (short name used in audits, key columns).
 DIMENSIONS: dict[str, tuple[str, tuple[str, ...]]] = {
