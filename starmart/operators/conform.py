@@ -24,7 +24,7 @@ from starmart.functions.casts import (
 )
 from starmart.spec import ARRIVAL, CODES, KEY, MART_COLUMNS, MEASURES, RAW_TO_MART, TIMES
 
-_FLOATING = (T.DoubleType, T.FloatType)
+FLOATING = (T.DoubleType, T.FloatType)
 
 
 def lowercase_columns(df: DataFrame) -> DataFrame:
@@ -33,13 +33,13 @@ def lowercase_columns(df: DataFrame) -> DataFrame:
 
 
 def is_floating(df: DataFrame, name: str) -> bool:
-    return isinstance(df.schema[name].dataType, _FLOATING)
+    return isinstance(df.schema[name].dataType, FLOATING)
 
 
 def nan_to_null(df: DataFrame) -> DataFrame:
     """NaN becomes NULL in every float and double column; nothing else changes."""
     return df.select(
-        [nan_to_null_column(f.name).alias(f.name) if isinstance(f.dataType, _FLOATING) else F.col(f.name)
+        [nan_to_null_column(f.name).alias(f.name) if isinstance(f.dataType, FLOATING) else F.col(f.name)
          for f in df.schema.fields]
     )
 
@@ -52,7 +52,7 @@ def present(df: DataFrame, name: str) -> Column:
 def all_present(df: DataFrame, names: Sequence[str]) -> Column:
     """True when every column in ``names`` holds a value, as one expression."""
     types = {f.name: f.dataType for f in df.schema.fields}
-    return F.expr(" AND ".join(present_sql(n, isinstance(types[n], _FLOATING)) for n in names))
+    return F.expr(" AND ".join(present_sql(n, isinstance(types[n], FLOATING)) for n in names))
 
 
 def project_rename(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:

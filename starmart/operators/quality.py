@@ -3,14 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from starmart.functions.months import file_month, month_text
-from starmart.operators.conform import all_present, check_measures, filter_complete_trips, present, type_columns
+from starmart.functions.casts import present_sql
+from starmart.operators.conform import FLOATING, all_present, check_measures, filter_complete_trips, type_columns
 from starmart.spec import ARRIVAL, KEY, MART_COLUMNS, MEASURES
 
 
@@ -20,12 +19,14 @@ def rejected_rows(rows: DataFrame, keep: Sequence[str] = ARRIVAL) -> DataFrame:
     ``missing_columns`` lists the absent columns (NULL or NaN) in mart order,
     comma-separated; ``missing_count`` is their number.
     """
-    flags = [F.when(~present(rows, c), F.lit(c)) for c in MART_COLUMNS]
-    counts = [F.when(~present(rows, c), 1).otherwise(0) for c in MART_COLUMNS]
+    types = {f.name: f.dataType for f in rows.schema.fields}
+    absent = {c: f"NOT {present_sql(c, isinstance(types[c], FLOATING))}" for c in MART_COLUMNS}
+    names = ", ".join(f"CASE WHEN {test} THEN '{c}' END" for c, test in absent.items())
+    count = " + ".join(f"CASE WHEN {test} THEN 1 ELSE 0 END" for test in absent.values())
     return rows.where(~all_present(rows, MART_COLUMNS)).select(
         *keep,
-        F.concat_ws(",", *flags).alias("missing_columns"),
-        reduce(lambda a, b: a + b, counts).cast("int").alias("missing_count"),
+        F.expr(f"concat_ws(',', {names})").alias("missing_columns"),
+        F.expr(f"CAST({count} AS INT)").alias("missing_count"),
     )
 
 
