@@ -1,10 +1,11 @@
 """The stored star schema: create it, insert into it, load it with key checks.
 
 Tables are Parquet files registered in the session catalog under one
-namespace. The fact table is partitioned by ``pickup_month``, derived from
-each row's pickup time (never from the file name), so a merge reads only
-the months its batch touches; the partition column is dropped when the
-fact table is read back.
+namespace. The fact table and the time dimension, the two tables that grow
+with time, are partitioned by ``pickup_month``, derived from each row's
+pickup time (never from the file name), so a load or merge reads only the
+months its batch touches; the partition column is dropped when they are
+read back.
 
 Parquet tables enforce no key, and several tables cannot change in one
 transaction. ``load`` therefore stages the new rows once (written to the
@@ -36,6 +37,8 @@ from starmart.plans.workspace import fresh_location, fresh_name, remove_staged,
 from starmart.spec import DIMENSIONS, FACT_TABLE, KEY, MART_COLUMNS, MART_TABLES, mart_schema
 
 PARTITION = "pickup_month"
+# Tables partitioned by the pickup month of their rows: both grow with time.
+MONTHLY_TABLES = (FACT_TABLE, "dim_time")
 T = TypeVar("T")
 
 
@@ -96,7 +99,7 @@ class Mart:
         for table in MART_TABLES:
             cols = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in mart_schema(table).fields)
             part = ""
-            if table == FACT_TABLE:
+            if table in MONTHLY_TABLES:
                 cols += f", {PARTITION} string"
                 part = f" PARTITIONED BY ({PARTITION})"
             self.spark.sql(
@@ -111,17 +114,31 @@ class Mart:
         self.spark.catalog.refreshTable(self.name(table))
         return self.spark.table(self.name(table))
 
-    def table(self, table: str) -> DataFrame:
-        """A mart table as stored; the fact table without its partition column."""
+    def table(self, table: str, months: list[str] | None = None) -> DataFrame:
+        """A mart table as stored, without the partition column of monthly tables.
+
+        With ``months``, a monthly table is read only for those pickup
+        months: the filter on its partition column prunes the scan.
+        """
         df = self._read(table)
-        return df.drop(PARTITION) if table == FACT_TABLE else df
+        if table not in MONTHLY_TABLES:
+            return df
+        if months is not None:
+            df = df.where(F.col(PARTITION).isin(months))
+        return df.drop(PARTITION)
 
     def stored_fact(self) -> DataFrame:
         """The fact table with its partition column, for month-pruned merges."""
         return self._read(FACT_TABLE)
 
+    def append(self, table: str, rows: DataFrame) -> None:
+        """Append rows to a mart table by column name, adding the month of monthly tables."""
+        if table in MONTHLY_TABLES:
+            rows = with_pickup_month(rows.select(*mart_schema(table).fieldNames()))
+        insert_select(rows, self.name(table))
+
     def append_fact(self, fact: DataFrame) -> None:
-        insert_select(with_pickup_month(fact.select(*MART_COLUMNS)), self.name(FACT_TABLE))
+        self.append(FACT_TABLE, fact)
 
     def new_fact_rows(self, fact: DataFrame, months: list[str] | None = None) -> DataFrame:
         """Fact rows whose key is not stored yet, reading only the months they touch.
@@ -157,25 +174,30 @@ class Mart:
         writes nothing.
         """
         rows = conformed(raw)
+        months = pickup_months(raw)
         new_rows = {
-            table: absent_rows(dim, self.table(table), DIMENSIONS[table][1])
+            table: absent_rows(dim, self.table(table, months), DIMENSIONS[table][1])
             for table, dim in all_dimensions(rows, row_cap).items()
         }
-        new_rows[FACT_TABLE] = self.new_fact_rows(fact_rows(raw, row_cap), pickup_months(raw))
+        new_rows[FACT_TABLE] = self.new_fact_rows(fact_rows(raw, row_cap), months)
         folders = {t: fresh_location(self.spark, f"staged-{t}") for t in new_rows}
         try:
             staged = run_together(
                 {t: (lambda df=df, t=t: stage(df, t, folders[t])) for t, df in new_rows.items()}
             )
-            return self._check_and_write(staged)
+            return self._check_and_write(staged, months)
         finally:
             for folder in folders.values():
                 remove_staged(self.spark, folder)
 
-    def _check_and_write(self, staged: dict[str, DataFrame]) -> DataFrame:
-        """Check every key of the staged rows, then write dimensions before the fact."""
+    def _check_and_write(self, staged: dict[str, DataFrame], months: list[str]) -> DataFrame:
+        """Check every key of the staged rows, then write dimensions before the fact.
+
+        New fact rows only have pickups in ``months``, so the stored time
+        members they can reference are read for those months alone.
+        """
         dims = {t: staged[t] for t in DIMENSIONS}
-        members = {t: self.table(t).unionAll(staged[t]) for t in DIMENSIONS}
+        members = {t: self.table(t, months).unionAll(staged[t]) for t in DIMENSIONS}
         checks = integrity_summary(dims, staged[FACT_TABLE], members).where("violations > 0").collect()
         if checks:
             found = ", ".join(f"{r['constraint_name']}: {r['violations']}" for r in checks)
@@ -184,10 +206,7 @@ class Mart:
         def write(table: str) -> int:
             seen = Observation(f"load_{table}_{uuid.uuid4().hex}")
             rows = staged[table].observe(seen, F.count(F.lit(1)).alias("rows"))
-            if table == FACT_TABLE:
-                self.append_fact(rows)
-            else:
-                insert_select(rows, self.name(table))
+            self.append(table, rows)
             return int(seen.get["rows"])
 
         counts = run_together({t: (lambda t=t: write(t)) for t in DIMENSIONS})

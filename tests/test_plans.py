@@ -68,3 +68,13 @@ def test_spread_only_small_scans_with_fewer_splits_than_cores(spark, tables, tmp
     small.repartition(spark.sparkContext.defaultParallelism * 2).write.parquet(str(wide))
     many = spark.read.parquet(str(wide))
     assert spread(many) is many
+
+
+def test_time_dimension_reads_prune_to_months(spark):
+    from starmart.plans.mart import new_mart
+
+    mart = new_mart(spark)
+    text = plan(mart.table("dim_time", ["2023-01", "2023-02"]))
+    filters = [line for line in text.split("\n") if line.startswith("PartitionFilters")]
+    assert any("pickup_month" in f and "2023-02" in f for f in filters)
+    assert mart.table("dim_time").columns == ["pickup_datetime", "dropoff_datetime"]
