@@ -106,6 +106,7 @@ def test_lake_read_is_recursive_and_skips_corrupt_objects(spark, tmp_path):
 
 
 def test_listing_rules(spark):
+    # A made-up listing of a landing folder and a bucket.
     rows = [
         ("data/raw/", True, None), ("data/raw/a_2023-01.parquet", False, 5), ("data/raw/b.PARQUET", False, 0),
         ("data/raw/c.parquet.part", False, 5), ("data/raw/sub/d.parquet", False, 5),
@@ -143,6 +144,7 @@ def test_fetch_lands_files_and_rerun_fetches_nothing(spark, tmp_path):
 
 
 def test_pending_compares_exact_names(spark):
+    # A made-up landing folder listing.
     files = spark.createDataFrame(
         [("data/raw/yellow_tripdata_2023-01.parquet", False), ("data/raw/yellow_tripdata_2023-02.PARQUET", False),
          ("data/raw/yellow_tripdata_2023-03.parquet.part", False)], "path string, is_dir boolean")
