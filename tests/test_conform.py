@@ -107,3 +107,16 @@ def test_lowercase_keeps_values(spark):
     df = conform.lowercase_columns(edge_frame(spark))
     assert df.columns[0] == "vendorid" and df.count() == 12
     assert df.where(F.isnan("trip_distance")).count() == 1
+
+
+def test_casts_do_not_depend_on_ansi_mode(spark):
+    old = spark.conf.get("spark.sql.ansi.enabled")
+    try:
+        spark.conf.set("spark.sql.ansi.enabled", "false")
+        rows = sorted(conform.fact_rows(edge_frame(spark)).collect())
+        for change in ({"RatecodeID": 1.5}, {"VendorID": 3000000000}, {"fare_amount": float("inf")}):
+            with pytest.raises(PySparkException):
+                conform.fact_rows(one_row(spark, **change)).collect()
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", old)
+    assert rows == sorted(conform.fact_rows(edge_frame(spark)).collect())
