@@ -120,3 +120,13 @@ def test_casts_do_not_depend_on_ansi_mode(spark):
     finally:
         spark.conf.set("spark.sql.ansi.enabled", old)
     assert rows == sorted(conform.fact_rows(edge_frame(spark)).collect())
+
+
+def test_rows_without_arrival_columns_dedup_deterministically(spark):
+    raw = edge_frame(spark).drop("source_file", "row_index")
+    first = sorted(conform.fact_rows(raw).collect())
+    again = sorted(conform.fact_rows(raw.repartition(4)).collect())
+    assert first == again and len(first) == 6
+    # Without an arrival order the smaller measures win: row 1 (distance 1.0) over row 2 (9.0).
+    kept = [r for r in first if r.payment_type == 1 and r.pickup_datetime.minute == 0][0]
+    assert float(kept.trip_distance) == 1.0
