@@ -62,16 +62,19 @@ def union_extracts(frames: Sequence[DataFrame], columns: Sequence[tuple[str, T.D
 
 
 def list_folder(spark: SparkSession, folder: str, glob: str | None = PARQUET_GLOB, recursive: bool = False) -> DataFrame:
-    """The files of a folder as (path, size_bytes, modified_at), without reading them.
+    """The files of a folder as a listing (path, is_dir, size_bytes, modified_at), without reading them.
 
     A ``binaryFile`` scan with only metadata columns selected lists files on
-    the executors and never opens their contents.
+    the executors and never opens their contents. It returns files only, so
+    ``is_dir`` is always false; the frame fits the selection rules of
+    ``starmart.sources.listing``.
     """
     reader = spark.read.format("binaryFile").option("recursiveFileLookup", str(recursive).lower())
     if glob:
         reader = reader.option("pathGlobFilter", glob)
     return reader.load(folder).select(
-        "path", F.col("length").alias("size_bytes"), F.col("modificationTime").alias("modified_at")
+        "path", F.lit(False).alias("is_dir"), F.col("length").alias("size_bytes"),
+        F.col("modificationTime").alias("modified_at"),
     )
 
 

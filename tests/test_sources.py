@@ -130,9 +130,8 @@ def test_fetch_lands_files_and_rerun_fetches_nothing(spark, tmp_path):
     manifest = origin.month_manifest(spark, 2023, 1, 3, base_url=f"file://{source}/")
 
     def landed():
-        files = extracts.list_folder(spark, str(dest), glob=None).select(
-            F.regexp_replace("path", "^file:", "").alias("path"), F.lit(False).alias("is_dir"), "size_bytes")
-        return files
+        files = extracts.list_folder(spark, str(dest), glob=None)
+        return files.withColumn("path", F.regexp_replace("path", "^file:", ""))
 
     first = {r.file_name[-10:-8]: (r.status, r.bytes) for r in
              origin.ingest_extracts(manifest, landed(), str(dest), str(dest)).collect()}
