@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starmart.jobs.tables import stored_fact, trips, trips_v2
 from starmart.operators import conform, dimensions, integrity, merge
+from starmart.plans.mart import run_together
+from starmart.plans.workspace import stage
 from starmart.sources.extracts import union_extracts
 from starmart.spec import KEY
 
@@ -71,8 +73,14 @@ def check_foreign_keys(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def mart_integrity_audit(spark: SparkSession, folder: str) -> DataFrame:
-    """Violation count of every key constraint of raw-built dimensions and the stored fact."""
-    dims = dimensions.all_dimensions(conform.conformed(trips(spark, folder)))
+    """Violation count of every key constraint of raw-built dimensions and the stored fact.
+
+    Each dimension feeds both its primary-key count and a foreign-key
+    check, so the dimensions are written once to the shared folder and read
+    twice instead of being rebuilt from the raw rows for each use.
+    """
+    built = dimensions.all_dimensions(conform.conformed(trips(spark, folder)))
+    dims = run_together({t: (lambda df=df, t=t: stage(df, f"audit-{t}")) for t, df in built.items()})
     return integrity.integrity_summary(dims, stored_fact(spark, folder))
 
 
