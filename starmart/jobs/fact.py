@@ -88,7 +88,10 @@ def unused_dimension_members(spark: SparkSession, folder: str) -> DataFrame:
     """Dimension members built from the raw rows that no fact row uses."""
     raw = trips(spark, folder)
     dims = dimensions.all_dimensions(conform.conformed(raw))
-    return integrity.unused_members(dims, conform.fact_rows(raw))
+    # The fact keys feed five anti joins; writing them once keeps the
+    # first-arrival aggregate from running once per dimension.
+    keys = stage(conform.fact_rows(raw).select(*KEY), "fact-keys")
+    return integrity.unused_members(dims, keys)
 
 
 def insert_if_absent(spark: SparkSession, folder: str) -> DataFrame:
