@@ -63,7 +63,9 @@ def capped_load_orphans(spark: SparkSession, folder: str) -> DataFrame:
     """Capped fact rows that break a foreign key when each dimension has its own cap."""
     raw = trips(spark, folder)
     dims = dimensions.all_dimensions(conform.conformed(raw), row_cap=ROW_CAP)
-    return integrity.foreign_key_violations(conform.fact_rows(raw, row_cap=ROW_CAP), dims)
+    # At most ROW_CAP rows, written once instead of one raw top-k per constraint.
+    capped = stage(conform.fact_rows(raw, row_cap=ROW_CAP), "capped-fact")
+    return integrity.foreign_key_violations(capped, dims)
 
 
 def check_foreign_keys(spark: SparkSession, folder: str) -> DataFrame:
