@@ -121,14 +121,14 @@ def read_folder(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def file_row_counts(raw: DataFrame, file_col: str = "source_file") -> DataFrame:
-    """Rows per landed file plus a total row (``source_file`` NULL), one pass.
+    """Rows per landed file plus a total row (``source_file`` NULL), in one pass.
 
-    ``files`` is 1 on file rows and the number of files on the total row.
+    A rollup over the file column: ``files`` counts the distinct files of
+    each group, so it is 1 on file rows and the number of files on the
+    total row. File names are never NULL, so the total row is the only one
+    without a name.
     """
-    per_file = raw.groupBy(file_col).agg(F.count(F.lit(1)).alias("rows"))
-    total = per_file.agg(
-        F.lit(None).cast("string").alias(file_col),
-        F.count(F.lit(1)).alias("files"),
-        F.coalesce(F.sum("rows"), F.lit(0)).cast("long").alias("rows"),
+    return raw.rollup(file_col).agg(
+        F.countDistinct(file_col).alias("files"),
+        F.count(F.lit(1)).alias("rows"),
     )
-    return per_file.select(file_col, F.lit(1).cast("long").alias("files"), "rows").unionAll(total)
