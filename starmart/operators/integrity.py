@@ -30,13 +30,20 @@ def primary_key_violations(table: DataFrame, key: Sequence[str] = KEY) -> DataFr
     return counted.where((F.col("occurrences") > 1) | _any_null(key))
 
 
-def orphans(fact: DataFrame, dimension: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Fact rows with no member equal to their value(s) in ``columns``.
+def membership(fact: DataFrame, dimensions: Mapping[str, DataFrame], key: Sequence[str] = KEY) -> DataFrame:
+    """The fact keys with one flag per dimension: ``_in_<short>`` is NULL where no member matches.
 
-    A left anti join; the planner broadcasts a dimension only when its
-    measured size is under the broadcast threshold, else it shuffles.
+    Left joins against the (distinct) members, so the fact table is read
+    once for all constraints and no row multiplies; the planner broadcasts
+    a dimension whose measured size is under the threshold and shuffles the
+    rest.
     """
-    return fact.join(dimension.select(*columns), list(columns), "left_anti")
+    flagged = fact.select(*key)
+    for table, dim in dimensions.items():
+        short, cols = DIMENSIONS[table]
+        members = dim.select(*cols).withColumn(f"_in_{short}", F.lit(True))
+        flagged = flagged.join(members, list(cols), "left")
+    return flagged
 
 
 def foreign_key_violations(
@@ -45,11 +52,12 @@ def foreign_key_violations(
     key: Sequence[str] = KEY,
 ) -> DataFrame:
     """One row per fact row and broken constraint: ``constraint_name`` then the key."""
-    parts = []
-    for table, dim in dimensions.items():
-        short, cols = DIMENSIONS[table]
-        parts.append(orphans(fact, dim, cols).select(F.lit(short).alias("constraint_name"), *key))
-    return reduce(DataFrame.unionAll, parts)
+    shorts = [DIMENSIONS[t][0] for t in dimensions]
+    broken = F.array(*[F.when(F.col(f"_in_{s}").isNull(), F.lit(s)) for s in shorts])
+    flagged = membership(fact, dimensions, key)
+    return flagged.select(
+        F.explode(F.filter(broken, lambda name: name.isNotNull())).alias("constraint_name"), *key
+    )
 
 
 def integrity_summary(dimensions: Mapping[str, DataFrame], fact: DataFrame,
@@ -68,9 +76,12 @@ def integrity_summary(dimensions: Mapping[str, DataFrame], fact: DataFrame,
         _, cols = DIMENSIONS[table]
         parts.append(_count(primary_key_violations(dim, cols), f"pk_{table}"))
     parts.append(_count(primary_key_violations(fact, KEY), f"pk_{FACT_TABLE}"))
-    for table, dim in members.items():
-        short, cols = DIMENSIONS[table]
-        parts.append(_count(orphans(fact.select(*KEY), dim, cols), f"fk_{short}"))
+    shorts = [DIMENSIONS[t][0] for t in members]
+    flags = membership(fact, members).agg(
+        *[F.count(F.when(F.col(f"_in_{s}").isNull(), 1)).alias(f"fk_{s}") for s in shorts]
+    )
+    pairs = ", ".join(f"'fk_{s}', `fk_{s}`" for s in shorts)
+    parts.append(flags.selectExpr(f"stack({len(shorts)}, {pairs}) as (constraint_name, violations)"))
     return reduce(DataFrame.unionAll, parts)
 
 
