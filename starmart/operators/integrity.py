@@ -33,7 +33,7 @@ def primary_key_violations(table: DataFrame, key: Sequence[str] = KEY) -> DataFr
 def membership(fact: DataFrame, dimensions: Mapping[str, DataFrame], key: Sequence[str] = KEY) -> DataFrame:
     """The fact keys with one flag per dimension: ``_in_<short>`` is NULL where no member matches.
 
-    Left joins against the (distinct) members, so the fact table is read
+    Left joins against the distinct members, so the fact table is read
     once for all constraints and no row multiplies; the planner broadcasts
     a dimension whose measured size is under the threshold and shuffles the
     rest.
@@ -41,7 +41,9 @@ def membership(fact: DataFrame, dimensions: Mapping[str, DataFrame], key: Sequen
     flagged = fact.select(*key)
     for table, dim in dimensions.items():
         short, cols = DIMENSIONS[table]
-        members = dim.select(*cols).withColumn(f"_in_{short}", F.lit(True))
+        # Distinct members, so a stored dimension that repeats a member
+        # (itself a primary-key violation) cannot multiply fact rows.
+        members = dim.select(*cols).distinct().withColumn(f"_in_{short}", F.lit(True))
         flagged = flagged.join(members, list(cols), "left")
     return flagged
 

@@ -35,3 +35,11 @@ def test_summary_counts_every_constraint(spark):
         "pk_dim_time": 0, "pk_dim_location": 0, "pk_dim_vendor": 0, "pk_dim_rate": 0, "pk_dim_payment": 0,
         "pk_fact_trip": 1, "fk_time": 0, "fk_location": 1, "fk_vendor": 0, "fk_rate": 0, "fk_payment": 0,
     }
+
+
+def test_repeated_members_do_not_multiply_fact_rows(spark):
+    dims = _dims(spark)
+    dims["dim_vendor"] = dims["dim_vendor"].unionAll(dims["dim_vendor"])
+    fact = spark.createDataFrame([(T0, T0, 1, 2, 1, 1, 7)], FACT)
+    rows = integrity.foreign_key_violations(fact, dims).collect()
+    assert [r.constraint_name for r in rows] == ["payment"]
