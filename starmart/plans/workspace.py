@@ -9,6 +9,7 @@ data with its executor.
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 
@@ -23,7 +24,7 @@ def shared_root(spark: SparkSession) -> str:
     root = sc.getCheckpointDir()
     if root:
         return root.rstrip("/")
-    if not sc.master.startswith("local"):
+    if not re.match(r"local(\[|$)", sc.master):  # local-cluster has executors of its own
         raise RuntimeError("set spark.checkpoint.dir to a folder that every executor shares")
     sc.setCheckpointDir(tempfile.mkdtemp(prefix="starmart-"))
     return sc.getCheckpointDir().rstrip("/")
