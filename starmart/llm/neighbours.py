@@ -31,6 +31,8 @@ ROUNDS = 4
 DEALS = 3
 # Pivots in a block. Its memory is at most twice DEGREE vectors for each.
 BLOCK = 4096
+# Pivots of more than one block are dealt to at least so many, to keep that many tasks busy.
+MIN_BLOCKS = 16
 # New neighbours a node takes from one pivot in a round.
 OFFERS = 4
 # Best vectors a query keeps in mind, and steps of its walk.
@@ -173,12 +175,18 @@ def both_ways(links: DataFrame, degree: int) -> DataFrame:
     return links.select(F.col("id").alias("pivot"), "node").unionAll(back.select(F.col("node").alias("pivot"), F.col("id").alias("node")))
 
 
-def neighbour_graph(known: DataFrame, blocks: int, degree: int = DEGREE, rounds: int = ROUNDS) -> DataFrame:
-    """Links (id, node, score) from every node to about its ``degree`` nearest."""
+def n_blocks(count: int) -> int:
+    """Blocks that pivots are dealt to, for so many nodes."""
+    return 1 if count <= BLOCK else max(MIN_BLOCKS, -(-count // BLOCK))
+
+
+def neighbour_graph(known: DataFrame, count: int, degree: int = DEGREE, rounds: int = ROUNDS) -> DataFrame:
+    """Links (id, node, score) from every one of ``count`` nodes to about its ``degree`` nearest."""
+    first, blocks = -(-count // BLOCK), n_blocks(count)
     if blocks == 1:
-        return stage(first_links(known, blocks, degree, 0), "neighbour-links")
+        return stage(first_links(known, 1, degree, 0), "neighbour-links")
     # Different blocks overlap, which ties all of them together.
-    dealt = [first_links(known, blocks, degree, deal) for deal in range(DEALS)]
+    dealt = [first_links(known, first, degree, deal) for deal in range(DEALS)]
     links = stage(best(reduce(DataFrame.unionAll, dealt), degree).drop("place"), "neighbour-links")
     for _ in range(rounds):
         around = both_ways(links, degree).withColumns({"reads": F.lit(True), "offered": F.lit(True)})
@@ -200,9 +208,9 @@ def nearest(
     vectors take part. Queries whose own vector takes no part have no rows.
     """
     known = nodes(vectors, id_column, vector_column, k + 1)
-    blocks = max(1, -(-known.count() // BLOCK))
-    links = neighbour_graph(known, blocks, degree, rounds)
-    return _search(vectors, queries, known, links, blocks, k, id_column, vector_column, degree, beam, steps)
+    count = known.count()
+    links = neighbour_graph(known, count, degree, rounds)
+    return _search(vectors, queries, known, links, n_blocks(count), k, id_column, vector_column, degree, beam, steps)
 
 
 def _search(vectors, queries, known, links, blocks, k, id_column, vector_column, degree, beam, steps) -> DataFrame:
