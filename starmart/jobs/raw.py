@@ -8,14 +8,13 @@ from pyspark.sql import functions as F
 from starmart.functions.casts import checked_int, checked_measure
 from starmart.functions.labels import payment_label as payment_label_of
 from starmart.functions.labels import vendor_label as vendor_label_of
-from starmart.jobs.tables import trips, trips_v2
+from starmart.jobs.tables import ROW_CAP, trips, trips_v2
 from starmart.operators import conform, dimensions, quality
 from starmart.plans.quarantine import quarantine_rejected
 from starmart.plans.workspace import fresh_location
 from starmart.sources.extracts import file_row_counts, union_extracts
 from starmart.spec import ARRIVAL, KEY, MART_COLUMNS, MEASURES
 
-ROW_CAP = 500
 
 
 def lowercase_columns(spark: SparkSession, folder: str) -> DataFrame:
@@ -136,3 +135,8 @@ def approx_distinct_dim_members(spark: SparkSession, folder: str) -> DataFrame:
     return dimensions.approx_dimension_sizes(conform.conformed(trips(spark, folder)))
 
 
+
+
+def match_refunds(spark: SparkSession, folder: str) -> DataFrame:
+    """Refunds with the charges they cancel: trips of one key and amount that were both charged and refunded."""
+    return quality.matched_refunds(trips(spark, folder))

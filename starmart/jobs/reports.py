@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starmart.jobs.tables import STORED_FACT, stored_fact
 from starmart.operators import integrity, reports
+from starmart.plans.workspace import fresh_location, fresh_name
 
 
 def trips_by_vendor(spark: SparkSession, folder: str) -> DataFrame:
@@ -78,14 +79,24 @@ def check_primary_keys(spark: SparkSession, folder: str) -> DataFrame:
     return integrity.primary_key_violations(stored_fact(spark, folder))
 
 
-def scan_mart_table(spark: SparkSession, folder: str, database: str = "mart") -> DataFrame:
-    """The stored fact table read by its qualified name ``mart.stored_fact``.
+def scan_mart_table(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored fact table read by its qualified name, ``<database>.stored_fact``.
 
     The table's files are attached to the catalog as an external table
-    (nothing is copied), then read by name.
+    (nothing is copied) of a new database, then read by name.
     """
     path = f"{folder.rstrip('/')}/{STORED_FACT}.parquet"
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
-    spark.sql(f"DROP TABLE IF EXISTS {database}.{STORED_FACT}")
+    database = fresh_name("mart")
+    spark.sql(f"CREATE DATABASE {database} LOCATION '{fresh_location(spark, database)}'")
     spark.sql(f"CREATE TABLE {database}.{STORED_FACT} USING parquet LOCATION '{path}'")
     return spark.table(f"{database}.{STORED_FACT}")
+
+
+def revenue_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored trips and money by pickup month, vendor and payment type, with all subtotals and the grand total."""
+    return reports.revenue_summary(stored_fact(spark, folder))
+
+
+def peak_trips_in_progress(spark: SparkSession, folder: str) -> DataFrame:
+    """Most stored trips that each vendor had under way at one moment of each day, and when."""
+    return reports.peak_trips_in_progress(stored_fact(spark, folder))

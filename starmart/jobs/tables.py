@@ -6,8 +6,6 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starmart.sources.filesystems import total_size
-
 TRIPS = "trip_records"
 TRIPS_V2 = "trip_records_v2"
 STORED_FACT = "stored_fact"
@@ -19,50 +17,20 @@ LANDING_FOLDER = "data/raw/"
 LAKE_PREFIX = "s3a://lake-bucket/"
 MANIFEST_YEAR = 2023
 
+# Rows that the jobs on capped loads take.
+ROW_CAP = 500
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
-# Inputs up to this size are cheap to shuffle on any cluster.
-SPREAD_LIMIT_BYTES = 256 * 1024 * 1024
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a small scan that yields fewer partitions than cores over all of them.
-
-    A Parquet file splits only at row-group boundaries, so a small table
-    written as one row group scans in one task and every map-side step
-    after it runs on one core. That matters for the raw extracts, whose
-    rows each go through checked casts before the first shuffle; plain
-    aggregates need no spreading, as they combine partially anyway.
-
-    Only inputs of at most ``SPREAD_LIMIT_BYTES`` are spread, round-robin;
-    filters and column pruning still reach the scan below the repartition.
-    A large input is returned unchanged even on a cluster with more cores
-    than splits, so it never pays an extra shuffle.
-    """
-    try:
-        cores = df.sparkSession.sparkContext.defaultParallelism
-        splits = df.rdd.getNumPartitions()
-        if splits >= cores:
-            return df
-        files = df.inputFiles()
-        if len(files) > cores or total_size(list(files)) > SPREAD_LIMIT_BYTES:
-            return df
-    except Exception:
-        # Sessions without RDD access (such as Spark Connect) read as they are.
-        return df
-    return df.repartition(cores)
-
-
 def trips(spark: SparkSession, folder: str) -> DataFrame:
-    """The raw extracts; spread over all cores when the scan is small and yields fewer tasks."""
-    return spread(read_table(spark, folder, TRIPS))
+    return read_table(spark, folder, TRIPS)
 
 
 def trips_v2(spark: SparkSession, folder: str) -> DataFrame:
-    return spread(read_table(spark, folder, TRIPS_V2))
+    return read_table(spark, folder, TRIPS_V2)
 
 
 def stored_fact(spark: SparkSession, folder: str) -> DataFrame:

@@ -132,21 +132,19 @@ def first_arrival_per_key(
     return out.select(cols)
 
 
-def fact_rows(raw: DataFrame, row_cap: int | None = None, order: Sequence[str] = ARRIVAL) -> DataFrame:
-    """Typed fact rows of raw extract rows: complete, optionally capped, first per key.
+def fact_rows(raw: DataFrame, order: Sequence[str] = ARRIVAL) -> DataFrame:
+    """Typed fact rows of raw extract rows, with raw names in any letter case: complete ones, first per key."""
+    return facts_of_complete(filter_complete_trips(conformed(raw, order)), order)
+
+
+def facts_of_complete(rows: DataFrame, order: Sequence[str] = ARRIVAL) -> DataFrame:
+    """Typed fact rows of conformed, complete rows: the first per key.
 
     Every complete row is checked, but only in the double domain (codes are
     cast, measures range-checked) before the first-arrival aggregate; the
     exact decimal conversion then runs after the shuffle, on the surviving
     rows, spread over all shuffle partitions.
-
-    ``raw`` is an extract frame with raw names in any letter case. With
-    ``row_cap`` set, only the first ``row_cap`` complete rows in arrival order
-    are used, as a load of a bounded sample would.
     """
-    rows = filter_complete_trips(conformed(raw, order))
-    if row_cap is not None:
-        rows = cap_source_rows(rows, row_cap, [c for c in order if c in rows.columns])
     keyed = check_measures(type_columns(rows, KEY))
     first = first_arrival_per_key(keyed, KEY, order)
     return type_columns(first, MEASURES).select(*MART_COLUMNS)

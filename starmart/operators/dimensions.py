@@ -8,29 +8,33 @@ side before the shuffle.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.operators.conform import cap_source_rows, filter_key_not_null, type_columns
-from starmart.spec import ARRIVAL, DIMENSIONS
-
+from starmart.operators.conform import filter_key_not_null, type_columns
+from starmart.spec import CODES, DIMENSIONS
 
-def dimension_members(rows: DataFrame, table: str, row_cap: int | None = None) -> DataFrame:
-    """Distinct typed members of one dimension from conformed raw rows.
 
-    With ``row_cap``, only the first ``row_cap`` rows (in arrival order) whose
-    own key columns are present are used, before the distinct.
-    """
+def dimension_members(rows: DataFrame, table: str) -> DataFrame:
+    """Distinct typed members of one dimension from conformed raw rows."""
     _, cols = DIMENSIONS[table]
-    keyed = filter_key_not_null(rows, cols)
-    if row_cap is not None:
-        keyed = cap_source_rows(keyed, row_cap, [c for c in ARRIVAL if c in rows.columns])
-    return type_columns(keyed.select(*cols), cols).distinct()
+    return type_columns(filter_key_not_null(rows, cols).select(*cols), cols).distinct()
+
 
+def all_dimensions(rows: DataFrame, skip: Sequence[str] = ()) -> dict[str, DataFrame]:
+    """The five dimensions but those in ``skip``, keyed by table name."""
+    return {table: dimension_members(rows, table) for table in DIMENSIONS if table not in skip}
 
-def all_dimensions(rows: DataFrame, row_cap: int | None = None) -> dict[str, DataFrame]:
-    """The five dimensions, keyed by table name."""
-    return {table: dimension_members(rows, table, row_cap) for table in DIMENSIONS}
+
+def distinct_codes(rows: DataFrame) -> DataFrame:
+    """The different combinations of codes in conformed raw rows.
+
+    There are far fewer of them than rows, and every dimension but the time
+    one has the same members whether built from them or from the rows.
+    """
+    return rows.select(*CODES).distinct()
 
 
 def approx_dimension_sizes(rows: DataFrame, rsd: float = 0.01) -> DataFrame:

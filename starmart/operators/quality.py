@@ -9,7 +9,7 @@ from pyspark.sql import types as T
 
 from starmart.functions.months import file_month, month_text
 from starmart.functions.casts import present_sql
-from starmart.operators.conform import FLOATING, all_present, check_measures, filter_complete_trips, type_columns
+from starmart.operators.conform import FLOATING, all_present, check_measures, conformed, filter_complete_trips, type_columns
 from starmart.spec import ARRIVAL, KEY, MART_COLUMNS, MEASURES
 
 
@@ -124,3 +124,21 @@ def month_gaps(raw: DataFrame, pickup: str = "tpep_pickup_datetime", file_col: s
         .groupBy(F.col(lower[file_col.lower()]).alias("source_file"), gap.alias("month_gap"))
         .agg(F.count(F.lit(1)).alias("rows"))
     )
+
+
+def matched_refunds(raw: DataFrame) -> DataFrame:
+    """Complete trips charged and refunded with the same amount.
+
+    Grouped by both times, both locations, vendor, rate code and the absolute
+    total, whatever the payment type: a disputed refund carries another one.
+    Rows loaded twice count once.
+    """
+    group = [c for c in KEY if c != "payment_type"]
+    complete = filter_complete_trips(conformed(raw))
+    once = type_columns(complete.select(*ARRIVAL, *KEY, "total_amount"), [*KEY, "total_amount"]).dropDuplicates(list(ARRIVAL))
+    total = F.col("total_amount")
+    counted = once.groupBy(*group, F.abs(total).alias("amount")).agg(
+        F.count_if(total > 0).alias("charges"), F.count_if(total < 0).alias("refunds")
+    )
+    net = (F.col("amount") * (F.col("charges") - F.col("refunds")).cast("decimal(20,0)")).cast("decimal(38,3)")
+    return counted.where("charges > 0 and refunds > 0").withColumn("net_amount", net)

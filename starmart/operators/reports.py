@@ -9,12 +9,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.functions.labels import bar_colour, payment_label, vendor_label
 from starmart.functions.months import month_text
-from starmart.spec import DISTANCE_VENDORS, PAYMENT_LEGEND_PREFIX
+from starmart.spec import DISTANCE_VENDORS, MEASURES, PAYMENT_LEGEND_PREFIX
 
 
 def _count() -> Column:
@@ -157,3 +157,42 @@ def trips_by_pickup_hour(fact: DataFrame) -> DataFrame:
     return fact.groupBy("vendorid", F.hour("pickup_datetime").alias("pickup_hour")).agg(
         _count().alias("trip_count"), F.avg("trip_distance").cast("double").alias("avg_distance")
     )
+
+
+def revenue_summary(fact: DataFrame) -> DataFrame:
+    """Trips and the sum of every money column per pickup month, vendor and payment type.
+
+    All subtotals and the grand total are included; a column summed over is NULL.
+    """
+    money = [m for m in MEASURES if m != "trip_distance"]
+    months = fact.withColumn("pickup_month", month_text(F.col("pickup_datetime")))
+    return months.cube("pickup_month", "vendorid", "payment_type").agg(
+        F.count(F.lit(1)).alias("trip_count"), *(F.sum(m).cast("decimal(38,3)").alias(m) for m in money)
+    )
+
+
+def peak_trips_in_progress(fact: DataFrame) -> DataFrame:
+    """Most trips under way at one moment per vendor and day, and the first such moment.
+
+    A trip counts from its pickup until just before its drop-off, on every day
+    it touches. Each day is counted by itself, with trips that began earlier
+    starting at midnight, so a large vendor is spread over its days.
+    """
+    midnight = F.col("day").cast("timestamp_ntz")
+    last = F.col("dropoff_datetime") - F.expr("interval 1 microsecond")
+    parts = (
+        fact.where("dropoff_datetime > pickup_datetime")
+        .select("vendorid", "pickup_datetime", "dropoff_datetime",
+                F.explode(F.sequence(F.to_date("pickup_datetime"), F.to_date(last))).alias("day"))
+        .select("vendorid", "day", F.explode(F.array(
+            F.struct(F.greatest("pickup_datetime", midnight).alias("at"), F.lit(1).alias("change")),
+            F.struct(F.col("dropoff_datetime").alias("at"), F.lit(-1).alias("change")),
+        )).alias("event"))
+        .where(F.to_date("event.at") == F.col("day"))
+    )
+    changes = parts.groupBy("vendorid", "day", F.col("event.at").alias("at")).agg(F.sum("event.change").alias("change"))
+    so_far = Window.partitionBy("vendorid", "day").orderBy("at").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    running = changes.withColumn("trips", F.sum("change").over(so_far))
+    return running.groupBy("vendorid", "day").agg(
+        F.max("trips").alias("peak_trips"), F.max_by("at", F.struct("trips", -F.unix_micros(F.col("at").cast("timestamp")))).alias("peak_at")
+    )

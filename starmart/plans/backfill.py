@@ -47,6 +47,6 @@ def monthly_refresh(mart: Mart, frames: Sequence[DataFrame], raw_path: str,
     spark: SparkSession = mart.spark
     if landing is not None:
         landing().checkpoint()
-    load_raw(spark, frames, raw_path, skip_loaded=True)
+    load_raw(spark, frames, raw_path)
     mart.load(read_raw(spark, raw_path))
     return report_vendor_comparison(mart.table("fact_trip"))

@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 
 from starmart.functions.months import month_text
 from starmart.operators.conform import conformed, fact_rows
-from starmart.operators.dimensions import all_dimensions
+from starmart.operators.dimensions import all_dimensions, dimension_members, distinct_codes
 from starmart.operators.integrity import integrity_summary
 from starmart.operators.merge import absent_rows
 from starmart.plans.workspace import fresh_location, fresh_name, remove_staged, stage
@@ -54,6 +54,16 @@ def run_together(tasks: dict[str, Callable[[], T]]) -> dict[str, T]:
         return {name: f.result() for name, f in futures.items()}
 
 
+def stored_dimensions(rows: DataFrame) -> dict[str, DataFrame]:
+    """The five dimensions of conformed raw rows, read in two passes instead of five.
+
+    The combinations of codes are written to the shared folder once, and four
+    dimensions are built from them.
+    """
+    codes = stage(distinct_codes(rows), "codes")
+    return all_dimensions(codes, skip=("dim_time",)) | {"dim_time": dimension_members(rows, "dim_time")}
+
+
 class MartIntegrityError(ValueError):
     """A load was refused because a primary or foreign key would be violated."""
 
@@ -165,7 +175,7 @@ class Mart:
         self.append_fact(self.new_fact_rows(fact, months).observe(seen, F.count(F.lit(1)).alias("rows")))
         return int(seen.get["rows"])
 
-    def load(self, raw: DataFrame, row_cap: int | None = None) -> DataFrame:
+    def load(self, raw: DataFrame) -> DataFrame:
         """Load dimensions and facts of raw extract rows; returns rows added per table.
 
         Checks before any write: every new key unique and non-null, no new key
@@ -177,9 +187,9 @@ class Mart:
         months = pickup_months(raw)
         new_rows = {
             table: absent_rows(dim, self.table(table, months), DIMENSIONS[table][1])
-            for table, dim in all_dimensions(rows, row_cap).items()
+            for table, dim in stored_dimensions(rows).items()
         }
-        new_rows[FACT_TABLE] = self.new_fact_rows(fact_rows(raw, row_cap), months)
+        new_rows[FACT_TABLE] = self.new_fact_rows(fact_rows(raw), months)
         folders = {t: fresh_location(self.spark, f"staged-{t}") for t in new_rows}
         try:
             staged = run_together(

@@ -3,8 +3,8 @@
 The raw table keeps every column the files hold, lower-cased, with NaN
 stored as NULL, plus ``source_file`` and ``row_index`` so arrival order
 survives. It is created by the first load and partitioned by
-``source_file``: a resumed load finds the files already stored from the
-partition values alone, and a load of one file touches one folder.
+``source_file``, so a load of one file touches one folder. A log beside the
+table names the files loaded and their rows.
 """
 
 from __future__ import annotations
@@ -20,6 +20,7 @@ from starmart.plans.workspace import exists, stage
 from starmart.sources.extracts import target_columns, union_extracts
 
 FILE_COLUMN = "source_file"
+LOG_SCHEMA = "source_file string, rows long"
 
 
 def raw_exists(spark: SparkSession, path: str) -> bool:
@@ -43,20 +44,35 @@ def raw_columns(spark: SparkSession, path: str, frames: Sequence[DataFrame]) ->
     return stored_cols + [(n, t) for n, t in target_columns(frames) if n not in have]
 
 
-def load_raw(spark: SparkSession, frames: Sequence[DataFrame], path: str, skip_loaded: bool = False) -> DataFrame:
-    """Append extract frames to the raw table at ``path``; returns rows appended per file.
+def log_path(path: str) -> str:
+    """Where the load log of the raw table at ``path`` is kept: beside it."""
+    return path.rstrip("/") + "_log"
+
+
+def load_log(spark: SparkSession, path: str) -> DataFrame:
+    """(source_file, rows) of every file loaded into the raw table at ``path``."""
+    if not exists(log_path(path)):
+        return spark.createDataFrame([], LOG_SCHEMA)
+    return spark.read.schema(LOG_SCHEMA).parquet(log_path(path))
+
+
+def load_raw(spark: SparkSession, frames: Sequence[DataFrame], path: str) -> DataFrame:
+    """Load extract frames into the raw table at ``path``, each file once; returns the rows loaded per file.
 
     Each frame keeps its own schema until it is aligned by lower-cased name
-    to the table's columns (created from the first frame on first use).
-    With ``skip_loaded``, files whose name is already stored are left out,
-    so a resumed load appends each file exactly once. A failed write raises.
+    to the table's columns. Files in the load log are left out before they
+    are read; their names, one per month, are all that reaches the driver. A
+    file is logged after its rows are written, with their number, so a load
+    that was interrupted leaves no file half loaded: its partition is replaced
+    by the next load. A failed write raises.
     """
     columns = raw_columns(spark, path, frames)
-    batch = nan_to_null(union_extracts(frames, columns))
-    if skip_loaded and raw_exists(spark, path):
-        stored = read_raw(spark, path).select(FILE_COLUMN).distinct()
-        batch = batch.join(stored, FILE_COLUMN, "left_anti")
-    counts = stage(batch.groupBy(FILE_COLUMN).agg(F.count(F.lit(1)).alias("rows")), "raw-counts")
-    batch.write.mode("append").partitionBy(FILE_COLUMN).parquet(path)
+    done = [r[0] for r in load_log(spark, path).select(FILE_COLUMN).collect()]
+    batch = nan_to_null(union_extracts(frames, columns)).where(~F.col(FILE_COLUMN).isin(done))
+    batch.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(FILE_COLUMN).parquet(path)
+    if not raw_exists(spark, path):
+        return spark.createDataFrame([], LOG_SCHEMA)
+    written = read_raw(spark, path).where(~F.col(FILE_COLUMN).isin(done))
+    counts = stage(written.groupBy(F.col(FILE_COLUMN).cast("string").alias(FILE_COLUMN)).agg(F.count(F.lit(1)).alias("rows")), "raw-counts")
+    counts.write.mode("append").parquet(log_path(path))
     return counts
-

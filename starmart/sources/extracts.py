@@ -15,7 +15,7 @@ from functools import reduce
 
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -26,6 +26,8 @@ from starmart.sources.filesystems import arrow_filesystem
 # package installed, so they travel by value with the task.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+# Number types from narrow to wide.
+NUMBERS = [T.ByteType(), T.ShortType(), T.IntegerType(), T.LongType(), T.FloatType(), T.DoubleType()]
 # Parquet suffix in any letter case, as a Hadoop glob.
 PARQUET_GLOB = "*.[pP][aA][rR][qQ][uU][eE][tT]"
 
@@ -33,22 +35,35 @@ PARQUET_GLOB = "*.[pP][aA][rR][qQ][uU][eE][tT]"
 def target_columns(frames: Sequence[DataFrame]) -> list[tuple[str, T.DataType]]:
     """Lower-cased columns of all frames: the first frame's, then new ones in order.
 
-    A column takes the type of the first frame that has it, as a table
-    created from the first file would.
+    A number column takes the widest type that any frame has for it, other
+    columns that of the first frame.
     """
     seen: dict[str, T.DataType] = {}
     for df in frames:
         for f in df.schema.fields:
-            seen.setdefault(f.name.lower(), f.dataType)
+            before = seen.setdefault(f.name.lower(), f.dataType)
+            if before in NUMBERS and f.dataType in NUMBERS:
+                seen[f.name.lower()] = max(before, f.dataType, key=NUMBERS.index)
     return list(seen.items())
 
 
+def fitted(name: str, have: T.DataType, want: T.DataType) -> Column:
+    """The column cast to ``want``; a number with a fraction fails where ``want`` has none. NaN is NULL there."""
+    column = F.col(name)
+    if not (isinstance(have, (T.DoubleType, T.FloatType)) and isinstance(want, T.IntegralType)):
+        return column.cast(want)
+    message = F.concat(F.lit(f"{name}: "), column.cast("string"), F.lit(f" does not fit {want.simpleString()}"))
+    return F.when(F.isnan(column), None).when(column == F.floor(column), column.cast(want)).otherwise(
+        F.when(column.isNotNull(), F.raise_error(message).cast(want))
+    )
+
+
 def align(df: DataFrame, columns: Sequence[tuple[str, T.DataType]]) -> DataFrame:
     """Select ``columns`` by lower-cased name, cast to their types; absent ones are NULL."""
     lower = lowercase_columns(df)
-    have = set(lower.columns)
+    have = {f.name: f.dataType for f in lower.schema.fields}
     return lower.select(
-        [(F.col(n).cast(t) if n in have else F.lit(None).cast(t)).alias(n) for n, t in columns]
+        [(fitted(n, have[n], t) if n in have else F.lit(None).cast(t)).alias(n) for n, t in columns]
     )
 
 
@@ -86,7 +101,7 @@ def _footer_schemas(batches):
         for path in pdf["path"]:
             fs, inner = arrow_filesystem(path)
             with fs.open_input_file(inner) as fh:
-                out.append(str(pq.read_schema(fh)))
+                out.append(", ".join(f"{f.name} {f.type}" for f in pq.read_schema(fh)))
         yield pd.DataFrame({"path": pdf["path"], "fingerprint": out})
 
 

@@ -43,17 +43,3 @@ def delete_folder(uri: str) -> None:
     fs, path = arrow_filesystem(uri)
     if fs.get_file_info(path).type != pafs.FileType.NotFound:
         fs.delete_dir(path)
-
-
-def total_size(uris: list[str]) -> int:
-    """Bytes in the given files, summed from one metadata lookup per file system."""
-    import pyarrow.fs as pafs
-
-    total = 0
-    by_fs: dict[int, tuple] = {}
-    for uri in uris:
-        fs, path = arrow_filesystem(uri)
-        by_fs.setdefault(id(fs), (fs, []))[1].append(path)
-    for fs, paths in by_fs.values():
-        total += sum(info.size or 0 for info in fs.get_file_info(paths) if info.type == pafs.FileType.File)
-    return total

@@ -60,48 +60,58 @@ def pending_extracts(manifest: DataFrame, listing: DataFrame, folder: str) -> Da
     return manifest.join(landed_names(listing, folder), "file_name", "left_anti")
 
 
-def fetch_one(url: str, dest: str, name: str, timeout: float = 60.0, block: int = 1 << 20) -> tuple:
-    """Download ``url`` to ``dest/name`` via a temporary name; returns (status, fetched, bytes).
-
-    The origin's status is returned as given: an HTTP(S) reply other than
-    200 gives ``fetched`` false, and a ``file:`` URL that does not exist
-    counts as status 404. A request that gets no reply has no status. A
-    failed write leaves no file behind and gives ``fetched`` false.
-    """
+def open_url(url: str, timeout: float):
+    """The origin's reply: a stream with ``status`` and ``headers``; error statuses are replies too."""
     import urllib.error
     import urllib.request
 
     try:
-        resp = urllib.request.urlopen(url, timeout=timeout)
+        return urllib.request.urlopen(url, timeout=timeout)
     except urllib.error.HTTPError as err:
-        return err.code, False, None
-    except (urllib.error.URLError, OSError) as err:
-        reason = getattr(err, "reason", err)
-        missing = isinstance(reason, FileNotFoundError) or isinstance(err, FileNotFoundError)
-        return (404 if missing and url.startswith("file:") else None), False, None
-    with resp:
-        status = resp.getcode() or 200
+        return err
+
+
+def fetch_one(url: str, dest: str, name: str, timeout: float = 60.0, block: int = 1 << 20, opener=open_url) -> tuple:
+    """Download ``url`` to ``dest/name`` via a temporary name; returns (status, fetched, bytes).
+
+    The origin's status is returned as given; a request without a reply has
+    none. Only a reply with status 200 whose body is as long as announced is
+    kept. Any other, also one that breaks off, leaves no file behind.
+    """
+    import http.client
+
+    try:
+        reply = opener(url, timeout)
+    except (OSError, http.client.HTTPException):
+        return None, False, None
+    with reply:
+        status = reply.status or 200
         if status != 200:
             return status, False, None
         fs, root = arrow_filesystem(dest)
         root = root.rstrip("/")
-        tmp = f"{root}/.{name}.{uuid.uuid4().hex}.part"
+        partial = f"{root}/.{name}.{uuid.uuid4().hex}.part"
         try:
             fs.create_dir(root, recursive=True)
-            n = 0
-            with fs.open_output_stream(tmp) as out:
-                while chunk := resp.read(block):
+            size = 0
+            with fs.open_output_stream(partial) as out:
+                while chunk := reply.read(block):
                     out.write(chunk)
-                    n += len(chunk)
-            fs.move(tmp, f"{root}/{name}")
-            return status, True, n
-        except OSError:
-            if fs.get_file_info(tmp).type.name != "NotFound":
-                fs.delete_file(tmp)
-            return status, False, None
-
-
-def fetch_extracts(requests: DataFrame, dest: str, tasks: int | None = None, timeout: float = 60.0) -> DataFrame:
+                    size += len(chunk)
+            announced = reply.headers.get("Content-Length")
+            if announced is None or int(announced) == size:
+                fs.move(partial, f"{root}/{name}")
+                return status, True, size
+        except (OSError, http.client.HTTPException):
+            pass
+        if fs.get_file_info(partial).type.name != "NotFound":
+            fs.delete_file(partial)
+        return status, False, None
+
+
+def fetch_extracts(
+    requests: DataFrame, dest: str, tasks: int | None = None, timeout: float = 60.0, opener=open_url
+) -> DataFrame:
     """Fetch every (file_name, url) row into ``dest`` on the executors.
 
     ``dest`` must be storage all executors share (a distributed file system
@@ -114,7 +124,7 @@ def fetch_extracts(requests: DataFrame, dest: str, tasks: int | None = None, tim
 
     def run(batches):
         for pdf in batches:
-            rows = [(name, *fetch_one(url, dest, name, timeout)) for name, url in zip(pdf["file_name"], pdf["url"])]
+            rows = [(name, *fetch_one(url, dest, name, timeout, opener=opener)) for name, url in zip(pdf["file_name"], pdf["url"])]
             yield pd.DataFrame(rows, columns=["file_name", "http_status", "fetched", "bytes"]).astype(
                 {"http_status": "Int32", "bytes": "Int64", "fetched": "bool"}
             )
@@ -123,7 +133,7 @@ def fetch_extracts(requests: DataFrame, dest: str, tasks: int | None = None, tim
     return spread.mapInPandas(run, FETCH_SCHEMA)
 
 
-def ingest_extracts(manifest: DataFrame, listing: DataFrame, folder: str, dest: str) -> DataFrame:
+def ingest_extracts(manifest: DataFrame, listing: DataFrame, folder: str, dest: str, opener=open_url) -> DataFrame:
     """Land every manifest month not yet in ``folder``; one status row per month.
 
     ``status`` is 'landed' for months already present, 'fetched' for months
@@ -134,7 +144,7 @@ def ingest_extracts(manifest: DataFrame, listing: DataFrame, folder: str, dest:
     fetched month landed and fetches nothing.
     """
     pending = pending_extracts(manifest, listing, folder)
-    fetched = fetch_extracts(pending, dest).checkpoint()
+    fetched = fetch_extracts(pending, dest, opener=opener).checkpoint()
     pending_flag = pending.select("file_name", F.lit(True).alias("_pending"))
     out = manifest.join(fetched, "file_name", "left").join(pending_flag, "file_name", "left")
     status = (

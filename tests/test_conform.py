@@ -6,6 +6,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from starmart.jobs.fact import capped_dimensions, capped_facts
 from starmart.operators import conform, dimensions, integrity, reports
 from tests.edge_rows import edge_frame, one_row
 
@@ -58,8 +59,8 @@ def test_reports_bundle_equals_the_three_reports(spark):
 
 def test_capped_load_leaves_an_orphan(spark):
     raw = edge_frame(spark)
-    dims = dimensions.all_dimensions(conform.conformed(raw), row_cap=5)
-    fact = conform.fact_rows(raw, row_cap=5)
+    dims = capped_dimensions(raw, 5)
+    fact = capped_facts(raw, 5)
     broken = integrity.foreign_key_violations(fact, dims)
     found = {(r.constraint_name, r.pickup_datetime.minute) for r in broken.collect()}
     assert {("time", 3), ("vendor", 3), ("rate", 3), ("payment", 3)} <= found

@@ -36,17 +36,15 @@ def test_batches_in_arrival_order_equal_one_batch(spark):
     assert sorted(mart.table(FACT_TABLE).collect()) == sorted(once.table(FACT_TABLE).collect())
 
 
-def test_violating_load_writes_nothing(spark):
-    mart = new_mart(spark)
-    # Each capped dimension takes its own first five rows, so the capped fact
-    # rows reach past them and break foreign keys.
-    capped = edge_frame(spark)
-    from starmart.operators import dimensions, integrity
+def test_violating_load_writes_nothing(spark, monkeypatch):
+    from starmart.jobs.fact import capped_dimensions
 
-    dims = dimensions.all_dimensions(conform.conformed(capped), row_cap=5)
-    assert integrity.foreign_key_violations(conform.fact_rows(capped, row_cap=5), dims).count() > 0
+    mart = new_mart(spark)
+    raw = edge_frame(spark)
+    # Dimensions of each one's first five rows lack members that later fact rows use.
+    monkeypatch.setattr("starmart.plans.mart.stored_dimensions", lambda rows: capped_dimensions(raw, 5))
     with pytest.raises(MartIntegrityError):
-        mart.load(capped, row_cap=5)
+        mart.load(raw)
     assert all(mart.table(t).count() == 0 for t in MART_TABLES)
 
 
@@ -83,9 +81,9 @@ def test_raw_load_resume_appends_each_file_once(spark):
                                 F.lit(".parquet")))
     path = fresh_location(spark, "raw")
     raw_load.load_raw(spark, [raw.where("source_file like '%-01%'")], path)
-    added = {r.source_file: r.rows for r in raw_load.load_raw(spark, [raw], path, skip_loaded=True).collect()}
+    added = {r.source_file: r.rows for r in raw_load.load_raw(spark, [raw], path).collect()}
     assert set(added) == {"yellow_tripdata_2023-02.parquet", "yellow_tripdata_2023-03.parquet"}
-    assert raw_load.load_raw(spark, [raw], path, skip_loaded=True).count() == 0
+    assert raw_load.load_raw(spark, [raw], path).count() == 0
     stored = raw_load.read_raw(spark, path)
     assert stored.count() == 12
     assert stored.where(F.col("trip_distance").isNull()).count() == 1  # NaN stored as NULL
@@ -108,3 +106,25 @@ def test_insert_select_matches_columns_by_name(spark):
     dim = spark.createDataFrame([(2, 1)], "dolocationid int, pulocationid int")
     insert_select(dim, mart.name("dim_location"))
     assert mart.table("dim_location").collect()[0].asDict() == {"pulocationid": 1, "dolocationid": 2}
+
+
+def test_interrupted_raw_load_is_replaced_and_counted(spark):
+    raw = edge_frame(spark).withColumn("source_file", F.lit("yellow_tripdata_2023-01.parquet"))
+    path = fresh_location(spark, "raw")
+    # Half a file, as a load leaves it that stopped before it was logged.
+    conform.lowercase_columns(raw.limit(3)).write.partitionBy("source_file").parquet(path)
+    raw_load.load_raw(spark, [raw], path)
+    assert raw_load.read_raw(spark, path).count() == raw.count()
+    assert [tuple(r) for r in raw_load.load_log(spark, path).collect()] == [("yellow_tripdata_2023-01.parquet", raw.count())]
+
+
+def test_later_fractions_survive_an_integer_column(spark):
+    first = spark.createDataFrame([(1, "a.parquet")], "passenger_count long, source_file string")
+    later = spark.createDataFrame([(1.5, "b.parquet")], "passenger_count double, source_file string")
+    path = fresh_location(spark, "raw")
+    raw_load.load_raw(spark, [first, later], path)
+    assert sorted(r.passenger_count for r in raw_load.read_raw(spark, path).collect()) == [1.0, 1.5]
+    narrow = fresh_location(spark, "raw")
+    raw_load.load_raw(spark, [first], narrow)
+    with pytest.raises(Exception, match="does not fit"):
+        raw_load.load_raw(spark, [later], narrow)

@@ -59,17 +59,6 @@ def test_merge_reads_only_the_batch_months(spark):
     assert any("pickup_month" in f and "2023-01" in f for f in filters)
 
 
-def test_spread_only_small_scans_with_fewer_splits_than_cores(spark, tables, tmp_path):
-    from starmart.jobs.tables import read_table, spread
-
-    small = read_table(spark, tables, "trip_records")
-    assert spread(small).rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
-    wide = tmp_path / "wide"
-    small.repartition(spark.sparkContext.defaultParallelism * 2).write.parquet(str(wide))
-    many = spark.read.parquet(str(wide))
-    assert spread(many) is many
-
-
 def test_time_dimension_reads_prune_to_months(spark):
     from starmart.plans.mart import new_mart
 
