@@ -87,7 +87,7 @@ def fit(
         .where("low = high").select(F.col(id_column).alias("label_id"), F.col("low").alias("label"))
         .orderBy(F.xxhash64("label_id"), "label_id").limit(max_labelled)
     )
-    labelled = docs.select(F.col(id_column), F.col(text_column)).join(chosen, F.col(id_column) == F.col("label_id"))
+    labelled = docs.select(F.col(id_column), F.col(text_column)).join(F.broadcast(chosen), F.col(id_column) == F.col("label_id"))
     profiled = profiles(labelled, "label_id", text_column, "label").orderBy("id", *COUNTS).limit(max_labelled).toArrow()
     counts = np.stack([profiled.column(c).to_numpy() for c in COUNTS], axis=1)
     both = (matrix(profiled.column(c).combine_chunks()) for c in ("classes", "common")) if profiled.num_rows else None

@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import gzip
 import hashlib
+import io
 import re
 import sys
 import uuid
@@ -51,7 +52,7 @@ def open_archive(path: str) -> BinaryIO:
     """A stream of an archive's plain bytes."""
     fs, inside = arrow_filesystem(path)
     raw = fs.open_input_stream(inside, compression=None)
-    return gzip.GzipFile(fileobj=raw) if path.endswith(".gz") else raw
+    return gzip.GzipFile(fileobj=raw) if path.endswith(".gz") else io.BufferedReader(raw)
 
 
 def split_http(block: bytes) -> tuple[bytes, bytes]:
