@@ -125,5 +125,5 @@ def stored_fact_corrections(spark: SparkSession, folder: str) -> DataFrame:
     pairs = F.explode(F.array(*[
         F.struct(F.lit(m).alias("measure"), F.col(m).alias("stored_value"), F.col("raw")[m].alias("raw_value")) for m in MEASURES
     ]))
-    both = stored_fact(spark, folder).join(raw, KEY).select(*KEY, pairs.alias("pair"))
+    both = stored_fact(spark, folder).join(raw, list(KEY)).select(*KEY, pairs.alias("pair"))
     return both.select(*KEY, "pair.*").where("stored_value != raw_value")
