@@ -1,16 +1,15 @@
-"""Loading a mart month file by month file, and the end-to-end monthly refresh."""
+"""Loading a mart month file by month file."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.operators.conform import fact_rows
-from starmart.operators.reports import report_vendor_comparison
 from starmart.plans.mart import Mart, pickup_months
-from starmart.plans.raw_load import FILE_COLUMN, load_raw, read_raw
+from starmart.plans.raw_load import FILE_COLUMN
 
 
 def backfill_by_file(mart: Mart, raw: DataFrame, order: Sequence[str] = (FILE_COLUMN, "row_index")) -> DataFrame:
@@ -32,21 +31,3 @@ def backfill_by_file(mart: Mart, raw: DataFrame, order: Sequence[str] = (FILE_CO
         total += added
         out.append((name, added, total))
     return spark.createDataFrame(out, "source_file string, rows_added long, fact_rows_after long")
-
-
-def monthly_refresh(mart: Mart, frames: Sequence[DataFrame], raw_path: str,
-                    landing: Callable[[], DataFrame] | None = None) -> DataFrame:
-    """Land pending months, append extracts to the raw table, load the mart, report vendors.
-
-    ``landing`` runs the landing step (such as ``ingest_extracts`` bound to
-    the origin and landing folder) before the load. The raw load skips
-    files already stored; the mart load skips keys already stored and
-    checks every key before writing. Running it again adds nothing and
-    returns the same report.
-    """
-    spark: SparkSession = mart.spark
-    if landing is not None:
-        landing().checkpoint()
-    load_raw(spark, frames, raw_path)
-    mart.load(read_raw(spark, raw_path))
-    return report_vendor_comparison(mart.table("fact_trip"))

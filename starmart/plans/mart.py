@@ -150,6 +150,14 @@ class Mart:
     def append_fact(self, fact: DataFrame) -> None:
         self.append(FACT_TABLE, fact)
 
+    def replace_month(self, month: str, facts: DataFrame) -> None:
+        """Write one pickup month of the fact table anew from the rows of ``facts`` in that month, perhaps none."""
+        columns = ", ".join(MART_COLUMNS)
+        self.spark.sql(
+            f"INSERT OVERWRITE TABLE {self.name(FACT_TABLE)} PARTITION ({PARTITION} = '{month}') ({columns}) "
+            f"SELECT {columns} FROM {{facts}} WHERE {PARTITION} = '{month}'", facts=facts,
+        )
+
     def new_fact_rows(self, fact: DataFrame, months: list[str] | None = None) -> DataFrame:
         """Fact rows whose key is not stored yet, reading only the months they touch.
 

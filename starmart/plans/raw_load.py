@@ -50,10 +50,11 @@ def log_path(path: str) -> str:
 
 
 def load_log(spark: SparkSession, path: str) -> DataFrame:
-    """(source_file, rows) of every file loaded into the raw table at ``path``."""
+    """(source_file, rows) of every file loaded into the raw table at ``path``; replaced files are logged by the difference."""
     if not exists(log_path(path)):
         return spark.createDataFrame([], LOG_SCHEMA)
-    return spark.read.schema(LOG_SCHEMA).parquet(log_path(path))
+    entries = spark.read.schema(LOG_SCHEMA).parquet(log_path(path))
+    return entries.groupBy(FILE_COLUMN).agg(F.sum("rows").alias("rows"))
 
 
 def load_raw(spark: SparkSession, frames: Sequence[DataFrame], path: str) -> DataFrame:
@@ -76,3 +77,18 @@ def load_raw(spark: SparkSession, frames: Sequence[DataFrame], path: str) -> Dat
     counts = stage(written.groupBy(F.col(FILE_COLUMN).cast("string").alias(FILE_COLUMN)).agg(F.count(F.lit(1)).alias("rows")), "raw-counts")
     counts.write.mode("append").parquet(log_path(path))
     return counts
+
+
+def replace_file(spark: SparkSession, path: str, name: str, edition: DataFrame) -> None:
+    """Store ``edition`` in place of the rows of the extract ``name``, and log its new number of rows.
+
+    Only that extract's partition is written; an edition without rows leaves
+    it empty. Columns the raw table lacks are added.
+    """
+    columns = [c for c in raw_columns(spark, path, [edition]) if c[0] != FILE_COLUMN]
+    rows = nan_to_null(union_extracts([edition], columns))
+    target = f"{path}/{FILE_COLUMN}={name}"
+    rows.write.mode("overwrite").parquet(target)
+    written = spark.read.parquet(target).count()
+    before = load_log(spark, path).where(F.col(FILE_COLUMN) == name).agg(F.coalesce(F.sum("rows"), F.lit(0))).first()[0]
+    spark.createDataFrame([(name, written - before)], LOG_SCHEMA).write.mode("append").parquet(log_path(path))

@@ -9,8 +9,10 @@ the number of distinct schemas, not with the number of files.
 
 from __future__ import annotations
 
+import re
 import sys
 from collections.abc import Sequence
+from fnmatch import fnmatchcase
 from functools import reduce
 
 import pandas as pd
@@ -20,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from starmart.operators.conform import lowercase_columns
+from starmart.sources import filesystems
 from starmart.sources.filesystems import arrow_filesystem
 
 # Task functions of this module run on executors that may not have the
@@ -28,7 +31,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # Number types from narrow to wide.
 NUMBERS = [T.ByteType(), T.ShortType(), T.IntegerType(), T.LongType(), T.FloatType(), T.DoubleType()]
-# Parquet suffix in any letter case, as a Hadoop glob.
+# Parquet suffix in any letter case.
 PARQUET_GLOB = "*.[pP][aA][rR][qQ][uU][eE][tT]"
 
 
@@ -77,62 +80,74 @@ def union_extracts(frames: Sequence[DataFrame], columns: Sequence[tuple[str, T.D
 
 
 def list_folder(spark: SparkSession, folder: str, glob: str | None = PARQUET_GLOB, recursive: bool = False) -> DataFrame:
-    """The files of a folder as a listing (path, is_dir, size_bytes, modified_at), without reading them.
+    """The files of a folder as a listing (path, is_dir, size_bytes, modified_at), empty ones included.
 
-    A ``binaryFile`` scan with only metadata columns selected lists files on
-    the executors and never opens their contents. It returns files only, so
-    ``is_dir`` is always false; the frame fits the selection rules of
-    ``starmart.sources.listing``.
+    Names that start with '.' or '_' are hidden, as in Spark's own reads.
+    It returns files only, so ``is_dir`` is always false; the frame fits the
+    selection rules of ``starmart.sources.listing``.
     """
-    reader = spark.read.format("binaryFile").option("recursiveFileLookup", str(recursive).lower())
-    if glob:
-        reader = reader.option("pathGlobFilter", glob)
-    return reader.load(folder).select(
-        "path", F.lit(False).alias("is_dir"), F.col("length").alias("size_bytes"),
-        F.col("modificationTime").alias("modified_at"),
-    )
+    names = glob or "*"
+    files = [
+        (path, False, size, at) for path, size, at in filesystems.files_in(folder, recursive)
+        if fnmatchcase(path.rpartition("/")[2], names) and path.rpartition("/")[2][0] not in "._"
+    ]
+    return spark.createDataFrame(files, "path string, is_dir boolean, size_bytes long, modified_at timestamp")
+
+
+def below(path: Column, folder: str) -> Column:
+    """The part of a file's path below ``folder``."""
+    root = re.sub(r"^[A-Za-z][A-Za-z0-9+.-]*:/*", "/", folder).rstrip("/") + "/"
+    return F.substr(path, F.instr(path, root) + F.lit(len(root)))
 
 
-def _footer_schemas(batches):
+def _file_layouts(batches):
+    import pyarrow as pa
     import pyarrow.parquet as pq
 
     for pdf in batches:
         out = []
         for path in pdf["path"]:
             fs, inner = arrow_filesystem(path)
-            with fs.open_input_file(inner) as fh:
-                out.append(", ".join(f"{f.name} {f.type}" for f in pq.read_schema(fh)))
-        yield pd.DataFrame({"path": pdf["path"], "fingerprint": out})
+            try:
+                with fs.open_input_file(inner) as fh:
+                    out.append(", ".join(f"{f.name} {f.type}" for f in pq.read_schema(fh)))
+            except (OSError, pa.ArrowInvalid):
+                out.append(None)
+        yield pd.DataFrame({"path": pdf["path"], "layout": out})
 
 
-def read_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """Every Parquet file directly in ``folder`` (any suffix case), stacked by name.
+def file_layouts(files: DataFrame) -> DataFrame:
+    """(path, layout) of every listed file: its column names and types, NULL for a file that can't be read."""
+    return files.select("path").mapInPandas(_file_layouts, "path string, layout string")
+
 
-    Footers are fingerprinted on the executors; the driver only receives one
-    list of paths per distinct schema. Each row carries ``source_file``
-    (the file name) and ``row_index`` (its position in the file) when the
-    files do not already hold them, which fixes the arrival order.
+def read_files(spark: SparkSession, layouts: DataFrame, folder: str, name: str = "file_name") -> list[DataFrame]:
+    """The readable files of ``layouts``, one frame for each layout.
+
+    Each row carries ``name`` (the file's path below ``folder``), and
+    ``source_file`` (the file's own name) and ``row_index`` (its position in
+    the file) where the file doesn't hold them. The driver receives the paths,
+    which it needs to plan the scan.
     """
-    files = list_folder(spark, folder).select("path")
-    groups = (
-        files.mapInPandas(_footer_schemas, "path string, fingerprint string")
-        .groupBy("fingerprint")
-        .agg(F.sort_array(F.collect_list("path")).alias("paths"))
-        .collect()
-    )
+    groups = layouts.where("layout IS NOT NULL").groupBy("layout").agg(F.sort_array(F.collect_list("path")).alias("paths")).collect()
+    # Spark reports the path as a URI, in which only '+' keeps a meaning of its own.
+    path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
     frames = []
-    for g in sorted(groups, key=lambda r: r["paths"][0]):
-        schema = spark.read.parquet(g["paths"][0]).schema
-        df = spark.read.schema(schema).parquet(*g["paths"])
-        lower = {c.lower() for c in df.columns}
-        if "source_file" not in lower:
-            df = df.withColumn("source_file", F.col("_metadata.file_name"))
-        if "row_index" not in lower:
-            df = df.withColumn("row_index", F.col("_metadata.row_index"))
-        frames.append(df)
+    for group in sorted(groups, key=lambda r: r["paths"][0]):
+        schema = spark.read.parquet(group["paths"][0]).schema
+        df = spark.read.schema(schema).parquet(*group["paths"])
+        have = {c.lower() for c in df.columns}
+        arrival = {"source_file": F.col("_metadata.file_name"), "row_index": F.col("_metadata.row_index")}
+        frames.append(df.withColumns({name: below(path, folder)} | {c: value for c, value in arrival.items() if c not in have}))
+    return frames
+
+
+def read_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """Every readable Parquet file directly in ``folder`` (any suffix case), stacked by name."""
+    frames = read_files(spark, file_layouts(list_folder(spark, folder)), folder)
     if not frames:
         raise FileNotFoundError(f"no Parquet file directly in {folder}")
-    return union_extracts(frames)
+    return union_extracts(frames).drop("file_name")
 
 
 def file_row_counts(raw: DataFrame, file_col: str = "source_file") -> DataFrame:

@@ -37,6 +37,15 @@ def exists(uri: str) -> bool:
     return fs.get_file_info(path).type != pafs.FileType.NotFound
 
 
+def files_in(uri: str, recursive: bool = False) -> list[tuple]:
+    """(URI, size, modification time) of the files in a folder."""
+    import pyarrow.fs as pafs
+
+    fs, path = arrow_filesystem(uri.rstrip("/"))
+    found = fs.get_file_info(pafs.FileSelector(path, recursive=recursive))
+    return [(uri.rstrip("/") + f.path[len(path):], f.size, f.mtime) for f in found if f.type == pafs.FileType.File]
+
+
 def delete_folder(uri: str) -> None:
     import pyarrow.fs as pafs
 

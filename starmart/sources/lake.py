@@ -2,11 +2,17 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from starmart.functions.months import file_month
+from starmart.operators.conform import nan_to_null
+from starmart.plans.workspace import stage
+from starmart.sources.extracts import below, file_layouts, list_folder, read_files, union_extracts
+
+log = logging.getLogger(__name__)
 
 
 def with_source_month(raw: DataFrame, file_col: str = "source_file") -> DataFrame:
@@ -32,16 +38,24 @@ def publish_to_lake(raw: DataFrame, lake: str, file_col: str = "source_file") ->
     )
 
 
-def read_lake(spark: SparkSession, lake: str, schema: T.StructType | None = None) -> DataFrame:
-    """Every Parquet object below ``lake`` at any depth; corrupt objects are skipped.
+def read_lake(spark: SparkSession, lake: str) -> DataFrame:
+    """Every Parquet object below ``lake`` at any depth, whatever its suffix and layout, stacked by name.
 
-    Give the extracts' declared ``schema`` where it is known. Without one,
-    the schema is merged from all footers, read in parallel, so a corrupt
-    object cannot be the one the schema is taken from.
+    ``object_path`` is each row's object, as a path below ``lake``. Objects
+    that can't be read give no rows; each is logged by its path.
     """
-    reader = spark.read.option("recursiveFileLookup", "true").option("ignoreCorruptFiles", "true")
-    reader = reader.schema(schema) if schema is not None else reader.option("mergeSchema", "true")
-    return reader.parquet(lake)
+    layouts = stage(file_layouts(list_folder(spark, lake, glob=None, recursive=True)), "object-layouts")
+    for row in layouts.where("layout IS NULL").select(below(F.col("path"), lake).alias("object_path")).toLocalIterator():
+        log.warning("damaged object skipped: %s", row.object_path)
+    frames = read_files(spark, layouts, lake, "object_path")
+    if not frames:
+        raise FileNotFoundError(f"no readable Parquet object below {lake}")
+    return union_extracts(frames)
+
+
+def restore_raw(spark: SparkSession, lake: str, path: str) -> DataFrame:
+    """Write the raw table at ``path`` anew from every object of the lake, NaN as NULL; returns it."""
+    return stage(nan_to_null(read_lake(spark, lake)), "raw", path)
 
 
 def read_published(spark: SparkSession, lake: str) -> DataFrame:

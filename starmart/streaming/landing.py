@@ -8,31 +8,44 @@ idempotent even when the sink write was partly done.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from starmart.operators.conform import conformed, fact_rows, filter_complete_trips, type_columns
+from starmart.operators.conform import fact_rows
+from starmart.operators.reports import trips_by_vendor
 from starmart.plans.mart import Mart, pickup_months
-from starmart.spec import KEY
+from starmart.spec import FACT_TABLE
+
 
+def landed_file_stream(spark: SparkSession, landing: str, schema: T.StructType, files_per_batch: int | None = None) -> DataFrame:
+    """Landed extract files as a stream.
 
-def landed_file_stream(spark: SparkSession, landing: str, schema: T.StructType, files_per_batch: int = 1) -> DataFrame:
-    """Landed extract files as a stream, oldest first, ``files_per_batch`` per micro-batch."""
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(landing)
+    By default a micro-batch takes all that has landed, so that an extract may
+    land as several files. With ``files_per_batch`` it takes so many, oldest
+    first; then every extract must be one file.
+    """
+    reader = spark.readStream.schema(schema)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(landing)
 
 
-def stream_into_mart(spark: SparkSession, landing: str, schema: T.StructType, mart: Mart,
-                     checkpoint: str, files_per_batch: int = 1) -> StreamingQuery:
+def stream_into_mart(spark: SparkSession, landing: str, schema: T.StructType, mart: Mart, checkpoint: str,
+                     files_per_batch: int | None = None, then: Callable[[], None] | None = None) -> StreamingQuery:
     """Merge every landed file into the mart's fact table, until no file is left.
 
     Runs with ``availableNow``: it processes what has landed and stops, so
     a scheduler can run it after each landing; the checkpoint makes the
-    next run start after the last processed file.
+    next run start after the last processed file. ``then`` is called after
+    each merge.
     """
     def merge(batch: DataFrame, batch_id: int) -> None:
         mart.merge_facts(fact_rows(batch), pickup_months(batch))
+        if then:
+            then()
 
     return (
         landed_file_stream(spark, landing, schema, files_per_batch)
@@ -43,33 +56,15 @@ def stream_into_mart(spark: SparkSession, landing: str, schema: T.StructType, ma
     )
 
 
-def running_vendor_counts(stream: DataFrame) -> DataFrame:
-    """Distinct fact keys per vendor over a raw trip stream.
-
-    Complete rows are typed and deduplicated by key in the streaming state
-    (one entry per key seen, kept across restarts), then counted per vendor.
-    """
-    rows = filter_complete_trips(conformed(stream))
-    keys = type_columns(rows.select(*KEY), KEY).dropDuplicates(list(KEY))
-    return keys.groupBy("vendorid").agg(F.count(F.lit(1)).alias("trip_count"))
-
-
-def stream_vendor_counts(spark: SparkSession, landing: str, schema: T.StructType, result: str,
-                         checkpoint: str, files_per_batch: int = 1) -> StreamingQuery:
-    """Keep the running per-vendor count in the Parquet table at ``result``.
+def stream_vendor_counts(spark: SparkSession, landing: str, schema: T.StructType, mart: Mart, result: str,
+                         checkpoint: str, files_per_batch: int | None = None) -> StreamingQuery:
+    """Keep the running trip count per vendor in the Parquet table at ``result``.
 
-    Each micro-batch rewrites the small result table with the complete
-    counts; the keys already counted stay in the checkpointed state, so a
-    restart never counts a key twice.
+    The keys counted so far are the mart's stored facts, so the stream itself
+    keeps no state that grows, and a batch that is replayed counts nothing
+    twice. Each batch reads one column of the fact table.
     """
-    def publish(counts: DataFrame, batch_id: int) -> None:
-        counts.write.mode("overwrite").parquet(result)
+    def publish() -> None:
+        trips_by_vendor(mart.table(FACT_TABLE)).write.mode("overwrite").parquet(result)
 
-    counts = running_vendor_counts(landed_file_stream(spark, landing, schema, files_per_batch))
-    return (
-        counts.writeStream.outputMode("complete")
-        .foreachBatch(publish)
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
+    return stream_into_mart(spark, landing, schema, mart, checkpoint, files_per_batch, publish)

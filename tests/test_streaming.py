@@ -54,11 +54,12 @@ def test_running_vendor_count_counts_each_key_once(spark, tmp_path):
     schema, files = _extracts(spark)
     folder = tmp_path / "landing"
     folder.mkdir()
+    mart = new_mart(spark)
     result, checkpoint = fresh_location(spark, "counts"), fresh_location(spark, "stream")
     _land(spark, files[0], folder, "yellow_tripdata_2023-01.parquet", 1_000_000)
-    landing.stream_vendor_counts(spark, str(folder), schema, result, checkpoint).awaitTermination()
+    landing.stream_vendor_counts(spark, str(folder), schema, mart, result, checkpoint).awaitTermination()
     _land(spark, files[1], folder, "yellow_tripdata_2023-02.parquet", 1_000_100)
     _land(spark, files[2], folder, "yellow_tripdata_2023-03.parquet", 1_000_200)
-    landing.stream_vendor_counts(spark, str(folder), schema, result, checkpoint).awaitTermination()
+    landing.stream_vendor_counts(spark, str(folder), schema, mart, result, checkpoint).awaitTermination()
     counts = {r.vendorid: r.trip_count for r in spark.read.parquet(result).collect()}
     assert counts == {1: 2, 2: 3, 6: 1}
