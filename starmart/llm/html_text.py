@@ -35,12 +35,15 @@ INLINE = {
 LEFT_OUT = RAW | {
     "head", "nav", "footer", "aside", "form", "button", "select", "option", "menu", "dialog", "svg", "canvas", "object", "video", "audio",
 }
+# Names of such parts; a name like "has-sidebar" says what surrounds the element.
 LEFT_OUT_NAMES = re.compile(
-    r"(?:class|id|role)\s*=\s*(?:\"[^\"]*|'[^']*|)(?<![a-z])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|notice|"
+    r"(?:class|id|role)\s*=\s*(?:\"[^\"]*|'[^']*|)(?<![a-z])(?<!has-)(?<!with-)(?<!no-)(?:ads?|advert\w*|site-?header|sponsor\w*|promo\w*|banner|cookies?|consent|notice|"
     r"sidebar|comments?|disqus|respond|footer|masthead|menu|nav|navbar|navigation|breadcrumbs?|share|sharing|social|related|"
     r"popup|modal|newsletter|subscribe|complementary|contentinfo)(?![a-z])",
     re.I,
 )
+# An element named "header" outside an article is the site's.
+SITE_HEADER = re.compile(r"id\s*=\s*[\"']?header(?![\w-])", re.I)
 # Elements that a page marks as its article; the best container is widened to the one around it.
 ARTICLES = {"article", "main"}
 # A new element of the first kind ends an open one of the second.
@@ -124,7 +127,7 @@ def parse(html: str) -> Page:
             elif tag in ENDS and page.tag[block_around()] in ENDS[tag]:
                 close(stack.index(block_around()))
             flush()
-        hides = tag in LEFT_OUT or (tag == "header" and not any(is_open.get(a) for a in ARTICLES)) or (
+        hides = tag in LEFT_OUT or ((tag == "header" or SITE_HEADER.search(found[3] or "")) and not any(is_open.get(a) for a in ARTICLES)) or (
             tag not in ARTICLES and tag != "body" and bool(found[3]) and bool(LEFT_OUT_NAMES.search(found[3]))
         )
         if tag in RAW:

@@ -88,6 +88,7 @@ def test_licence_places_equal_a_plain_search(spark):
     ("<div class=menu>Menu, menu</div><div><h2>Title</h2><p>One, <b>two</b>\n three<p>Four<br>five</div><footer>End</footer>", "Title\nOne, two three\nFour five"),
     ("<article><h1>A</h1><p>B</article><div class='comments'><p>Long, long, long comment, really</div><script>var a='<p>x</p>'</script>", "A\nB"),
     ("<main><form>Search</form><ul><li>a<li>b</ul><aside>Ad</aside>tail", "a\nb\ntail"),
+    ("<div id=header>Site</div><div class='wrap has-sidebar'><p>Text, text<div class=sidebar>Side</div></div>", "Text, text"),
     ("<p title=\"a>b\">text</p><!-- <p>no</p> --><p>&lt;tag&gt; <", "text\n<tag> <"),
 ])
 def test_main_text(page, text):
