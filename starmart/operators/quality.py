@@ -9,7 +9,7 @@ from pyspark.sql import types as T
 
 from starmart.functions.months import file_month, month_text
 from starmart.functions.casts import present_sql
-from starmart.operators.conform import FLOATING, all_present, check_measures, conformed, filter_complete_trips, type_columns
+from starmart.operators.conform import FLOATING, all_present, conformed, filter_complete_trips, type_columns
 from starmart.spec import ARRIVAL, KEY, MART_COLUMNS, MEASURES
 
 
@@ -33,16 +33,12 @@ def rejected_rows(rows: DataFrame, keep: Sequence[str] = ARRIVAL) -> DataFrame:
 def key_conflicts(rows: DataFrame) -> DataFrame:
     """Keys whose complete rows disagree on the (rounded) measures.
 
-    Explicit aggregation levels: exact repeats collapse first on the raw
-    doubles (partially, on the map side), the surviving tuples are rounded
-    to three decimals after that shuffle, rounded tuples are counted once,
-    and finally keys are counted. The per-tuple levels spread a key with
-    many versions over many tasks.
+    Rounded tuples are counted first, then the tuples of each key. The first
+    shuffle is by key and measures, which spreads a key with many versions
+    over many tasks; the second moves only keys and counts.
     """
-    keyed = check_measures(type_columns(filter_complete_trips(rows).select(*MART_COLUMNS), KEY))
-    raw_tuples = keyed.groupBy(*KEY, *MEASURES).agg(F.count(F.lit(1)).alias("n"))
-    rounded = type_columns(raw_tuples, MEASURES)
-    versions = rounded.groupBy(*KEY, *MEASURES).agg(F.sum("n").alias("n"))
+    typed = type_columns(filter_complete_trips(rows).select(*MART_COLUMNS), [*KEY, *MEASURES])
+    versions = typed.groupBy(*KEY, *MEASURES).agg(F.count(F.lit(1)).alias("n"))
     per_key = versions.groupBy(*KEY).agg(
         F.count(F.lit(1)).alias("versions"), F.sum("n").cast("long").alias("rows")
     )
