@@ -44,12 +44,26 @@ def _vectors(column) -> np.ndarray:
     return np.frombuffer(b"".join(column.to_pylist()), dtype=np.float32).reshape(len(column), -1)
 
 
+def closeness(product: np.ndarray, a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
+    """Negative squared distances of padded vectors, from the products of their directions.
+
+    ``a`` and ``b`` are the (length, rest) of the rows' and of the columns'
+    vectors. Only the difference of the paddings enters, in double precision,
+    so that one very long vector does not round away the others' differences.
+    """
+    (length, rest), (lengths, rests) = (a[0][:, None], a[1][:, None]), b
+    with np.errstate(invalid="ignore", divide="ignore", over="ignore"):
+        apart = (lengths - length) * (lengths + length) / (rest + rests)
+        padding = np.where(rest + rests > 0, apart * apart, 0)
+        return 2 * length * lengths * (product - 1.0) - (lengths - length) ** 2 - padding
+
+
 def nodes(vectors: DataFrame, id_column: str, vector_column: str, copies: int) -> DataFrame:
-    """Distinct vectors: node, vector (32-bit floats), ids (the lowest ``copies`` ids that have it), sorted.
+    """Distinct vectors: node, vector (its direction in 32-bit floats), length, rest, ids (the lowest ``copies`` ids that have it), sorted.
 
     Vectors that are null or zero, hold null or non-finite components, or
-    differ in length from most take no part. One more component makes all
-    equally long, so that the largest inner product is the nearest vector.
+    differ in length from most take no part. One more component, ``rest``, makes
+    all equally long, so that the largest inner product is the nearest vector.
     """
     v = F.col("v")
     usable = vectors.select(F.col(id_column).alias("id"), F.col(vector_column).cast("array<double>").alias("v")).where(
@@ -68,12 +82,16 @@ def nodes(vectors: DataFrame, id_column: str, vector_column: str, copies: int) -
         import pyarrow as pa
 
         for batch in batches:
-            v = batch.column("v").flatten().to_numpy().reshape(-1, length)
-            rest = np.sqrt(np.maximum(longest - batch.column("square").to_numpy(), 0))
-            packed = [row.tobytes() for row in np.column_stack([v, rest]).astype(np.float32)]
-            yield pa.RecordBatch.from_arrays([batch.column("node"), pa.array(packed, pa.binary()), batch.column("ids")], ["node", "vector", "ids"])
-
-    schema = lowest.select("node", F.lit(b"").alias("vector"), "ids").schema
+            square = batch.column("square").to_numpy()
+            size, rest = np.sqrt(square), np.sqrt(np.maximum(longest - square, 0))
+            v = batch.column("v").flatten().to_numpy().reshape(-1, length) / size[:, None]
+            packed = [row.tobytes() for row in v.astype(np.float32)]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("node"), pa.array(packed, pa.binary()), pa.array(size), pa.array(rest), batch.column("ids")],
+                ["node", "vector", "length", "rest", "ids"],
+            )
+
+    schema = lowest.select("node", F.lit(b"").alias("vector"), F.lit(0.0).alias("length"), F.lit(0.0).alias("rest"), "ids").schema
     return stage(lowest.where(F.size("v") == length).mapInArrow(pad, schema), "nodes")
 
 
@@ -89,10 +107,10 @@ def _top(reader: np.ndarray, node: np.ndarray, score: np.ndarray, most: int):
     order = np.lexsort((-score, reader))
     reader, node, score = reader[order], node[order], score[order]
     kept = np.arange(len(reader)) - np.searchsorted(reader, reader) < most
-    return pa.table({"id": reader[kept], "node": node[kept], "score": score[kept].astype(np.float32)})
+    return pa.table({"id": reader[kept], "node": node[kept], "score": score[kept]})
 
 
-LINK = "id long, node long, score float"
+LINK = "id long, node long, score double"
 
 
 def first_links(known: DataFrame, blocks: int, degree: int, deal: int) -> DataFrame:
@@ -100,10 +118,11 @@ def first_links(known: DataFrame, blocks: int, degree: int, deal: int) -> DataFr
 
     def compare(table):
         ids, x = table.column("node").to_numpy(), _vectors(table.column("vector"))
+        size, rest = (table.column(c).to_numpy() for c in ("length", "rest"))
         most = min(degree, len(ids) - 1)
         found = []
         for low in range(0, len(ids), 1024):
-            score = x[low:low + 1024] @ x.T
+            score = closeness(x[low:low + 1024] @ x.T, (size[low:low + 1024], rest[low:low + 1024]), (size, rest))
             score[np.arange(len(score)), low + np.arange(len(score))] = -np.inf
             near = np.argpartition(-score, most - 1, axis=1)[:, :most] if most else np.zeros((len(score), 0), dtype=int)
             found.append((np.repeat(ids[low:low + 1024], most), ids[near].ravel(), np.take_along_axis(score, near, axis=1).ravel()))
@@ -119,9 +138,9 @@ def proposals(around: DataFrame, known: DataFrame, floors: DataFrame, blocks: in
     score (column floor) that a link of an id must exceed; ids without one take any.
     """
     dealt = around.withColumn("block", F.pmod(F.xxhash64("pivot"), F.lit(blocks)))
-    needed = dealt.select("block", "node").distinct().join(known.select("node", "vector"), "node").join(
+    needed = dealt.select("block", "node").distinct().join(known.select("node", "vector", "length", "rest"), "node").join(
         floors.withColumnRenamed("id", "node"), "node", "left"
-    ).select(*(F.col(c).alias(f"needed_{c}") for c in ("block", "node", "vector", "floor")))
+    ).select(*(F.col(c).alias(f"needed_{c}") for c in ("block", "node", "vector", "length", "rest", "floor")))
 
     def compare(pairs, vectors):
         import pyarrow as pa
@@ -129,6 +148,7 @@ def proposals(around: DataFrame, known: DataFrame, floors: DataFrame, blocks: in
         ids = vectors.column("needed_node").to_numpy()
         order = np.argsort(ids)
         ids, x = ids[order], _vectors(vectors.column("needed_vector"))[order]
+        size, rest = (vectors.column(f"needed_{c}").to_numpy()[order] for c in ("length", "rest"))
         floor = vectors.column("needed_floor").fill_null(-np.inf).to_numpy()[order]
         pivot = pairs.column("pivot").to_numpy()
         by_pivot = np.argsort(pivot, kind="stable")
@@ -137,14 +157,16 @@ def proposals(around: DataFrame, known: DataFrame, floors: DataFrame, blocks: in
         ends = np.flatnonzero(np.diff(pivot[by_pivot], append=np.iinfo(np.int64).max))
         found, low = [], 0
         for high in (ends + 1).tolist():
-            readers, others = np.unique(at[low:high][reads[low:high]]), np.unique(at[low:high][offered[low:high]])
+            here = at[low:high]
+            readers, others = np.unique(here[reads[low:high]]), np.unique(here[offered[low:high]])
             low = high
             if not len(readers) or not len(others):
                 continue
-            left = x[readers]
+            score = x[readers] @ x[others].T
             if query:
-                left[:, -1] = 0
-            score = left @ x[others].T
+                score = score * size[readers][:, None] * size[others]
+            else:
+                score = closeness(score, (size[readers], rest[readers]), (size[others], rest[others]))
             score[(readers[:, None] == others) | (score <= floor[readers][:, None])] = -np.inf
             if offers < len(others):
                 near = np.argpartition(-score, offers - 1, axis=1)[:, :offers]
@@ -155,7 +177,7 @@ def proposals(around: DataFrame, known: DataFrame, floors: DataFrame, blocks: in
             better = value > -np.inf
             found.append((ids[readers[row[better]]], ids[others[column[better]]], value[better]))
         if not found:
-            return pa.table({"id": np.zeros(0, np.int64), "node": np.zeros(0, np.int64), "score": np.zeros(0, np.float32)})
+            return pa.table({"id": np.zeros(0, np.int64), "node": np.zeros(0, np.int64), "score": np.zeros(0)})
         return _top(*map(np.concatenate, zip(*found)), most)
 
     return dealt.groupBy("block").cogroup(needed.groupBy("needed_block")).applyInArrow(compare, LINK)
@@ -219,7 +241,7 @@ def _search(vectors, queries, known, links, blocks, k, id_column, vector_column,
     asked = stage(asked.join(known.select(F.col("node").alias("start")), "start", "left_semi"), "queries")
     graph = stage(both_ways(links, 2 * degree).distinct(), "graph")
     starts = asked.select(F.col("start").alias("id")).distinct()
-    pool = starts.select("id", F.col("id").alias("node"), F.lit(float("inf")).cast("float").alias("score"), F.lit(False).alias("seen"))
+    pool = starts.select("id", F.col("id").alias("node"), F.lit(float("inf")).alias("score"), F.lit(False).alias("seen"))
     for _ in range(steps):
         fresh = pool.where("not seen").select(F.col("node").alias("pivot"), F.col("id").alias("node"))
         near = graph.join(fresh.select("pivot").distinct(), "pivot", "left_semi")

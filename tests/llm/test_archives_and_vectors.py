@@ -67,6 +67,25 @@ def test_graph_over_many_blocks(spark, monkeypatch):
     assert recall(spark, 1200, rounds=3, beam=150) >= 0.9
 
 
+def share_of_true_links(spark, x, degree):
+    """How many of the ``degree`` nearest of all but the last vector the graph links."""
+    vectors = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<double>")
+    known = neighbours.nodes(vectors, "vec_id", "embedding", 1)
+    number = {r.node: r.ids[0] for r in known.collect()}
+    links = {(number[r.id], number[r.node]) for r in neighbours.neighbour_graph(known, len(x), degree).collect()}
+    apart = ((x[:-1, None] - x[None, :-1]) ** 2).sum(axis=2)
+    np.fill_diagonal(apart, np.inf)
+    near = np.argsort(apart, axis=1)[:, :degree]
+    return np.mean([(i, j) in links for i, row in enumerate(near.tolist()) for j in row])
+
+
+def test_one_long_vector_leaves_the_links_of_others(spark):
+    x = np.random.default_rng(4).normal(size=(500, 16))
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    x[-1] *= 1e5
+    assert share_of_true_links(spark, x, 24) > 0.99
+
+
 def test_few_vectors(spark):
     vectors = spark.createDataFrame([(0, [1.0, 0.0]), (1, [2.0, 0.0]), (2, [1.0, 0.0])], "vec_id long, embedding array<double>")
     found = neighbours.nearest(vectors, vectors.where("vec_id = 0")).collect()
