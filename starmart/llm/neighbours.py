@@ -2,9 +2,9 @@
 
 A neighbour of a neighbour is likely a neighbour. Starting from each vector's
 nearest ones in a random block, every round joins the neighbours of each
-vector with one another and keeps what comes closer. A query then walks the
-graph: it looks at the neighbours of the best vectors it knows until a few
-steps bring no more.
+vector with one another and keeps what comes closer, until hardly a link
+changes. A query then walks the graph: it looks at the neighbours of the best
+vectors it knows until it has looked at those of all.
 
 Each round is one kind of join. Around a *pivot*, the nodes that read are
 compared with the nodes that are offered; pivots are dealt to blocks, and a
@@ -26,7 +26,8 @@ from starmart.plans.workspace import stage
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 DEGREE = 24
-ROUNDS = 4
+# The graph is finished when a round changes at most this share of its links.
+SETTLED = 0.002
 # Times that nodes are dealt to random blocks to find their first neighbours.
 DEALS = 3
 # Pivots in a block. Its memory is at most twice DEGREE vectors for each.
@@ -35,9 +36,8 @@ BLOCK = 4096
 MIN_BLOCKS = 16
 # New neighbours a node takes from one pivot in a round.
 OFFERS = 4
-# Best vectors a query keeps in mind, and steps of its walk.
+# Best vectors a query keeps in mind.
 BEAM = 300
-STEPS = 4
 
 
 def _vectors(column) -> np.ndarray:
@@ -134,8 +134,9 @@ def first_links(known: DataFrame, blocks: int, degree: int, deal: int) -> DataFr
 def proposals(around: DataFrame, known: DataFrame, floors: DataFrame, blocks: int, offers: int, most: int, query: bool) -> DataFrame:
     """Compare, around every pivot, the nodes that read with those offered; returns new links of the readers.
 
-    ``around`` has columns pivot, node, reads, offered. ``floors`` has the
-    score (column floor) that a link of an id must exceed; ids without one take any.
+    ``around`` has columns pivot, node, reads, offered, fresh. Two nodes are
+    compared if one of them is fresh there. ``floors`` has the score (column
+    floor) that a link of an id must exceed; ids without one take any.
     """
     dealt = around.withColumn("block", F.pmod(F.xxhash64("pivot"), F.lit(blocks)))
     needed = dealt.select("block", "node").distinct().join(known.select("node", "vector", "length", "rest"), "node").join(
@@ -153,21 +154,25 @@ def proposals(around: DataFrame, known: DataFrame, floors: DataFrame, blocks: in
         pivot = pairs.column("pivot").to_numpy()
         by_pivot = np.argsort(pivot, kind="stable")
         at = np.searchsorted(ids, pairs.column("node").to_numpy())[by_pivot]
-        reads, offered = (pairs.column(c).to_numpy()[by_pivot].astype(bool) for c in ("reads", "offered"))
+        reads, offered, fresh = (pairs.column(c).to_numpy()[by_pivot].astype(bool) for c in ("reads", "offered", "fresh"))
+        old = np.zeros(len(ids), dtype=bool)
         ends = np.flatnonzero(np.diff(pivot[by_pivot], append=np.iinfo(np.int64).max))
         found, low = [], 0
         for high in (ends + 1).tolist():
-            here = at[low:high]
+            here, known_here = at[low:high], at[low:high][~fresh[low:high]]
             readers, others = np.unique(here[reads[low:high]]), np.unique(here[offered[low:high]])
             low = high
-            if not len(readers) or not len(others):
+            if not len(readers) or not len(others) or len(known_here) == len(here):
                 continue
+            old[known_here] = True
+            compared = old[readers][:, None] & old[others]
+            old[known_here] = False
             score = x[readers] @ x[others].T
             if query:
                 score = score * size[readers][:, None] * size[others]
             else:
                 score = closeness(score, (size[readers], rest[readers]), (size[others], rest[others]))
-            score[(readers[:, None] == others) | (score <= floor[readers][:, None])] = -np.inf
+            score[compared | (readers[:, None] == others) | (score <= floor[readers][:, None])] = -np.inf
             if offers < len(others):
                 near = np.argpartition(-score, offers - 1, axis=1)[:, :offers]
                 row, column = np.repeat(np.arange(len(readers)), offers), near.ravel()
@@ -190,11 +195,11 @@ def best(links: DataFrame, most: int, *flags: str) -> DataFrame:
     return once.withColumn("place", place).where(F.col("place") <= most)
 
 
-def both_ways(links: DataFrame, degree: int) -> DataFrame:
+def both_ways(links: DataFrame, degree: int, *flags: str) -> DataFrame:
     """(pivot, node): each node's neighbours and up to ``degree`` of those that have it as theirs, picked by hash."""
     place = F.row_number().over(Window.partitionBy("node").orderBy(F.xxhash64("id", "node")))
-    back = links.select("id", "node").withColumn("nth", place).where(F.col("nth") <= degree)
-    return links.select(F.col("id").alias("pivot"), "node").unionAll(back.select(F.col("node").alias("pivot"), F.col("id").alias("node")))
+    back = links.select("id", "node", *flags).withColumn("nth", place).where(F.col("nth") <= degree)
+    return links.select(F.col("id").alias("pivot"), "node", *flags).unionAll(back.select(F.col("node").alias("pivot"), F.col("id").alias("node"), *flags))
 
 
 def n_blocks(count: int) -> int:
@@ -202,25 +207,32 @@ def n_blocks(count: int) -> int:
     return 1 if count <= BLOCK else max(MIN_BLOCKS, -(-count // BLOCK))
 
 
-def neighbour_graph(known: DataFrame, count: int, degree: int = DEGREE, rounds: int = ROUNDS) -> DataFrame:
-    """Links (id, node, score) from every one of ``count`` nodes to about its ``degree`` nearest."""
+def neighbour_graph(known: DataFrame, count: int, degree: int = DEGREE, rounds: int | None = None) -> DataFrame:
+    """Links (id, node, score) from every one of ``count`` nodes to about its ``degree`` nearest.
+
+    Rounds go on until the graph has settled, or for ``rounds`` at most.
+    """
     first, blocks = -(-count // BLOCK), n_blocks(count)
     if blocks == 1:
         return stage(first_links(known, 1, degree, 0), "neighbour-links")
     # Different blocks overlap, which ties all of them together.
     dealt = [first_links(known, first, degree, deal) for deal in range(DEALS)]
-    links = stage(best(reduce(DataFrame.unionAll, dealt), degree).drop("place"), "neighbour-links")
-    for _ in range(rounds):
-        around = both_ways(links, degree).withColumns({"reads": F.lit(True), "offered": F.lit(True)})
+    links = stage(best(reduce(DataFrame.unionAll, dealt), degree).drop("place").withColumn("old", F.lit(False)), "neighbour-links")
+    done = 0
+    while rounds is None or done < rounds:
+        around = both_ways(links, degree, "old").select("pivot", "node", F.lit(True).alias("reads"), F.lit(True).alias("offered"), (~F.col("old")).alias("fresh"))
         floors = links.groupBy("id").agg(F.min("score").alias("floor"))
-        new = proposals(around, known, floors, blocks, OFFERS, degree, query=False)
-        links = stage(best(links.unionAll(new), degree).drop("place"), "neighbour-links")
-    return links
+        new = proposals(around, known, floors, blocks, OFFERS, degree, query=False).withColumn("old", F.lit(False))
+        links = stage(best(links.withColumn("old", F.lit(True)).unionAll(new), degree, "old").drop("place"), "neighbour-links")
+        done += 1
+        if links.where("not old").count() <= SETTLED * degree * count:
+            break
+    return links.drop("old")
 
 
 def nearest(
     vectors: DataFrame, queries: DataFrame, k: int = 20, id_column: str = "vec_id", vector_column: str = "embedding",
-    degree: int = DEGREE, rounds: int = ROUNDS, beam: int = BEAM, steps: int = STEPS,
+    degree: int = DEGREE, rounds: int | None = None, beam: int = BEAM,
 ) -> DataFrame:
     """The ``k`` vectors found with the largest inner product with each query's vector.
 
@@ -232,21 +244,21 @@ def nearest(
     known = nodes(vectors, id_column, vector_column, k + 1)
     count = known.count()
     links = neighbour_graph(known, count, degree, rounds)
-    return _search(vectors, queries, known, links, n_blocks(count), k, id_column, vector_column, degree, beam, steps)
+    return _search(vectors, queries, known, links, n_blocks(count), k, id_column, vector_column, degree, beam)
 
 
-def _search(vectors, queries, known, links, blocks, k, id_column, vector_column, degree, beam, steps) -> DataFrame:
+def _search(vectors, queries, known, links, blocks, k, id_column, vector_column, degree, beam) -> DataFrame:
     original = vectors.select(F.col(id_column).alias("vid"), F.col(vector_column).cast("array<double>").alias("v")).distinct()
     asked = original.join(queries.select(F.col(id_column).alias("vid")).distinct(), "vid", "left_semi").withColumn("start", F.xxhash64("v"))
     asked = stage(asked.join(known.select(F.col("node").alias("start")), "start", "left_semi"), "queries")
     graph = stage(both_ways(links, 2 * degree).distinct(), "graph")
     starts = asked.select(F.col("start").alias("id")).distinct()
     pool = starts.select("id", F.col("id").alias("node"), F.lit(float("inf")).alias("score"), F.lit(False).alias("seen"))
-    for _ in range(steps):
+    while not pool.where("not seen").isEmpty():
         fresh = pool.where("not seen").select(F.col("node").alias("pivot"), F.col("id").alias("node"))
         near = graph.join(fresh.select("pivot").distinct(), "pivot", "left_semi")
-        around = fresh.withColumns({"reads": F.lit(True), "offered": F.lit(False)}).unionAll(
-            near.withColumns({"reads": F.lit(False), "offered": F.lit(True)})
+        around = fresh.withColumns({"reads": F.lit(True), "offered": F.lit(False), "fresh": F.lit(True)}).unionAll(
+            near.withColumns({"reads": F.lit(False), "offered": F.lit(True), "fresh": F.lit(True)})
         )
         floors = pool.groupBy("id").agg(F.min("score").alias("floor"), F.count("*").alias("n")).where(F.col("n") >= beam).drop("n")
         new = proposals(around, known, floors, blocks, beam, beam, query=True).withColumn("seen", F.lit(False))

@@ -86,6 +86,12 @@ def test_one_long_vector_leaves_the_links_of_others(spark):
     assert share_of_true_links(spark, x, 24) > 0.99
 
 
+def test_graph_is_joined_until_it_settles(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "BLOCK", 20)
+    x = np.random.default_rng(6).normal(size=(2000, 12))
+    assert share_of_true_links(spark, x, 5) > 0.42
+
+
 def test_few_vectors(spark):
     vectors = spark.createDataFrame([(0, [1.0, 0.0]), (1, [2.0, 0.0]), (2, [1.0, 0.0])], "vec_id long, embedding array<double>")
     found = neighbours.nearest(vectors, vectors.where("vec_id = 0")).collect()
