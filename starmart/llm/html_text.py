@@ -57,17 +57,43 @@ class Page:
 
     def __init__(self):
         self.parent, self.tag, self.points, self.chars, self.linked = [-1], ["html"], [0.0], [0], [0]
-        self.blocks: list[tuple[int, str]] = []
+        self.doubtful: set[int] = set()  # left out unless they wrap the article
+        self.blocks: list[tuple[int, str, int]] = []
 
-    def add_block(self, holder: int, text: str, linked: int) -> None:
-        self.blocks.append((holder, text))
-        points = (1 + text.count(",") + text.count("、") + min(len(text) / 100, 3)) * (1 - min(linked / len(text), 1))
-        share, node = 1.0, self.parent[holder] if self.tag[holder] in ("p", "h1", "h2", "h3", "h4", "h5", "h6", "li", "pre") else holder
+    def above(self, node: int):
+        """The element and all around it."""
         while node >= 0:
-            self.points[node] += points * share
-            self.chars[node] += len(text)
-            self.linked[node] += linked
-            share, node = share / 2, self.parent[node]
+            yield node
+            node = self.parent[node]
+
+    def leave_out(self) -> None:
+        """Drop the blocks of doubtful elements, except of those around the first article or, without one, most paragraph text."""
+        if not self.doubtful:
+            return
+        article = next((n for n, tag in enumerate(self.tag) if tag in ARTICLES), None)
+        wrappers = set(self.above(article)) if article is not None else set()
+        if article is None:
+            within, total = dict.fromkeys(self.doubtful, 0), 0
+            for holder, text, _ in self.blocks:
+                if self.tag[holder] == "p":
+                    total += len(text)
+                    for node in self.doubtful.intersection(self.above(holder)):
+                        within[node] += len(text)
+            wrappers = {n for n, chars in within.items() if 2 * chars > total}
+        out = self.doubtful - wrappers
+        self.blocks = [b for b in self.blocks if out.isdisjoint(self.above(b[0]))]
+
+    def score(self) -> None:
+        """Pass the blocks' points to the elements around them."""
+        for holder, text, linked in self.blocks:
+            points = (1 + text.count(",") + text.count("、") + min(len(text) / 100, 3)) * (1 - min(linked / len(text), 1))
+            share, first = 1.0, self.parent[holder] if self.tag[holder] in ("p", "h1", "h2", "h3", "h4", "h5", "h6", "li", "pre") else holder
+            for node in self.above(holder):
+                self.chars[node] += len(text)
+                self.linked[node] += linked
+            for node in self.above(first):
+                self.points[node] += points * share
+                share /= 2
 
 
 def parse(html: str) -> Page:
@@ -81,7 +107,7 @@ def parse(html: str) -> Page:
         nonlocal linked
         text = " ".join("".join(pieces).split())
         if text:
-            page.add_block(stack[-1] if page.tag[stack[-1]] not in INLINE else block_around(), text, linked)
+            page.blocks.append((block_around(), text, linked))
         pieces.clear()
         linked = 0
 
@@ -127,8 +153,9 @@ def parse(html: str) -> Page:
             elif tag in ENDS and page.tag[block_around()] in ENDS[tag]:
                 close(stack.index(block_around()))
             flush()
-        hides = tag in LEFT_OUT or ((tag == "header" or SITE_HEADER.search(found[3] or "")) and not any(is_open.get(a) for a in ARTICLES)) or (
-            tag not in ARTICLES and tag != "body" and bool(found[3]) and bool(LEFT_OUT_NAMES.search(found[3]))
+        named = tag not in ARTICLES and tag != "body" and bool(found[3]) and bool(LEFT_OUT_NAMES.search(found[3]))
+        hides = tag in LEFT_OUT and tag != "form" or ((tag == "header" or SITE_HEADER.search(found[3] or "")) and not any(is_open.get(a) for a in ARTICLES)) or (
+            named and tag in INLINE
         )
         if tag in RAW:
             end = re.compile(f"</{tag}", re.I).search(html, at)
@@ -138,11 +165,15 @@ def parse(html: str) -> Page:
         for column in (page.points, page.chars, page.linked):
             column.append(0)
         stack.append(len(page.tag) - 1)
+        if tag == "form" or named:
+            page.doubtful.add(stack[-1])
         is_open[tag] = is_open.get(tag, 0) + 1
         hidden_at = hidden_at or (len(stack) if hides else 0)
         link_at = link_at or (len(stack) if tag == "a" else 0)
     take(html[at:])
     flush()
+    page.leave_out()
+    page.score()
     return page
 
 
@@ -161,7 +192,7 @@ def main_text(html: str) -> str:
     for node, parent in enumerate(page.parent):  # parents come before their children
         sibling = node and parent == page.parent[best] and score[node] >= SIBLING_SHARE * score[best] > 0
         wanted[node] = node == best or sibling or parent >= 0 and wanted[parent]
-    return "\n".join(text for holder, text in page.blocks if wanted[holder])
+    return "\n".join(text for holder, text, _ in page.blocks if wanted[holder])
 
 
 def extracted(pages: DataFrame, html_column: str = "html") -> DataFrame:

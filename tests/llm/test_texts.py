@@ -89,6 +89,9 @@ def test_licence_places_equal_a_plain_search(spark):
     ("<article><h1>A</h1><p>B</article><div class='comments'><p>Long, long, long comment, really</div><script>var a='<p>x</p>'</script>", "A\nB"),
     ("<main><form>Search</form><ul><li>a<li>b</ul><aside>Ad</aside>tail", "a\nb\ntail"),
     ("<div id=header>Site</div><div class='wrap has-sidebar'><p>Text, text<div class=sidebar>Side</div></div>", "Text, text"),
+    ("<div class='content-sidebar-wrap'><main><p>Text</main><div class=sidebar>Side</div></div>", "Text"),
+    ("<form><div class='post category-social'><p>One, two<p>Three</div><div class=menu>Menu</div></form>", "One, two\nThree"),
+    ("<article><p>A</article><div id=comments><article><p>Long, long comment</article></div>", "A"),
     ("<p title=\"a>b\">text</p><!-- <p>no</p> --><p>&lt;tag&gt; <", "text\n<tag> <"),
 ])
 def test_main_text(page, text):
