@@ -2,7 +2,8 @@
 
 Every text block passes points for its length and commas to the elements
 around it, fewer the more of it is link text. The element with most points
-holds the article; siblings that score well belong to it too. Navigation,
+holds the article, or the one around it that has nearly all text; siblings
+that are not mostly links belong to it too. Navigation,
 adverts, forms, comments and the like are left out before scoring.
 
 Pages are parsed as browsers do as far as this needs: unclosed and
@@ -48,8 +49,12 @@ SITE_HEADER = re.compile(r"id\s*=\s*[\"']?header(?![\w-])", re.I)
 ARTICLES = {"article", "main"}
 # A new element of the first kind ends an open one of the second.
 ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}}
-# A sibling of the best container belongs to the article from this share of its points.
+# A sibling of a marked article belongs to it from this share of its points.
 SIBLING_SHARE = 0.2
+# Without a marked article, the best container is widened until it holds this share of the page's text outside links.
+WHOLE_SHARE = 0.9
+# A sibling of the best container belongs to the article unless more than this share of its text is in links.
+MAX_LINKED = 0.5
 
 
 class Page:
@@ -187,10 +192,16 @@ def main_text(html: str) -> str:
     around = best
     while around >= 0 and page.tag[around] not in ARTICLES:
         around = page.parent[around]
-    best = around if around >= 0 else best
+    marked = around >= 0
+    best = around if marked else best
+    plain = [c - k for c, k in zip(page.chars, page.linked)]
+    while not marked and page.parent[best] >= 0 and plain[best] < WHOLE_SHARE * plain[0]:
+        best = page.parent[best]
     wanted = [False] * len(score)
     for node, parent in enumerate(page.parent):  # parents come before their children
-        sibling = node and parent == page.parent[best] and score[node] >= SIBLING_SHARE * score[best] > 0
+        sibling = node and parent == page.parent[best] and (
+            score[node] >= SIBLING_SHARE * score[best] > 0 if marked else page.linked[node] <= MAX_LINKED * page.chars[node]
+        )
         wanted[node] = node == best or sibling or parent >= 0 and wanted[parent]
     return "\n".join(text for holder, text, _ in page.blocks if wanted[holder])
 

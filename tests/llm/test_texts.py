@@ -92,6 +92,7 @@ def test_licence_places_equal_a_plain_search(spark):
     ("<div class='content-sidebar-wrap'><main><p>Text</main><div class=sidebar>Side</div></div>", "Text"),
     ("<form><div class='post category-social'><p>One, two<p>Three</div><div class=menu>Menu</div></form>", "One, two\nThree"),
     ("<article><p>A</article><div id=comments><article><p>Long, long comment</article></div>", "A"),
+    ("<div><h1>Title</h1><p>Intro</p><div>" + "<p>Long, long, long text" * 5 + "</div><p>End</p></div>", "Title\nIntro\n" + "Long, long, long text\n" * 5 + "End"),
     ("<p title=\"a>b\">text</p><!-- <p>no</p> --><p>&lt;tag&gt; <", "text\n<tag> <"),
 ])
 def test_main_text(page, text):
