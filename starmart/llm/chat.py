@@ -30,7 +30,7 @@ def prefixes(turns: DataFrame) -> DataFrame:
     so_far = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return placed.select(
         "conv_id", "place", "role", "text", F.count("*").over(Window.partitionBy("conv_id")).alias("n_turns"),
-        *(F.bit_xor(F.xxhash64(F.lit(salt), "place", F.coalesce("role", F.lit("")), F.coalesce("text", F.lit("")))).over(so_far).alias(f"hash{salt}")
+        *(F.bit_xor(F.xxhash64(F.lit(salt), "place", F.coalesce("role", F.lit("user")), F.coalesce("text", F.lit("")))).over(so_far).alias(f"hash{salt}")
           for salt in (1, 2)),
     )
 

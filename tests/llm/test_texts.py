@@ -113,3 +113,10 @@ def test_only_the_longest_snapshot_of_a_chat_is_rendered(spark):
     assert {c: (r.n_turns, r.n_copies) for c, r in found.items()} == {2: (3, 2), 5: (2, 1), 6: (1, 1)}
     assert found[2].text == "<|im_start|>user\nHi<|im_end|>\n<|im_start|>assistant\nHello <| im_end |><|im_end|>\n<|im_start|>user\nBye<|im_end|>\n"
     assert found[6].text == "<|im_start|>user\n<|im_end|>\n"
+
+
+def test_a_turn_without_a_role_is_the_users_in_snapshots_too(spark):
+    # Made-up turns: conversation 1 is the beginning of 2, with the role missing.
+    rows = [(1, 0, None, "Hi"), (2, 0, "user", "Hi"), (2, 1, "assistant", "Hello")]
+    found = chat.rendered(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")).collect()
+    assert [r.conv_id for r in found] == [2]
