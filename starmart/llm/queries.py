@@ -1,6 +1,7 @@
 """The operators applied to whole tables, as functions of (spark, tables_dir).
 
-``tables_dir`` holds documents, labels, conversations and embeddings as Parquet.
+``tables_dir`` holds documents, labels, conversations, embeddings and
+benchmark as Parquet.
 Tokenizer files are read from the folder that the environment variable
 ``TOKENIZER_DIR`` names.
 """
@@ -12,7 +13,20 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.llm import bpe, chat, html_text, licenses, neighbours, packing, quality_model, quality_rules, simhash
+from starmart.llm import (
+    bpe,
+    chat,
+    collocations,
+    curve_shards,
+    html_text,
+    licenses,
+    neighbours,
+    packing,
+    quality_model,
+    quality_rules,
+    ranked_search,
+    simhash,
+)
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -87,3 +101,23 @@ def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 20 nearest vectors of every vector whose id is divisible by 20."""
     vectors = _table(spark, tables_dir, "embeddings")
     return neighbours.nearest(vectors, vectors.where("vec_id % 20 = 0"))
+
+
+def sharded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's place in 24 shards of equally many rows along a curve through language, source and length."""
+    placed = curve_shards.sharded(_table(spark, tables_dir, "documents"), ("lang", "source", "n_chars"))
+    return placed.select(
+        "doc_id", (F.coalesce(F.octet_length("text"), F.lit(0)) + 8).cast("long").alias("size"),
+        F.crc32(F.coalesce("text", F.lit("")).cast("binary")).alias("text_crc32"),
+        F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"),
+    )
+
+
+def corpus_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each language's most telling phrases of two to five words."""
+    return collocations.collocations(_table(spark, tables_dir, "documents"))
+
+
+def benchmark_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 50 documents that rank highest for each benchmark item."""
+    return ranked_search.ranked(_table(spark, tables_dir, "benchmark"), _table(spark, tables_dir, "documents"))
