@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 
 from starmart.jobs.tables import trips, trips_v2
 from starmart.operators import conform
-from starmart.plans import backfill, mart as marts, raw_load
+from starmart.plans import backfill, history, mart as marts, raw_load
 from starmart.plans.workspace import fresh_location
 from starmart.sources import lake
+from starmart.sources.extracts import union_extracts
 from starmart.spec import FACT_TABLE, MART_COLUMNS, MART_TABLES
 
 RAW_COLUMNS = [
@@ -92,3 +93,11 @@ def monthly_backfill(spark: SparkSession, folder: str) -> DataFrame:
     raw_load.load_raw(spark, [trips(spark, folder)], path)
     mart = marts.new_mart(spark)
     return backfill.backfill_by_file(mart, raw_load.read_raw(spark, path))
+
+
+def fact_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every version of each fact, from the extracts of both generations added one after another."""
+    raw, path = union_extracts([trips(spark, folder), trips_v2(spark, folder)]), fresh_location(spark, "history")
+    for row in raw.select("source_file").distinct().orderBy("source_file").collect():
+        history.add_extract(spark, path, raw, row[0])
+    return history.fact_history(spark, path)

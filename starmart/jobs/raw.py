@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.functions.casts import checked_int, checked_measure
 from starmart.functions.labels import payment_label as payment_label_of
 from starmart.functions.labels import vendor_label as vendor_label_of
-from starmart.jobs.tables import ROW_CAP, trips, trips_v2
-from starmart.operators import conform, dimensions, quality
+from starmart.jobs.tables import MANIFEST_YEAR, ROW_CAP, stored_fact, trips, trips_v2
+from starmart.operators import conform, demand, dimensions, quality, routes
 from starmart.plans.quarantine import quarantine_rejected
 from starmart.plans.workspace import fresh_location
 from starmart.sources.extracts import file_row_counts, union_extracts
@@ -140,3 +142,21 @@ def approx_distinct_dim_members(spark: SparkSession, folder: str) -> DataFrame:
 def match_refunds(spark: SparkSession, folder: str) -> DataFrame:
     """Refunds with the charges they cancel: trips of one key and amount that were both charged and refunded."""
     return quality.matched_refunds(trips(spark, folder))
+
+
+def account_for_raw_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw rows of both generations per file: copies, incomplete, repeated keys, already stored, and new facts."""
+    raw = union_extracts([trips(spark, folder), trips_v2(spark, folder)])
+    return quality.row_outcomes(raw, stored_fact(spark, folder))
+
+
+def double_billed_trips(spark: SparkSession, folder: str) -> DataFrame:
+    """Charges that nearly equal an earlier one of the same vendor and route, with the earliest such charge."""
+    return routes.double_billed(trips(spark, folder))
+
+
+def demand_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Expected trips per pickup location on each day of the week after the year of the extracts."""
+    complete = conform.filter_complete_trips(conform.conformed(trips(spark, folder)))
+    different = conform.type_columns(complete.select(*KEY), KEY).distinct()
+    return demand.expected_trips(different, date(MANIFEST_YEAR, 1, 1), date(MANIFEST_YEAR, 12, 31))

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from starmart.jobs.tables import STORED_FACT, stored_fact
-from starmart.operators import integrity, reports
+from starmart.operators import integrity, reports, routes
+from starmart.plans import network
 from starmart.plans.workspace import fresh_location, fresh_name
 
 
@@ -100,3 +101,18 @@ def revenue_summary(spark: SparkSession, folder: str) -> DataFrame:
 def peak_trips_in_progress(spark: SparkSession, folder: str) -> DataFrame:
     """Most stored trips that each vendor had under way at one moment of each day, and when."""
     return reports.peak_trips_in_progress(stored_fact(spark, folder))
+
+
+def unusual_fares(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored trips whose fare is far from what their route usually costs."""
+    return routes.unusual_fares(stored_fact(spark, folder))
+
+
+def next_pickup_after_dropoff(spark: SparkSession, folder: str) -> DataFrame:
+    """Each stored trip with the same vendor's next pickup where it ended, and how long that took."""
+    return routes.next_pickups(stored_fact(spark, folder))
+
+
+def location_importance(spark: SparkSession, folder: str) -> DataFrame:
+    """The share of all moves that end at each location if cabs keep moving as stored."""
+    return network.location_importance(stored_fact(spark, folder))

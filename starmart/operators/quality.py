@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -138,3 +138,28 @@ def matched_refunds(raw: DataFrame) -> DataFrame:
     )
     net = (F.col("amount") * (F.col("charges") - F.col("refunds")).cast("decimal(20,0)")).cast("decimal(38,3)")
     return counted.where("charges > 0 and refunds > 0").withColumn("net_amount", net)
+
+
+def row_outcomes(raw: DataFrame, stored: DataFrame) -> DataFrame:
+    """Per extract, what becomes of its raw rows when they are merged into the ``stored`` facts.
+
+    Each row counts once: as a copy of a row met before, as incomplete, as one
+    whose key arrived earlier, as already stored, or as a new fact. Repeats are
+    counted before they are compared, so a common key is no single task.
+    """
+    rows = conformed(raw)
+    complete = all_present(rows, MART_COLUMNS)
+    keyed = type_columns(rows.select(*ARRIVAL, complete.alias("complete"), *(F.when(complete, F.col(c)).alias(c) for c in KEY)), KEY)
+    once = keyed.groupBy(*ARRIVAL, "complete", *KEY).agg(F.count(F.lit(1)).alias("rows"))
+    per_file = once.groupBy("complete", *KEY, "source_file").agg(F.count(F.lit(1)).alias("different"), F.sum("rows").alias("rows"))
+    first = F.row_number().over(Window.partitionBy("complete", *KEY).orderBy("source_file")) == 1
+    known = stored.select(*KEY).distinct().withColumn("stored", F.lit(True))
+    met = per_file.withColumn("first", (F.col("complete") & first).cast("long")).join(known, list(KEY), "left")
+    return met.groupBy("source_file").agg(
+        F.sum("rows").alias("rows_read"),
+        F.sum(F.col("rows") - F.col("different")).alias("copies"),
+        F.sum(F.when(F.col("complete"), 0).otherwise(F.col("different"))).alias("incomplete"),
+        F.sum(F.when(F.col("complete"), F.col("different") - F.col("first")).otherwise(0)).alias("repeated_keys"),
+        F.sum(F.when(F.col("stored"), F.col("first")).otherwise(0)).alias("already_stored"),
+        F.sum(F.when(F.col("stored"), 0).otherwise(F.col("first"))).alias("new_facts"),
+    )

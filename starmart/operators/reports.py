@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from starmart.functions.labels import bar_colour, payment_label, vendor_label
 from starmart.functions.months import month_text
+from starmart.functions.times import wall_micros
 from starmart.spec import DISTANCE_VENDORS, MEASURES, PAYMENT_LEGEND_PREFIX
 
 
@@ -194,5 +195,5 @@ def peak_trips_in_progress(fact: DataFrame) -> DataFrame:
     so_far = Window.partitionBy("vendorid", "day").orderBy("at").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     running = changes.withColumn("trips", F.sum("change").over(so_far))
     return running.groupBy("vendorid", "day").agg(
-        F.max("trips").alias("peak_trips"), F.max_by("at", F.struct("trips", -F.unix_micros(F.col("at").cast("timestamp")))).alias("peak_at")
+        F.max("trips").alias("peak_trips"), F.max_by("at", F.struct("trips", -wall_micros(F.col("at")))).alias("peak_at")
     )

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.operators.conform import conformed, facts_of_complete, filter_complete_trips, type_columns
-from starmart.plans.mart import PARTITION, Mart, run_together, with_pickup_month
+from starmart.plans.mart import PARTITION, Mart, with_pickup_month
 from starmart.plans.raw_load import FILE_COLUMN, read_raw, replace_file
 from starmart.plans.workspace import stage
 from starmart.sources.extracts import union_extracts
@@ -36,5 +36,5 @@ def replace_extract(mart: Mart, path: str, name: str, edition: DataFrame) -> Non
     facts = facts_of_complete(now.join(keys, list(KEY), "left_semi"))
     others = mart.table(FACT_TABLE, months).join(keys, list(KEY), "left_anti")
     corrected = stage(with_pickup_month(others.select(*MART_COLUMNS).unionAll(facts)), "corrected-facts")
-    run_together({month: (lambda month=month: mart.replace_month(month, corrected)) for month in months})
+    mart.replace_months(months, corrected)
     replace_file(mart.spark, path, name, edition)

@@ -158,6 +158,18 @@ class Mart:
             f"SELECT {columns} FROM {{facts}} WHERE {PARTITION} = '{month}'", facts=facts,
         )
 
+    def replace_months(self, months: list[str], facts: DataFrame) -> None:
+        """Write the given pickup months of the fact table anew from ``facts``, a stored table with the month of each row.
+
+        All months with rows are written in one pass; those without any are emptied.
+        """
+        written = facts.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(PARTITION)
+        written.parquet(f"{self.location}/{FACT_TABLE}")
+        self.spark.catalog.recoverPartitions(self.name(FACT_TABLE))
+        left = {r[0] for r in facts.select(PARTITION).distinct().collect()}
+        for month in set(months) - left:
+            self.replace_month(month, facts)
+
     def new_fact_rows(self, fact: DataFrame, months: list[str] | None = None) -> DataFrame:
         """Fact rows whose key is not stored yet, reading only the months they touch.
 

@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 
 from starmart.operators.conform import nan_to_null
 from starmart.plans.workspace import exists, stage
-from starmart.sources.extracts import target_columns, union_extracts
+from starmart.sources.extracts import align, target_columns, union_extracts
 
 FILE_COLUMN = "source_file"
 LOG_SCHEMA = "source_file string, rows long"
@@ -66,15 +66,27 @@ def load_raw(spark: SparkSession, frames: Sequence[DataFrame], path: str) -> Dat
     file is logged after its rows are written, with their number, so a load
     that was interrupted leaves no file half loaded: its partition is replaced
     by the next load. A failed write raises.
+
+    Rows without a file name belong to no file that could be logged. Each is
+    compared with those already stored, and only further ones are appended.
     """
     columns = raw_columns(spark, path, frames)
-    done = [r[0] for r in load_log(spark, path).select(FILE_COLUMN).collect()]
-    batch = nan_to_null(union_extracts(frames, columns)).where(~F.col(FILE_COLUMN).isin(done))
-    batch.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(FILE_COLUMN).parquet(path)
+    logged = {r[0]: r[1] for r in load_log(spark, path).collect()}
+    batch = nan_to_null(union_extracts(frames, columns))
+    unnamed = F.col(FILE_COLUMN).isNull()
+    new = unnamed | ~F.col(FILE_COLUMN).isin([name for name in logged if name is not None])
+    if raw_exists(spark, path):
+        stored = align(read_raw(spark, path).where(unnamed), columns)
+        further = stage(batch.where(unnamed).exceptAll(stored), "unnamed-rows")
+        further.write.mode("append").partitionBy(FILE_COLUMN).parquet(path)
+        batch = batch.where(~unnamed)
+    batch.where(new).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(FILE_COLUMN).parquet(path)
     if not raw_exists(spark, path):
         return spark.createDataFrame([], LOG_SCHEMA)
-    written = read_raw(spark, path).where(~F.col(FILE_COLUMN).isin(done))
-    counts = stage(written.groupBy(F.col(FILE_COLUMN).cast("string").alias(FILE_COLUMN)).agg(F.count(F.lit(1)).alias("rows")), "raw-counts")
+    name = F.col(FILE_COLUMN).cast("string").alias(FILE_COLUMN)
+    before = F.when(unnamed, logged.get(None, 0)).otherwise(0)
+    rows = read_raw(spark, path).where(new).groupBy(name).agg(F.count(F.lit(1)).alias("rows"))
+    counts = stage(rows.withColumn("rows", F.col("rows") - before).where("rows > 0"), "raw-counts")
     counts.write.mode("append").parquet(log_path(path))
     return counts
 
@@ -85,10 +97,13 @@ def replace_file(spark: SparkSession, path: str, name: str, edition: DataFrame)
     Only that extract's partition is written; an edition without rows leaves
     it empty. Columns the raw table lacks are added.
     """
-    columns = [c for c in raw_columns(spark, path, [edition]) if c[0] != FILE_COLUMN]
-    rows = nan_to_null(union_extracts([edition], columns))
-    target = f"{path}/{FILE_COLUMN}={name}"
-    rows.write.mode("overwrite").parquet(target)
-    written = spark.read.parquet(target).count()
+    same = F.col(FILE_COLUMN) == name
+    rows = nan_to_null(union_extracts([edition], raw_columns(spark, path, [edition]))).withColumn(FILE_COLUMN, F.lit(name))
+    old = read_raw(spark, path).where(same).select(F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))).first()
+    if old and edition.isEmpty():
+        rows.drop(FILE_COLUMN).write.mode("overwrite").parquet(old[0].rpartition("/")[0])
+    else:
+        rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(FILE_COLUMN).parquet(path)
+    written = read_raw(spark, path).where(same).count()
     before = load_log(spark, path).where(F.col(FILE_COLUMN) == name).agg(F.coalesce(F.sum("rows"), F.lit(0))).first()[0]
     spark.createDataFrame([(name, written - before)], LOG_SCHEMA).write.mode("append").parquet(log_path(path))

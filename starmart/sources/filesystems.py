@@ -38,11 +38,11 @@ def exists(uri: str) -> bool:
 
 
 def files_in(uri: str, recursive: bool = False) -> list[tuple]:
-    """(URI, size, modification time) of the files in a folder."""
+    """(URI, size, modification time) of the files in a folder; a folder that doesn't exist has none."""
     import pyarrow.fs as pafs
 
     fs, path = arrow_filesystem(uri.rstrip("/"))
-    found = fs.get_file_info(pafs.FileSelector(path, recursive=recursive))
+    found = fs.get_file_info(pafs.FileSelector(path, recursive=recursive, allow_not_found=True))
     return [(uri.rstrip("/") + f.path[len(path):], f.size, f.mtime) for f in found if f.type == pafs.FileType.File]
 
 

@@ -11,13 +11,14 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from starmart.operators.conform import fact_rows
 from starmart.operators.reports import trips_by_vendor
 from starmart.plans.mart import Mart, pickup_months
-from starmart.spec import FACT_TABLE
+from starmart.plans.workspace import exists
 
 
 def landed_file_stream(spark: SparkSession, landing: str, schema: T.StructType, files_per_batch: int | None = None) -> DataFrame:
@@ -34,22 +35,24 @@ def landed_file_stream(spark: SparkSession, landing: str, schema: T.StructType,
 
 
 def stream_into_mart(spark: SparkSession, landing: str, schema: T.StructType, mart: Mart, checkpoint: str,
-                     files_per_batch: int | None = None, then: Callable[[], None] | None = None) -> StreamingQuery:
+                     files_per_batch: int | None = None,
+                     merge: Callable[[DataFrame, list[str], int], object] | None = None) -> StreamingQuery:
     """Merge every landed file into the mart's fact table, until no file is left.
 
     Runs with ``availableNow``: it processes what has landed and stops, so
     a scheduler can run it after each landing; the checkpoint makes the
-    next run start after the last processed file. ``then`` is called after
-    each merge.
+    next run start after the last processed file. ``merge`` takes the place
+    of the mart's own merge; it gets a batch's fact rows, their pickup months
+    and the batch's number.
     """
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        mart.merge_facts(fact_rows(batch), pickup_months(batch))
-        if then:
-            then()
+    merge = merge or (lambda facts, months, batch_id: mart.merge_facts(facts, months))
+
+    def load(batch: DataFrame, batch_id: int) -> None:
+        merge(fact_rows(batch), pickup_months(batch), batch_id)
 
     return (
         landed_file_stream(spark, landing, schema, files_per_batch)
-        .writeStream.foreachBatch(merge)
+        .writeStream.foreachBatch(load)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
@@ -58,13 +61,24 @@ def stream_into_mart(spark: SparkSession, landing: str, schema: T.StructType, ma
 
 def stream_vendor_counts(spark: SparkSession, landing: str, schema: T.StructType, mart: Mart, result: str,
                          checkpoint: str, files_per_batch: int | None = None) -> StreamingQuery:
-    """Keep the running trip count per vendor in the Parquet table at ``result``.
+    """Merge landed files and count each batch's new facts per vendor, below ``result``; ``vendor_counts`` adds them up.
 
     The keys counted so far are the mart's stored facts, so the stream itself
-    keeps no state that grows, and a batch that is replayed counts nothing
-    twice. Each batch reads one column of the fact table.
+    keeps no state that grows, and no batch reads all facts. A batch's new
+    facts are written before they are merged: if the batch is replayed, these
+    are merged and counted, not what is new by then.
     """
-    def publish() -> None:
-        trips_by_vendor(mart.table(FACT_TABLE)).write.mode("overwrite").parquet(result)
+    def merge(facts: DataFrame, months: list[str], batch_id: int) -> None:
+        new = f"{result}/new_facts/batch={batch_id}"
+        if not exists(f"{new}/_SUCCESS"):
+            mart.new_fact_rows(facts, months).write.mode("overwrite").parquet(new)
+        facts = mart.spark.read.schema(facts.schema).parquet(new)
+        mart.merge_facts(facts, months)
+        trips_by_vendor(facts).write.mode("overwrite").parquet(f"{result}/counts/batch={batch_id}")
+
+    return stream_into_mart(spark, landing, schema, mart, checkpoint, files_per_batch, merge)
+
 
-    return stream_into_mart(spark, landing, schema, mart, checkpoint, files_per_batch, publish)
+def vendor_counts(spark: SparkSession, result: str) -> DataFrame:
+    """Trips per vendor that the stream writing to ``result`` has counted so far."""
+    return spark.read.parquet(f"{result}/counts").groupBy("vendorid").agg(F.sum("trip_count").alias("trip_count"))

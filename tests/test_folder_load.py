@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from starmart.operators.conform import fact_rows
 from starmart.plans import corrections, folder_load, raw_load
 from starmart.plans.mart import new_mart
+from starmart.plans.workspace import fresh_location
 from starmart.sources import extracts, lake
 from starmart.spec import FACT_TABLE
 from tests.edge_rows import edge_frame
@@ -100,3 +101,33 @@ def test_republished_extract_corrects_the_facts(spark, tmp_path, keep, later_tak
     assert (42 in {float(r.trip_distance) for r in expected}) == later_takes_over
     logged = {r.source_file: r.rows for r in raw_load.load_log(spark, path).collect()}
     assert logged == {"yellow_tripdata_2023-01.parquet": edition.count(), "yellow_tripdata_2023-02.parquet": 1}
+
+
+def test_rows_without_a_file_name_are_loaded_once(spark):
+    rows = edge_frame(spark)
+    unnamed = rows.where("row_index <= 2").withColumn("source_file", F.lit(None).cast("string"))
+    other = rows.where("row_index = 5").withColumn("source_file", F.lit(None).cast("string"))
+    path = fresh_location(spark, "raw")
+    raw_load.load_raw(spark, [rows], path)
+    for batch, new in (([rows, unnamed], 2), ([rows, unnamed], 0), ([unnamed.unionAll(other)], 1), ([other.unionAll(other)], 1)):
+        assert [tuple(r) for r in raw_load.load_raw(spark, batch, path).collect()] == ([(None, new)] if new else [])
+    stored = raw_load.read_raw(spark, path)
+    assert sorted(r.row_index for r in stored.where("source_file is null").collect()) == [1, 2, 5, 5]
+    assert stored.count() == rows.count() + 4
+    assert {r.source_file: r.rows for r in raw_load.load_log(spark, path).collect()} == {None: 4, "yellow_tripdata_2023-01.parquet": rows.count()}
+
+
+def test_replaced_extract_may_have_any_name_and_no_rows(spark):
+    rows, name = edge_frame(spark).withColumn("source_file", F.lit("a:b +%.parquet")), "a:b +%.parquet"
+    path = fresh_location(spark, "raw")
+    raw_load.load_raw(spark, [rows, edge_frame(spark)], path)
+    for edition in (rows.where("row_index = 3"), rows.limit(0), rows.where("row_index = 4")):
+        raw_load.replace_file(spark, path, name, edition)
+        stored = raw_load.read_raw(spark, path)
+        assert sorted(r.row_index for r in stored.where(F.col("source_file") == name).collect()) == [r.row_index for r in edition.collect()]
+        assert stored.where(F.col("source_file") != name).count() == 12
+
+
+def test_missing_landing_folder_is_empty(spark):
+    log = folder_load.load_folder(spark, fresh_location(spark, "landing"), fresh_location(spark, "raw"))
+    assert log.count() == 0

@@ -29,7 +29,8 @@ def test_job_matches_reference_sql(spark, name):
 ODD_ROWS = [
     "fact_trip", "check_foreign_keys", "rejected_trip_rows", "union_monthly_extracts", "dim_time", "dim_rate",
     "key_conflicts", "insert_if_absent", "check_primary_keys", "late_rows_by_file", "repeated_raw_rows",
-    "mart_integrity_audit", "reports_bundle", "unpublished_extracts",
+    "mart_integrity_audit", "reports_bundle", "unpublished_extracts", "account_for_raw_rows", "double_billed_trips", "unusual_fares",
+    "next_pickup_after_dropoff", "demand_forecast",
 ]
 
 

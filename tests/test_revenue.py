@@ -5,6 +5,7 @@ from decimal import Decimal
 
 from pyspark.sql import functions as F
 
+from starmart.functions.times import wall_micros, wall_time
 from starmart.jobs import fact as fact_jobs
 from starmart.operators import conform, quality, reports
 from tests.edge_rows import edge_frame
@@ -54,3 +55,18 @@ def test_corrections_name_the_measures_that_differ(spark, monkeypatch):
     found = fact_jobs.stored_fact_corrections(spark, "").collect()
     assert len(found) == fact.where("vendorid != 2").count()
     assert {(r.measure, r.stored_value) for r in found} == {("fare_amount", Decimal("7777.000"))}
+
+
+def test_peak_is_not_shifted_where_clocks_change(spark):
+    def at(hour, minute):
+        return datetime(2023, 3, 12, hour, minute)
+
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        rows = [(1, at(2, 30), at(2, 40)), (1, at(3, 10), at(3, 20))]
+        assert [r.peak_at for r in reports.peak_trips_in_progress(trips(spark, rows)).collect()] == [at(2, 30)]
+        micros = spark.sql("select timestamp_ntz'1969-12-31 23:59:59.000001' a union all select timestamp_ntz'2023-03-12 02:30:00.5'")
+        assert all(a == b for a, b in micros.select("a", wall_time(wall_micros(F.col("a")))).collect())
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)

@@ -61,5 +61,5 @@ def test_running_vendor_count_counts_each_key_once(spark, tmp_path):
     _land(spark, files[1], folder, "yellow_tripdata_2023-02.parquet", 1_000_100)
     _land(spark, files[2], folder, "yellow_tripdata_2023-03.parquet", 1_000_200)
     landing.stream_vendor_counts(spark, str(folder), schema, mart, result, checkpoint).awaitTermination()
-    counts = {r.vendorid: r.trip_count for r in spark.read.parquet(result).collect()}
+    counts = {r.vendorid: r.trip_count for r in landing.vendor_counts(spark, result).collect()}
     assert counts == {1: 2, 2: 3, 6: 1}
