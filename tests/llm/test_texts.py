@@ -39,10 +39,20 @@ def test_rule_counts_and_verdicts(spark):
 
 
 def test_distance_from_references():
-    reference = np.array([[1.0, 1.0, 0.0], [0.0, 0.0, 1.0]])
-    found = quality_rules.nearest_distance(np.array([[5, 5, 0], [0, 0, 9], [0, 0, 0]]), reference)
-    assert found == pytest.approx([0, 0, 0])
-    assert quality_rules.nearest_distance(np.array([[0, 4, 0]]), np.array([[3.0, 0, 0]])) == pytest.approx([1])
+    usual = np.array([[1.0, 1.0, 0.0], [0.0, 0.0, 1.0], [1.0, 0.0, 0.0], [0.0, 0.0, 0.0], [3.0, 0.0, 0.0]])
+    found = quality_rules.distances(np.array([[5, 5, 0], [0, 0, 9], [0, 0, 0], [1, 2, 3], [0, 4, 0]]), usual)
+    assert found == pytest.approx([0, 0, 0, 0, 1])
+
+
+def test_texts_are_judged_by_their_own_language_however_many_there_are(spark):
+    # Made-up languages: each has words of its own and one of the common ones.
+    rows = [(i, " ".join(f"w{i}x{k} the" for k in range(60)), f"l{i}") for i in range(300)]
+    other = " ".join(f"nothing{k} usual{k}" for k in range(60))
+    rows += [(1000, other, None), (1001, other, "new"), (1002, other, "l1"), (1003, "$ # " * 10 + " ".join(f"#{k}$%&" for k in range(99)), None)]
+    docs = spark.createDataFrame(rows + rows[:300] * 2, "doc_id long, text string, lang string")
+    kept = {r.doc_id for r in quality_rules.judged(docs).where("kept").collect()}
+    assert kept == {*range(300), 1000, 1001}
+    assert {r.doc_id for r in quality_rules.kept_documents(docs).collect()} == kept
 
 
 def test_classifier_tells_held_out_texts_apart(spark):
