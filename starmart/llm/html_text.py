@@ -49,6 +49,11 @@ SITE_HEADER = re.compile(r"id\s*=\s*[\"']?header(?![\w-])", re.I)
 ARTICLES = {"article", "main"}
 # A new element of the first kind ends an open one of the second.
 ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}}
+HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
+# Characters outside links and headings that are enough for an article beside doubtful elements, or half of what these have.
+ENOUGH_TEXT = 80
+# Elements around a block that get points for it, each half as many as the one inside it.
+LEVELS = 20
 # A sibling of a marked article belongs to it from this share of its points.
 SIBLING_SHARE = 0.2
 # Without a marked article, the best container is widened until it holds this share of the page's text outside links.
@@ -65,47 +70,67 @@ class Page:
         self.doubtful: set[int] = set()  # left out unless they wrap the article
         self.blocks: list[tuple[int, str, int]] = []
 
-    def above(self, node: int):
-        """The element and all around it."""
-        while node >= 0:
-            yield node
-            node = self.parent[node]
+    def summed(self, values: list[float]) -> list[float]:
+        """Each element's value plus those of all elements inside it. Children come after their parents."""
+        for node in range(len(values) - 1, 0, -1):
+            values[self.parent[node]] += values[node]
+        return values
 
     def leave_out(self) -> None:
-        """Drop the blocks of doubtful elements, except of those around the first article or, without one, most paragraph text."""
+        """Drop the blocks of doubtful elements, but not of those that wrap the article.
+
+        If there is an article or enough running text beside the doubtful
+        elements, that is the page's, and all of them go: comments and teasers
+        may be longer, and articles themselves. Else the one with most to
+        offer wraps it, and is searched in the same way.
+        """
         if not self.doubtful:
             return
-        article = next((n for n, tag in enumerate(self.tag) if tag in ARTICLES), None)
-        wrappers = set(self.above(article)) if article is not None else set()
-        if article is None:
-            within, total = dict.fromkeys(self.doubtful, 0), 0
-            for holder, text, _ in self.blocks:
-                if self.tag[holder] == "p":
-                    total += len(text)
-                    for node in self.doubtful.intersection(self.above(holder)):
-                        within[node] += len(text)
-            wrappers = {n for n, chars in within.items() if 2 * chars > total}
-        out = self.doubtful - wrappers
-        self.blocks = [b for b in self.blocks if out.isdisjoint(self.above(b[0]))]
+        zone = [0] * len(self.tag)  # the innermost doubtful element around each element
+        inside: dict[int, list[int]] = {0: []}
+        text, articles = [0] * len(self.tag), [0] * len(self.tag)
+        for node in range(1, len(self.tag)):
+            zone[node] = node if node in self.doubtful else zone[self.parent[node]]
+            if zone[node] == node:
+                inside[node] = []
+                inside[zone[self.parent[node]]].append(node)
+            articles[zone[node]] += self.tag[node] in ARTICLES
+        for holder, block, linked in self.blocks:
+            text[zone[holder]] += 0 if self.tag[holder] in HEADINGS else max(len(block) - linked, 0)
+        all_text, all_articles = (self.summed(list(v)) for v in (text, articles))
+        kept, here = {0}, 0
+        while inside[here]:
+            best = max(inside[here], key=lambda n: (all_articles[n] > 0, all_text[n]))
+            if articles[here] or text[here] >= min(ENOUGH_TEXT, all_text[best] / 2):
+                break
+            here = best
+            kept.add(here)
+        self.blocks = [b for b in self.blocks if zone[b[0]] in kept]
 
     def score(self) -> None:
         """Pass the blocks' points to the elements around them."""
         for holder, text, linked in self.blocks:
             points = (1 + text.count(",") + text.count("、") + min(len(text) / 100, 3)) * (1 - min(linked / len(text), 1))
-            share, first = 1.0, self.parent[holder] if self.tag[holder] in ("p", "h1", "h2", "h3", "h4", "h5", "h6", "li", "pre") else holder
-            for node in self.above(holder):
-                self.chars[node] += len(text)
-                self.linked[node] += linked
-            for node in self.above(first):
-                self.points[node] += points * share
-                share /= 2
+            self.chars[holder] += len(text)
+            self.linked[holder] += linked
+            node = self.parent[holder] if self.tag[holder] in HEADINGS | {"p", "li", "pre"} else holder
+            for level in range(LEVELS):
+                if node < 0:
+                    break
+                self.points[node] += points / 2 ** level
+                node = self.parent[node]
+        self.summed(self.chars)
+        self.summed(self.linked)
 
 
 def parse(html: str) -> Page:
     """Read a page's elements and text blocks, without those left out."""
     page = Page()
     stack, is_open = [0], {"html": 1}
+    outer = [0]  # places in the stack of elements that aren't inline
     pieces: list[str] = []
+    # No tag ends after the last ">".
+    last = html.rfind(">") + 1
     hidden_at, link_at, linked, at = 0, 0, 0, 0  # depths of the outermost left-out element and link, 0 if none
 
     def flush() -> None:
@@ -117,12 +142,17 @@ def parse(html: str) -> Page:
         linked = 0
 
     def block_around() -> int:
-        return next(n for n in reversed(stack) if page.tag[n] not in INLINE)
+        return stack[outer[-1]]
+
+    def innermost(tag: str) -> int:
+        return next(i for i in range(len(stack) - 1, -1, -1) if page.tag[stack[i]] == tag)
 
     def close(down_to: int) -> None:
         nonlocal hidden_at, link_at
-        if any(page.tag[n] not in INLINE for n in stack[down_to:]):
+        if outer[-1] >= down_to:
             flush()
+        while outer[-1] >= down_to:
+            outer.pop()
         for n in stack[down_to:]:
             is_open[page.tag[n]] -= 1
         del stack[down_to:]
@@ -136,15 +166,17 @@ def parse(html: str) -> Page:
             pieces.append(text)
             linked += len(text.strip()) if link_at else 0
 
-    while found := _TAG.search(html, at):
+    while found := _TAG.search(html, at, max(at, last)):
         take(html[at:found.start()])
         at = found.end()
+        if found[0].startswith("<!--") and not found[0].endswith("-->"):
+            at = len(html)
         tag = (found[2] or "").lower()
         if not tag:
             continue
         if found[1]:
             if is_open.get(tag) and tag != "html":
-                close(max(i for i, n in enumerate(stack) if page.tag[n] == tag))
+                close(innermost(tag))
             continue
         if tag in VOID:
             if tag == "br":
@@ -154,9 +186,9 @@ def parse(html: str) -> Page:
             continue
         if tag not in INLINE:
             if is_open.get("p"):
-                close(max(i for i, n in enumerate(stack) if page.tag[n] == "p"))
+                close(innermost("p"))
             elif tag in ENDS and page.tag[block_around()] in ENDS[tag]:
-                close(stack.index(block_around()))
+                close(outer[-1])
             flush()
         named = tag not in ARTICLES and tag != "body" and bool(found[3]) and bool(LEFT_OUT_NAMES.search(found[3]))
         hides = tag in LEFT_OUT and tag != "form" or ((tag == "header" or SITE_HEADER.search(found[3] or "")) and not any(is_open.get(a) for a in ARTICLES)) or (
@@ -170,12 +202,14 @@ def parse(html: str) -> Page:
         for column in (page.points, page.chars, page.linked):
             column.append(0)
         stack.append(len(page.tag) - 1)
+        if tag not in INLINE:
+            outer.append(len(stack) - 1)
         if tag == "form" or named:
             page.doubtful.add(stack[-1])
         is_open[tag] = is_open.get(tag, 0) + 1
         hidden_at = hidden_at or (len(stack) if hides else 0)
         link_at = link_at or (len(stack) if tag == "a" else 0)
-    take(html[at:])
+    take(html[at:].partition("<!--")[0])
     flush()
     page.leave_out()
     page.score()
@@ -207,7 +241,10 @@ def main_text(html: str) -> str:
 
 
 def extracted(pages: DataFrame, html_column: str = "html") -> DataFrame:
-    """``pages`` with ``text``, the main text, in place of the html and of any earlier ``text``. A null page has no text."""
+    """``pages`` with ``text``, the main text, in place of the html and of any earlier ``text``. A null page has no text.
+
+    Repeated rows each have a row, and an empty table gives an empty one.
+    """
     source = pages.drop("text") if html_column != "text" else pages
     kept = source.drop(html_column)
     names = kept.columns

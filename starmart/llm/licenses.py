@@ -4,7 +4,8 @@ Each licence template is filed under its words that are rarest in the corpus,
 with their positions. A text looks up its own occurrences of these words; the
 difference of the two positions says where the template would start in the
 text. There the rest of the template is compared word by word, and a notice
-counts only if the template's key phrase stands at its place.
+counts only if one of the template's key phrases stands at its place. Where
+templates overlap, the best match counts.
 """
 
 from __future__ import annotations
@@ -22,8 +23,15 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 # Short names of licences: every place where the words stand together counts.
 PHRASES = {"mit license": "mit", "apache license": "apache", "general public license": "gpl"}
 
+# Creative Commons licences by the name that follows "Creative Commons", and the versions of them.
+CREATIVE_COMMONS = {
+    "by": "attribution", "by-sa": "attribution sharealike", "by-nd": "attribution noderivatives", "by-nc": "attribution noncommercial",
+    "by-nc-sa": "attribution noncommercial sharealike", "by-nc-nd": "attribution noncommercial noderivatives",
+}
+VERSIONS = ("4 0", "3 0", "2 5", "2 0", "1 0")
+
 # (label, key phrase, opening words of the notice), as words of letters and digits.
-TEMPLATES = (
+NOTICES = (
     ("mit", "permission is hereby granted free of charge",
      "permission is hereby granted free of charge to any person obtaining a copy of this software and associated "
      "documentation files the software to deal in the software without restriction"),
@@ -39,11 +47,26 @@ TEMPLATES = (
      "this source code form is subject to the terms of the mozilla public license v 2 0"),
     ("isc", "permission to use copy modify and or distribute this software",
      "permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted"),
-    ("cc-by", "creative commons attribution",
-     "this work is licensed under a creative commons attribution 4 0 international license"),
-    ("cc-by", "under cc by 4 0", "licensed under cc by 4 0"),
-    ("cc-by-sa", "cc by sa", "licensed under cc by sa 4 0"),
-    ("cc-by-nc", "cc by nc", "licensed under cc by nc 4 0"),
+    ("isc", "permission to use copy modify and distribute this software",
+     "permission to use copy modify and distribute this software for any purpose with or without fee is hereby granted"),
+    ("boost", "distributed under the boost software license", "distributed under the boost software license version 1 0"),
+    ("boost", "boost software license version 1 0",
+     "boost software license version 1 0 august 17th 2003 permission is hereby granted free of charge to any person or organization obtaining a copy"),
+    ("zlib", "this software is provided as is without any express or implied warranty",
+     "this software is provided as is without any express or implied warranty in no event will the authors be held liable for any damages"),
+    ("unlicense", "free and unencumbered software released into the public domain",
+     "this is free and unencumbered software released into the public domain"),
+    ("cc0", "cc0 1 0 universal", "creative commons cc0 1 0 universal public domain dedication"),
+    ("cc0", "dedicated to the public domain under cc0", "this work is dedicated to the public domain under cc0 1 0"),
+    ("epl", "eclipse public license",
+     "this program and the accompanying materials are made available under the terms of the eclipse public license"),
+)
+# (label, key phrases that begin at the same word, opening words of the notice)
+TEMPLATES = (
+    *((label, (key,), text) for label, key, text in NOTICES),
+    *((f"cc-{code}", tuple(f"creative commons {name} {v}" for v in VERSIONS),
+       f"this work is licensed under a creative commons {name} 4 0 international license") for code, name in CREATIVE_COMMONS.items()),
+    *((f"cc-{code}", tuple(f"cc {code} {v}" for v in VERSIONS), f"licensed under cc {code} 4 0") for code in CREATIVE_COMMONS),
 )
 # Words of each template that are filed in the index.
 RARE_WORDS = 4
@@ -102,10 +125,10 @@ class Index:
             anchor = min(words, key=rank)
             self.anchors[anchor].append((words.index(anchor), words, label))
         self.templates = []
-        for number, (label, key, text) in enumerate(TEMPLATES):
-            words, key = split_words(text), split_words(key)
-            at = next(i for i in range(len(words)) if words[i:i + len(key)] == key)
-            self.templates.append((label, words, at, key))
+        for number, (label, keys, text) in enumerate(TEMPLATES):
+            words, keys = split_words(text), [split_words(k) for k in keys]
+            at = next(i for i in range(len(words)) if words[i:i + len(keys[0])] == keys[0])
+            self.templates.append((label, words, at, keys))
             rare = sorted(set(words), key=rank)[:RARE_WORDS]
             for position, word in enumerate(words):
                 if word in rare:
@@ -113,7 +136,7 @@ class Index:
 
     def scan(self, words: list[bytes]) -> dict:
         """What a text of these words holds: places of phrases, labels, and the best template's share."""
-        places, base, labels, score = [], set(), set(), 0.0
+        places, base, notices, score = [], set(), [], 0.0
         starts: dict[tuple[int, int], int] = defaultdict(int)
         for at, word in enumerate(words):
             if word in self.anchors:
@@ -125,14 +148,23 @@ class Index:
                 for template, position in self.postings[word]:
                     starts[template, at - position] += 1
         for (template, start), votes in starts.items():
-            label, expected, at, key = self.templates[template]
-            if votes < 2 or start + at < 0 or words[start + at:start + at + len(key)] != key:
+            label, expected, at, keys = self.templates[template]
+            if votes < 2 or start + at < 0 or not any(words[start + at:start + at + len(k)] == k for k in keys):
                 continue
             there = words[max(start, 0):start + len(expected)]
             share = sum(map(bytes.__eq__, there, expected[max(-start, 0):])) / len(expected)
             score = max(score, share)
             if share >= MIN_SHARE:
-                labels.add(label)
+                notices.append((start, start + len(expected), share, label))
+        labels, best = set(), None
+        for notice in sorted(notices):  # runs of overlapping notices, one after another
+            if best and notice[0] >= end:
+                labels.add(best[3])
+                best = None
+            end = max(end, notice[1]) if best else notice[1]
+            best = max(best or notice, notice, key=lambda n: (n[2], n[1] - n[0]))
+        if best:
+            labels.add(best[3])
         return {
             "n_words": len(words), "n_base": len(places), "first_word": min(places, default=None),
             "last_word": max(places, default=None), "base_labels": ",".join(sorted(base)),
@@ -147,7 +179,7 @@ def scanned(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text
     ``first_word`` and ``last_word`` (where the first and last of them start,
     in words from 0, else null), ``base_labels`` (theirs), ``labels`` (also
     those of notices), ``score`` (share of the best matching notice; 1 with
-    a phrase).
+    a phrase). Repeated rows each have a row, and an empty table gives an empty one.
     """
     idf = rarity(docs, text_column)
     source = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))

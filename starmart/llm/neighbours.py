@@ -30,6 +30,10 @@ DEGREE = 24
 SETTLED = 0.002
 # Times that nodes are dealt to random blocks to find their first neighbours.
 DEALS = 3
+# The first deals make so many blocks at least, of FEWEST nodes or more; so small tables are joined like large ones.
+FIRST_BLOCKS, FEWEST = 8, 64
+# Queries that one block compares with the neighbours of the same vector.
+READERS = 2000
 # Pivots in a block. Its memory is at most twice DEGREE vectors for each.
 BLOCK = 4096
 # Pivots of more than one block are dealt to at least so many, to keep that many tasks busy.
@@ -134,11 +138,11 @@ def first_links(known: DataFrame, blocks: int, degree: int, deal: int) -> DataFr
 def proposals(around: DataFrame, known: DataFrame, floors: DataFrame, blocks: int, offers: int, most: int, query: bool) -> DataFrame:
     """Compare, around every pivot, the nodes that read with those offered; returns new links of the readers.
 
-    ``around`` has columns pivot, node, reads, offered, fresh. Two nodes are
-    compared if one of them is fresh there. ``floors`` has the score (column
+    ``around`` has columns pivot, part (of a pivot with many readers), node,
+    reads, offered, fresh. Two nodes are compared if one of them is fresh there. ``floors`` has the score (column
     floor) that a link of an id must exceed; ids without one take any.
     """
-    dealt = around.withColumn("block", F.pmod(F.xxhash64("pivot"), F.lit(blocks)))
+    dealt = around.withColumn("block", F.pmod(F.xxhash64("pivot", "part"), F.lit(blocks)))
     needed = dealt.select("block", "node").distinct().join(known.select("node", "vector", "length", "rest"), "node").join(
         floors.withColumnRenamed("id", "node"), "node", "left"
     ).select(*(F.col(c).alias(f"needed_{c}") for c in ("block", "node", "vector", "length", "rest", "floor")))
@@ -212,15 +216,13 @@ def neighbour_graph(known: DataFrame, count: int, degree: int = DEGREE, rounds:
 
     Rounds go on until the graph has settled, or for ``rounds`` at most.
     """
-    first, blocks = -(-count // BLOCK), n_blocks(count)
-    if blocks == 1:
-        return stage(first_links(known, 1, degree, 0), "neighbour-links")
+    first, blocks = max(-(-count // BLOCK), min(FIRST_BLOCKS, count // FEWEST), 1), n_blocks(count)
     # Different blocks overlap, which ties all of them together.
     dealt = [first_links(known, first, degree, deal) for deal in range(DEALS)]
     links = stage(best(reduce(DataFrame.unionAll, dealt), degree).drop("place").withColumn("old", F.lit(False)), "neighbour-links")
     done = 0
     while rounds is None or done < rounds:
-        around = both_ways(links, degree, "old").select("pivot", "node", F.lit(True).alias("reads"), F.lit(True).alias("offered"), (~F.col("old")).alias("fresh"))
+        around = both_ways(links, degree, "old").select("pivot", F.lit(0).alias("part"), "node", F.lit(True).alias("reads"), F.lit(True).alias("offered"), (~F.col("old")).alias("fresh"))
         floors = links.groupBy("id").agg(F.min("score").alias("floor"))
         new = proposals(around, known, floors, blocks, OFFERS, degree, query=False).withColumn("old", F.lit(False))
         links = stage(best(links.withColumn("old", F.lit(True)).unionAll(new), degree, "old").drop("place"), "neighbour-links")
@@ -256,7 +258,9 @@ def _search(vectors, queries, known, links, blocks, k, id_column, vector_column,
     pool = starts.select("id", F.col("id").alias("node"), F.lit(float("inf")).alias("score"), F.lit(False).alias("seen"))
     while not pool.where("not seen").isEmpty():
         fresh = pool.where("not seen").select(F.col("node").alias("pivot"), F.col("id").alias("node"))
-        near = graph.join(fresh.select("pivot").distinct(), "pivot", "left_semi")
+        parts = fresh.groupBy("pivot").agg(F.ceil(F.count("*") / READERS).cast("int").alias("parts"))
+        fresh = fresh.join(parts, "pivot").select("pivot", F.pmod(F.xxhash64("node"), F.col("parts")).cast("int").alias("part"), "node")
+        near = graph.join(parts, "pivot").select("pivot", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"), "node")
         around = fresh.withColumns({"reads": F.lit(True), "offered": F.lit(False), "fresh": F.lit(True)}).unionAll(
             near.withColumns({"reads": F.lit(False), "offered": F.lit(True), "fresh": F.lit(True)})
         )

@@ -33,6 +33,9 @@ SEED = 42
 SEGMENTS = 4
 SEGMENT_BITS = 16
 
+# Fingerprints under one key that one task compares with each other.
+CROWD = 5000
+
 # Generator polynomial of the (23, 12) binary Golay code.
 GOLAY = 0b101011100011
 
@@ -121,10 +124,15 @@ def links(distinct: DataFrame) -> DataFrame:
                 [pa.array(keys, pa.int64()), batch.column("fingerprint").take(pa.array(rows, pa.int64()))], ["key", "a"]
             )
 
-    filed = distinct.select("fingerprint").mapInArrow(file_under, "key long, a long")
-    others = filed.select("key", F.col("a").alias("b"))
+    filed = stage(distinct.select("fingerprint").mapInArrow(file_under, "key long, a long"), "fingerprint-keys")
+    # A crowded key is dealt to a square of parts: a row of them meets a column of them, so that each pair meets once.
+    crowded = filed.groupBy("key").agg(F.ceil(F.count("*") / CROWD).cast("int").alias("parts")).where("parts > 1")
+    dealt = filed.join(crowded, "key", "left").withColumn("parts", F.coalesce("parts", F.lit(1)))
+    own, every = F.pmod(F.xxhash64("a"), F.col("parts")).cast("int"), F.explode(F.sequence(F.lit(0), F.col("parts") - 1))
+    rows = dealt.withColumn("row", own).withColumn("column", every).select("key", "row", "column", "a")
+    columns = dealt.withColumn("column", own).withColumn("row", every).select("key", "row", "column", F.col("a").alias("b"))
     near = F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= MAX_BITS
-    return filed.join(others, "key").where((F.col("a") < F.col("b")) & near).select("a", "b").distinct()
+    return rows.join(columns, ["key", "row", "column"]).where((F.col("a") < F.col("b")) & near).select("a", "b").distinct()
 
 
 def near_duplicates(
@@ -155,12 +163,14 @@ def near_duplicates(
 
 
 def without_near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """``docs`` with one row of each near-duplicate component: that of its smallest id.
+    """``docs`` with one row of each near-duplicate component: that of its smallest id, rows without an id last.
 
-    Of rows that repeat that id, one stays. Rows without an id can't be told
-    apart from others by it and all stay.
+    Ids may repeat: of different texts with one id, the one with the lower
+    hash stays if they are near-duplicates, else both do. Repeated rows are one.
     """
-    found = near_duplicates(docs, id_column, text_column)
-    keep = found.where(F.col(id_column) == F.col("component_id")).select(id_column)
-    kept = docs.join(keep, id_column, "left_semi").dropDuplicates([id_column])
-    return kept.select(*docs.columns).unionAll(docs.where(F.col(id_column).isNull()))
+    row = F.struct(F.col(id_column).isNull().alias("unnamed"), F.col(id_column).alias("id"), F.xxhash64(text_column).alias("text"))
+    marked = docs.withColumn("_row", row)
+    found = near_duplicates(marked, "_row", text_column)
+    keep = found.where(F.col("_row").eqNullSafe(F.col("component_id"))).select(F.col("_row").alias("_kept")).distinct()
+    kept = marked.join(keep, F.col("_row").eqNullSafe(F.col("_kept")), "left_semi")
+    return kept.dropDuplicates(["_row"]).select(*docs.columns)

@@ -160,7 +160,7 @@ def convert(archives: DataFrame, id_header: str) -> DataFrame:
             for path in batch.column("path").to_pylist():
                 with open_archive(path) as stream:
                     rows = [
-                        (path, r.number, int(n) if (n := header_value(r.http, id_header) or "").isdecimal() else None,
+                        (path, r.number, int(n) if re.fullmatch(r"-?[0-9]+", n := header_value(r.http, id_header) or "") else None,
                          len(r.payload), hashlib.sha256(r.payload).digest())
                         for r in read_arc(stream)
                     ]
@@ -242,7 +242,7 @@ def captures_by_number(archives: DataFrame, id_header: str) -> DataFrame:
 
     Columns: number, payload_bytes, payload_digest, record_type, refers_to (the response's number).
     """
-    number = F.regexp_extract("http", rf"(?im)^{id_header}:[ \t]*(\d+)", 1)
+    number = F.regexp_extract("http", rf"(?im)^{id_header}:[ \t]*(-?\d+)", 1)
     found = stage(records(archives).withColumn("number", F.when(number != "", number).cast("long")), "warc-records")
     original = found.where("record_type = 'response'").select(
         F.col("record_id").alias("refers_to"), F.col("number").alias("first"), F.col("payload_bytes").alias("first_bytes")

@@ -27,11 +27,13 @@ def test_arc_archives_become_warc_with_revisits(spark, tmp_path):
     (tmp_path / "2.arc").write_bytes(arc(2, [(5, long), (8, long), (5, b"WARC/1.1\n" * 30)]))
     (tmp_path / "3.arc").write_bytes(arc(2, []))
     files = spark.createDataFrame([(f"{tmp_path}/{n}",) for n in ("1.arc.gz", "2.arc", "3.arc")], "path string")
+    (tmp_path / "4.arc").write_bytes(arc(1, [(-5, b"negative " * 20), (2, b"negative " * 20), (None, b"negative " * 20)]))
+    files = files.unionAll(spark.createDataFrame([(f"{tmp_path}/4.arc",)], "path string"))
     written = warc.convert(files, "X-Id")
     found = {(r.number, r.payload_bytes, r.record_type, r.refers_to) for r in warc.captures_by_number(written, "X-Id").collect()}
     assert found == {
         (5, 180, "response", None), (7, 180, "revisit", 5), (8, 180, "revisit", 5), (3, 5, "response", None), (4, 5, "response", None),
-        (9, 0, "response", None), (5, 270, "response", None),
+        (9, 0, "response", None), (5, 270, "response", None), (-5, 180, "response", None), (2, 180, "revisit", -5), (None, 180, "revisit", -5),
     }
     record = warc.records(written).where("uri = 'http://x/7'").first()
     assert record.date == "2001-02-03T04:05:06Z" and record.record_id.startswith("<urn:uuid:")

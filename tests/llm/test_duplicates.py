@@ -41,11 +41,28 @@ def test_components_equal_those_of_all_pairs(spark):
 
     kept = simhash.without_near_duplicates(docs)
     assert kept.columns == docs.columns
-    ids = sorted((r.doc_id for r in kept.collect()), key=str)
-    assert ids == sorted([*{i for g, i in first.items() if i is not None}, None], key=str)
+    chosen = sorted(((r.doc_id is None, r.doc_id or 0), simhash.fingerprint(r.text or "")) for r in kept.collect())
+    groups = {}
+    for (i, _, _), p, g in zip(rows, prints, group):
+        groups.setdefault(g, []).append((i is None, i or 0))
+    assert [i for i, _ in chosen] == sorted(min(some) for some in groups.values())
     assert simhash.near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_different_texts_with_one_id_stay_and_copies_without_an_id_go(spark):
+    rows = [(1, "a b c d"), (1, "quite another text"), (None, "no id here"), (None, "no id here"), (None, "a b c d"), (1, "a b c d")]
+    kept = simhash.without_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(map(tuple, kept), key=str) == [(1, "a b c d"), (1, "quite another text"), (None, "no id here")]
+
+
+def test_crowded_keys_lose_no_link(spark, monkeypatch):
+    monkeypatch.setattr(simhash, "CROWD", 3)
+    base = 0x0123456789ABCDEF
+    prints = sorted({base ^ (1 << a) ^ (1 << b) for a in range(12) for b in range(12)})
+    found = simhash.links(spark.createDataFrame([(p,) for p in prints], "fingerprint long")).collect()
+    assert sorted(map(tuple, found)) == [(a, b) for a in prints for b in prints if a < b and (a ^ b).bit_count() <= 3]
+
+
 def test_segments_one_bit_apart_share_a_codeword():
     filed = list(map(set, simhash.segment_codewords()))
     for segment in np.random.default_rng(0).integers(0, 1 << 16, 3000).tolist():

@@ -1,6 +1,7 @@
 """Quality, licence, page and chat operators on small made-up rows."""
 
 import re
+import time
 from collections import Counter
 
 import numpy as np
@@ -89,10 +90,30 @@ def test_licence_places_equal_a_plain_search(spark):
         assert (r.n_words, r.n_base) == (len(words), len(places))
         assert (r.first_word, r.last_word) == ((places[0][0], places[-1][0]) if places else (None, None))
         assert r.base_labels == ",".join(sorted({label for _, label in places}))
+    assert licenses.scanned(spark.createDataFrame([], "doc_id long, text string, labels int")).count() == 0
     found = {r.doc_id: r.labels for r in rows}
     assert found[2] == "cc-by-nc" and found[5] == "gpl" and found[9] == ""
 
 
+@pytest.mark.parametrize("notice, label", [
+    ("This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License.", "cc-by-nc"),
+    ("This work is licensed under a Creative Commons Attribution-ShareAlike 3.0 Unported License.", "cc-by-sa"),
+    ("This work is licensed under a Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 International License.", "cc-by-nc-nd"),
+    ("This work is licensed under a Creative Commons Attribution 4.0 International License.", "cc-by"),
+    ("Permission to use, copy, modify, and distribute this software for any purpose with or without fee is hereby granted", "isc"),
+    ("Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted", "isc"),
+    ("Distributed under the Boost Software License, Version 1.0.", "boost"), ("Creative Commons CC0 1.0 Universal Public Domain Dedication", "cc0"),
+    ("Boost Software License - Version 1.0 - August 17th, 2003\nPermission is hereby granted, free of charge, to any person or organization obtaining a copy of the software", "boost"),
+    ("This software is provided 'as-is', without any express or implied warranty. In no event will the authors be held liable for any damages", "zlib"),
+    ("This is free and unencumbered software released into the public domain.", "unlicense"), ("Licensed under CC BY-SA 4.0", "cc-by-sa"),
+    ("This program and the accompanying materials are made available under the terms of the Eclipse Public License 2.0", "epl"),
+    ("Permission to use this software for any purpose is hereby granted to nobody", ""), ("creative commons attribution is a way to share works", ""),
+])
+def test_each_notice_has_only_its_own_label(notice, label):
+    index = licenses.Index(dict.fromkeys(licenses.vocabulary(), 1.0))
+    assert index.scan(licenses.split_words(f"Before it. {notice} After it."))["labels"] == label
+
+
 @pytest.mark.parametrize("page, text", [
     (None, ""), ("", ""), ("<nav><a href=/>Home</a></nav>", ""), ("plain &amp; simple", "plain & simple"),
     ("<div class=menu>Menu, menu</div><div><h2>Title</h2><p>One, <b>two</b>\n three<p>Four<br>five</div><footer>End</footer>", "Title\nOne, two three\nFour five"),
@@ -103,12 +124,25 @@ def test_licence_places_equal_a_plain_search(spark):
     ("<form><div class='post category-social'><p>One, two<p>Three</div><div class=menu>Menu</div></form>", "One, two\nThree"),
     ("<article><p>A</article><div id=comments><article><p>Long, long comment</article></div>", "A"),
     ("<div><h1>Title</h1><p>Intro</p><div>" + "<p>Long, long, long text" * 5 + "</div><p>End</p></div>", "Title\nIntro\n" + "Long, long, long text\n" * 5 + "End"),
+    ("<h1>T</h1><div class=post><p>" + "An article, short. " * 6 + "</div><div class=comments>" + "<p>A comment, long, long. " * 40 + "</div>", "T\n" + ("An article, short. " * 6).strip()),
+    ("<div class=post><p>" + "An article, short. " * 6 + "</div><ol id=comments>" + "<li><article><p>A comment, long, long.</article>" * 40 + "</ol>", ("An article, short. " * 6).strip()),
+    ("<div class=related><article><p>" + "Teaser, " * 30 + "</article></div><article><p>Short</article><aside><article>Teaser</article></aside>", "Short"),
+    ("<p>text <b>x</b> <!-- <p>never closed", "text x"), ("<p>text <!-- never closed", "text"), ("<p>1 <2 and <a", "1 <2 and <a"),
     ("<p title=\"a>b\">text</p><!-- <p>no</p> --><p>&lt;tag&gt; <", "text\n<tag> <"),
 ])
 def test_main_text(page, text):
     assert html_text.main_text(page or "") == text
 
 
+@pytest.mark.parametrize("page", [
+    "<a " * 350_000, "<div>" * 100_000 + "<p>x", "<b>" * 100_000 + "x</b>" * 100_000, "<div class=menu><p>x," * 50_000, "<li>x" * 100_000, "<!" * 500_000, "<a '" * 250_000 + ">",
+])
+def test_damaged_and_deep_pages_take_little_time(page):
+    began = time.process_time()
+    html_text.main_text(page)
+    assert time.process_time() - began < 6
+
+
 def test_pages_keep_their_columns(spark):
     pages = spark.createDataFrame([(1, "u", "<p>x", "old"), (1, "u", "<p>x", "old"), (None, None, None, None)], "page_id long, url string, html string, text string")
     assert sorted(map(tuple, html_text.extracted(pages).collect()), key=str) == [(1, "u", "x"), (1, "u", "x"), (None, None, "")]
