@@ -44,14 +44,16 @@ def references(profiled: DataFrame) -> DataFrame:
 
     The row for all has no common words: there is no usual share of them across languages.
     """
-    sums = [
-        F.array(*(F.sum(F.col(c)[i]) for i in range(n))).alias(usual)
-        for usual, c, n in zip(REFERENCE, ("classes", "common"), (len(CLASSES), N_COMMON + 1))
-    ]
-    passing = profiled.where(~failed(F.col("n_words"), F.col("n_repeat_words")))
-    each = passing.where("lang is not null").groupBy("lang").agg(*sums)
-    overall = passing.agg(*sums).select(F.lit(None).cast("string").alias("lang"), REFERENCE[0], F.lit(None).cast("array<long>").alias(REFERENCE[1]))
-    return stage(each.withColumn("lang", F.col("lang").cast("string")).unionAll(overall), "language-references")
+    widths = dict(zip(REFERENCE, (len(CLASSES), N_COMMON + 1)))
+
+    def summed(of: dict[str, str]) -> list[Column]:
+        return [F.array(*(F.sum(F.col(of[usual])[i]) for i in range(n))).alias(usual) for usual, n in widths.items()]
+
+    passing = profiled.where(~failed(F.col("n_words"), F.col("n_repeat_words"))).withColumn("lang", F.col("lang").cast("string"))
+    each = stage(passing.groupBy("lang").agg(*summed(dict(zip(REFERENCE, ("classes", "common"))))), "language-histograms")
+    overall = each.agg(*summed({usual: usual for usual in REFERENCE}))
+    overall = overall.select(F.lit(None).cast("string").alias("lang"), REFERENCE[0], F.lit(None).cast("array<long>").alias(REFERENCE[1]))
+    return stage(each.where("lang is not null").unionAll(overall), "language-references")
 
 
 def with_reference(rows: DataFrame, known: DataFrame, lang: Column) -> DataFrame:
