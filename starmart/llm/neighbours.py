@@ -1,7 +1,7 @@
 """Approximate nearest neighbours through a neighbour graph (NN-descent).
 
 A neighbour of a neighbour is likely a neighbour. Starting from each vector's
-nearest ones in a random block, every round joins the neighbours of each
+nearest ones in cells cut by random planes, every round joins the neighbours of each
 vector with one another and keeps what comes closer, until hardly a link
 changes. A query then walks the graph: it looks at the neighbours of the best
 vectors it knows until it has looked at those of all.
@@ -14,7 +14,6 @@ block fetches each vector it needs once. Equal vectors are one node.
 from __future__ import annotations
 
 import sys
-from functools import reduce
 
 import numpy as np
 from pyspark import cloudpickle
@@ -27,11 +26,11 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 DEGREE = 24
 # The graph is finished when a round changes at most this share of its links.
-SETTLED = 0.002
-# Times that nodes are dealt to random blocks to find their first neighbours.
-DEALS = 3
-# The first deals make so many blocks at least, of FEWEST nodes or more; so small tables are joined like large ones.
-FIRST_BLOCKS, FEWEST = 8, 64
+SETTLED = 0.01
+# Times that nodes are dealt to cells to find their first neighbours, and nodes that say where cells are cut.
+DEALS, SAMPLE = 6, 4096
+# Deals make so many cells at least, of FEWEST nodes or more; so small tables are joined like large ones.
+FIRST_CELLS, FEWEST = 8, 64
 # Queries that one block compares with the neighbours of the same vector.
 READERS = 2000
 # Pivots in a block. Its memory is at most twice DEGREE vectors for each.
@@ -117,8 +116,42 @@ def _top(reader: np.ndarray, node: np.ndarray, score: np.ndarray, most: int):
 LINK = "id long, node long, score double"
 
 
-def first_links(known: DataFrame, blocks: int, degree: int, deal: int) -> DataFrame:
-    """Each node's nearest in its own block; every ``deal`` makes other blocks."""
+def dealt_to_cells(known: DataFrame, cells: int, deals: int) -> DataFrame:
+    """Every node once for each deal, with columns deal, cell and part.
+
+    Random planes cut the vectors into about ``cells`` cells, so near vectors
+    often share one. Each plane lies at the median of a sample of ``SAMPLE``
+    nodes. Cells that grow too large all the same are dealt to parts by hash.
+    """
+    planes = max(cells - 1, 0).bit_length()
+    sample = known.orderBy(F.xxhash64("node", F.lit(1))).limit(SAMPLE).select("vector", "length", "rest").toArrow().combine_chunks()
+
+    def padded(table) -> np.ndarray:
+        size, rest = (table.column(c).to_numpy()[:, None] for c in ("length", "rest"))
+        return np.hstack([_vectors(table.column("vector")) * size, rest])
+
+    corner = padded(sample) if len(sample) else np.zeros((1, 1))
+    across = np.random.default_rng(0).normal(size=(corner.shape[1], deals * planes))
+    heights = np.median(corner @ across, axis=0)
+
+    def cut(batches):
+        import pyarrow as pa
+
+        for batch in batches:
+            above = (padded(batch) @ across > heights).reshape(len(batch), deals, planes)
+            cell = (above << np.arange(planes)).sum(axis=2)
+            yield batch.append_column("cells", pa.array(list(cell), pa.list_(pa.int64())))
+
+    some = known.select("node", "vector", "length", "rest")
+    dealt = some.mapInArrow(cut, "node long, vector binary, length double, rest double, cells array<long>").select(
+        F.posexplode("cells").alias("deal", "cell"), "node", "vector", "length", "rest"
+    )
+    parts = dealt.groupBy("deal", "cell").agg(F.ceil(F.count("*") / (2 * BLOCK)).alias("parts"))
+    return dealt.join(parts, ["deal", "cell"]).withColumn("part", F.pmod(F.xxhash64("node", "deal"), "parts")).drop("parts")
+
+
+def first_links(known: DataFrame, cells: int, degree: int) -> DataFrame:
+    """Each node's nearest in its own cell of every deal."""
 
     def compare(table):
         ids, x = table.column("node").to_numpy(), _vectors(table.column("vector"))
@@ -132,7 +165,7 @@ def first_links(known: DataFrame, blocks: int, degree: int, deal: int) -> DataFr
             found.append((np.repeat(ids[low:low + 1024], most), ids[near].ravel(), np.take_along_axis(score, near, axis=1).ravel()))
         return _top(*map(np.concatenate, zip(*found)), degree)
 
-    return known.groupBy(F.pmod(F.xxhash64("node", F.lit(deal)), F.lit(blocks)).alias("block")).applyInArrow(compare, LINK)
+    return dealt_to_cells(known, cells, DEALS).groupBy("deal", "cell", "part").applyInArrow(compare, LINK)
 
 
 def proposals(around: DataFrame, known: DataFrame, floors: DataFrame, blocks: int, offers: int, most: int, query: bool) -> DataFrame:
@@ -216,10 +249,9 @@ def neighbour_graph(known: DataFrame, count: int, degree: int = DEGREE, rounds:
 
     Rounds go on until the graph has settled, or for ``rounds`` at most.
     """
-    first, blocks = max(-(-count // BLOCK), min(FIRST_BLOCKS, count // FEWEST), 1), n_blocks(count)
-    # Different blocks overlap, which ties all of them together.
-    dealt = [first_links(known, first, degree, deal) for deal in range(DEALS)]
-    links = stage(best(reduce(DataFrame.unionAll, dealt), degree).drop("place").withColumn("old", F.lit(False)), "neighbour-links")
+    first, blocks = max(-(-count // BLOCK), min(FIRST_CELLS, count // FEWEST), 1), n_blocks(count)
+    # Cells of different deals overlap, which ties all of them together.
+    links = stage(best(first_links(known, first, degree), degree).drop("place").withColumn("old", F.lit(False)), "neighbour-links")
     done = 0
     while rounds is None or done < rounds:
         around = both_ways(links, degree, "old").select("pivot", F.lit(0).alias("part"), "node", F.lit(True).alias("reads"), F.lit(True).alias("offered"), (~F.col("old")).alias("fresh"))
