@@ -94,6 +94,17 @@ def test_graph_is_joined_until_it_settles(spark, monkeypatch):
     assert share_of_true_links(spark, x, 5) > 0.42
 
 
+def test_crowded_cells_are_dealt_to_parts(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "BLOCK", 50)
+    x = np.random.default_rng(8).normal(size=(1200, 8))
+    x[:600] = x[0] + x[:600] * 1e-3  # half of all vectors lie together
+    vectors = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<double>")
+    known = neighbours.nodes(vectors, "vec_id", "embedding", 1)
+    dealt = neighbours.dealt_to_cells(known, 16, 2).groupBy("deal", "cell", "part").count().toPandas()
+    assert dealt.groupby("deal")["count"].sum().to_dict() == {0: 1200, 1: 1200}
+    assert dealt["count"].max() < 200
+
+
 def test_few_vectors(spark):
     vectors = spark.createDataFrame([(0, [1.0, 0.0]), (1, [2.0, 0.0]), (2, [1.0, 0.0])], "vec_id long, embedding array<double>")
     found = neighbours.nearest(vectors, vectors.where("vec_id = 0")).collect()
