@@ -129,7 +129,8 @@ def kept_documents(docs: DataFrame, text_column: str = "text", lang_column: str
     Texts are read twice, for the references and for the verdicts, so that they are not stored with their profiles.
     """
     known = references(profiles(docs.select(F.col(lang_column).alias("lang"), F.col(text_column).alias("text")), "lang", "text").withColumnRenamed("id", "lang"))
-    names = docs.columns
+    # Rows travel as one column, so that no name of theirs meets those of the references.
+    rows = docs.select(F.struct("*").alias("row"), F.col(lang_column).alias("lang"))
 
     def keep(batches):
         import pyarrow as pa
@@ -137,7 +138,8 @@ def kept_documents(docs: DataFrame, text_column: str = "text", lang_column: str
         profiler = Profiler()
         for batch in batches:
             if len(batch):
-                kept = verdicts(*profiler.profile_all(batch.column(text_column).to_pylist()), batch)[3]
-                yield batch.select(names).filter(pa.array(kept))
+                whole = pa.RecordBatch.from_struct_array(batch.column("row"))
+                kept = verdicts(*profiler.profile_all(whole.column(text_column).to_pylist()), batch)[3]
+                yield whole.filter(pa.array(kept))
 
-    return with_reference(docs, known, F.col(lang_column)).mapInArrow(keep, docs.schema)
+    return with_reference(rows, known, F.col("lang")).mapInArrow(keep, docs.schema)

@@ -168,9 +168,9 @@ def without_near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_col
     Ids may repeat: of different texts with one id, the one with the lower
     hash stays if they are near-duplicates, else both do. Repeated rows are one.
     """
-    row = F.struct(F.col(id_column).isNull().alias("unnamed"), F.col(id_column).alias("id"), F.xxhash64(text_column).alias("text"))
-    marked = docs.withColumn("_row", row)
-    found = near_duplicates(marked, "_row", text_column)
-    keep = found.where(F.col("_row").eqNullSafe(F.col("component_id"))).select(F.col("_row").alias("_kept")).distinct()
-    kept = marked.join(keep, F.col("_row").eqNullSafe(F.col("_kept")), "left_semi")
-    return kept.dropDuplicates(["_row"]).select(*docs.columns)
+    key = F.struct(F.col(id_column).isNull().alias("unnamed"), F.col(id_column).alias("id"), F.xxhash64(text_column).alias("text"))
+    found = near_duplicates(docs.select(key.alias("key"), F.col(text_column).alias("text")), "key", "text")
+    keep = found.where(F.col("key").eqNullSafe(F.col("component_id"))).select(F.col("key").alias("kept")).distinct()
+    marked = docs.select(key.alias("key"), F.struct("*").alias("row"))
+    kept = marked.join(keep, F.col("key").eqNullSafe(F.col("kept")), "left_semi")
+    return kept.dropDuplicates(["key"]).select("row.*")

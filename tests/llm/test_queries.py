@@ -6,9 +6,10 @@ import zlib
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
-from starmart.llm import queries
+from starmart.llm import quality_rules, queries, simhash
 from starmart.plans.workspace import fresh_location
 
 WORDS = "the and of to in it was with that house river tree walked green morning wind stone bread table garden under light".split()
@@ -54,6 +55,17 @@ def test_shards_and_matches_cover_the_tables(spark, folder):
     assert best[0].item_id == 1 and [r["rank"] for r in best] == list(range(1, 51))
 
 
+def test_filters_keep_columns_of_any_name(spark, folder):
+    path, texts = folder
+    docs = spark.read.parquet(f"{path}/documents.parquet").where("doc_id < 200 or doc_id = 202")
+    names = ("lang_", "_lang", "usual_classes", "_usual_common", "row", "key", "kept", "_row", "component_id", "fingerprint", "id")
+    docs = docs.withColumns({n: F.concat(F.lit(n), "doc_id") for n in names})
+    for kept in (quality_rules.kept_documents(docs), simhash.without_near_duplicates(docs)):
+        assert kept.columns == docs.columns and [f.dataType for f in kept.schema] == [f.dataType for f in docs.schema]
+        rows = kept.collect()
+        assert len(rows) >= 120 and all(r[n] == f"{n}{r.doc_id}" and r.text == (texts[r.doc_id] or None) for r in rows for n in names)
+
+
 def test_pipeline_packs_each_good_document_once(spark, folder):
     path, texts = folder
     rows = corpus_pipeline.run(spark, path).collect()
