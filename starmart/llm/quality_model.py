@@ -3,9 +3,11 @@
 In a Bradley-Terry model each document has a score, and the chance that one
 is preferred over another is the logistic function of their scores'
 difference. The score is a weighted sum of the text's features, so the
-weights come from logistic regression on feature differences of labelled
-pairs. Documents scoring above the quantile that matches the share of good
-labels are predicted good.
+weights come from logistic regression on the feature differences of all pairs
+of a good and a bad labelled document. Pairs are never listed: each step sums
+the documents by label and narrow bins of their score, and compares bins.
+Documents scoring above the quantile that matches the share of good labels
+are predicted good.
 """
 
 from __future__ import annotations
@@ -18,16 +20,19 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.llm.text_profile import COUNTS, N_COMMON, Profiler, matrix, profiles
+from starmart.llm.text_profile import COUNTS, N_COMMON, Profiler, lists, matrix
+from starmart.plans.workspace import stage
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# Labelled texts to learn from, at most; those whose ids hash lowest.
-MAX_LABELLED = 20_000
-PAIRS = 60_000
 # A score from here on predicts label 1.
 THRESHOLD = 0.7
 PENALTY = 1e-3
+# Bins of the score, from -4 to 4 standard deviations; the outer ones take what lies beyond.
+BINS = 128
+MAX_STEPS = 25
+# Steps end when no weight changes by more.
+SETTLED = 1e-4
 
 
 def features(counts: np.ndarray, classes: np.ndarray, common: np.ndarray) -> np.ndarray:
@@ -56,43 +61,117 @@ class Model:
         return 1 / (1 + np.exp(-np.clip(raw, -500, 500)))
 
 
-def learn(x: np.ndarray, good: np.ndarray, seed: int = 0) -> Model:
-    """Fit weights by Newton steps on the logistic loss of random (good, bad) pairs.
+def described(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+    """(id, x): the ``features`` of every row's whole text; a null text is an empty one."""
+    source = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
+    schema = source.select("id", F.lit(None).cast("array<double>").alias("x")).schema
+
+    def describe(batches):
+        import pyarrow as pa
+
+        profiler = Profiler()
+        for batch in batches:
+            x = features(*profiler.profile_all(batch.column("text").to_pylist()))
+            yield pa.RecordBatch.from_arrays([batch.column("id"), lists(x)], schema.names)
+
+    return source.mapInArrow(describe, schema)
+
+
+def summed(examples: DataFrame, mean: np.ndarray, scale: np.ndarray, weights: np.ndarray, spread: float) -> np.ndarray:
+    """Sums over ``examples`` (x, good) by label, bad first, and bin of the score.
+
+    Each is the sum of a document's standardised features, after a leading 1,
+    times themselves: a matrix that holds the count, the sums and the sums of
+    products. Every task hands on one such set, whatever it has read.
+    """
+    shape = 2, BINS, len(weights) + 1, len(weights) + 1
+
+    def add(batches):
+        import pyarrow as pa
+
+        total = np.zeros((shape[0] * BINS, *shape[2:]))
+        for batch in batches:
+            if batch.num_rows:
+                z = (matrix(batch.column("x")) - mean) / scale
+                place = np.clip((z @ weights / spread + 4) * BINS / 8, 0, BINS - 1).astype(np.int64)
+                place += BINS * batch.column("good").to_numpy(zero_copy_only=False)
+                z = np.insert(z, 0, 1, axis=1)
+                for at in np.unique(place):
+                    rows = z[place == at]
+                    total[at] += rows.T @ rows
+        yield pa.RecordBatch.from_arrays([pa.array([total.tobytes()])], ["total"])
+
+    total = np.zeros(shape)
+    for part in examples.mapInArrow(add, "total binary").collect():
+        total += np.frombuffer(part.total).reshape(shape)
+    return total
+
+
+def newton_step(bad: np.ndarray, good: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """Change of ``weights`` that lowers the logistic loss over all (good, bad) pairs, from the sums of both labels."""
+    (n_bad, bad_sums), (n_good, good_sums) = ((label[:, 0, 0], label[:, 0, 1:]) for label in (bad, good))
+    bad_score, good_score = (sums @ weights / np.maximum(n, 1) for n, sums in ((n_bad, bad_sums), (n_good, good_sums)))
+    preferred = 1 / (1 + np.exp(-np.clip(good_score[:, None] - bad_score, -500, 500)))
+    missed, doubt, pairs = 1 - preferred, preferred * (1 - preferred), n_good.sum() * n_bad.sum()
+    slope = (missed @ n_bad @ good_sums - n_good @ missed @ bad_sums) / pairs - PENALTY * weights
+    mixed = good_sums.T @ doubt @ bad_sums
+    own = np.tensordot(doubt @ n_bad, good[:, 1:, 1:], 1) + np.tensordot(n_good @ doubt, bad[:, 1:, 1:], 1)
+    return np.linalg.solve((own - mixed - mixed.T) / pairs + PENALTY * np.eye(len(weights)), slope)
+
+
+def learn(examples: DataFrame) -> Model:
+    """Fit weights to all ``examples`` (x, good), a stored table that is read once a step.
 
     Without both labels there is no pair: every text then scores above the
     threshold if all labels are good, else (also without labels) below it.
     """
-    if good.all() or not good.any():
-        width = x.shape[1]
-        return Model(np.zeros(width), np.ones(width), np.zeros(width), -1.0 if len(good) and good.all() else 1.0)
-    mean, scale = x.mean(axis=0), np.maximum(x.std(axis=0), 1e-9)
-    z, rng = (x - mean) / scale, np.random.default_rng(seed)
-    difference = z[rng.choice(np.flatnonzero(good), PAIRS)] - z[rng.choice(np.flatnonzero(~good), PAIRS)]
-    weights = np.zeros(x.shape[1])
-    for _ in range(25):
-        preferred = 1 / (1 + np.exp(-np.clip(difference @ weights, -500, 500)))
-        slope = difference.T @ (1 - preferred) / PAIRS - PENALTY * weights
-        curve = (difference * (preferred * (1 - preferred))[:, None]).T @ difference / PAIRS
-        weights = weights + np.linalg.solve(curve + PENALTY * np.eye(len(weights)), slope)
-    return Model(mean, scale, weights, float(np.quantile(z @ weights, 1 - good.mean(), method="midpoint")))
+    width = features(*Profiler().profile_all([""])).shape[1]
+    weights, ones = np.zeros(width), np.ones(width)
+    labels = summed(examples, weights, ones, weights, 1.0).sum(axis=1)
+    n_bad, n_good = labels[:, 0, 0]
+    if not n_bad or not n_good:
+        return Model(weights, ones, weights, -1.0 if n_good else 1.0)
+    n, both = n_bad + n_good, labels.sum(axis=0)
+    mean = both[0, 1:] / n
+    variance = np.diag(both)[1:] / n - mean ** 2
+    scale = np.sqrt(np.where(variance > 1e-12, variance, 1))
+    spread = 1.0
+    for _ in range(MAX_STEPS):
+        bad, good = summed(examples, mean, scale, weights, spread)
+        step = newton_step(bad, good, weights)
+        weights = weights + step
+        if np.abs(step).max() < SETTLED:
+            break
+        products = (bad + good).sum(axis=0)[1:, 1:] / n
+        spread = max(float(np.sqrt(weights @ products @ weights)), 1e-9)
+    # Sums depend on the order of rows in their last digits, the model should not.
+    weights = np.round(weights, 6)
+    return Model(mean, scale, weights, cut_between(examples, mean, scale, weights, int(n_bad), int(n)))
+
+
+def cut_between(examples: DataFrame, mean: np.ndarray, scale: np.ndarray, weights: np.ndarray, below: int, n: int) -> float:
+    """The raw score that ``below`` of the ``n`` examples lie under, halfway to the next."""
+
+    def score(batches):
+        import pyarrow as pa
+
+        for batch in batches:
+            if batch.num_rows:
+                yield pa.RecordBatch.from_arrays([pa.array((matrix(batch.column("x")) - mean) / scale @ weights)], ["score"])
+
+    places = F.array(*[F.lit((below + half) / n) for half in (-0.5, 0.5)])
+    return float(np.mean(examples.mapInArrow(score, "score double").agg(F.percentile_approx("score", places, 100_000)).first()[0]))
 
 
 def fit(
     docs: DataFrame, labels: DataFrame, label_column: str = "quality", id_column: str = "doc_id", text_column: str = "text",
-    max_labelled: int = MAX_LABELLED,
 ) -> Model:
-    """Learn from labelled documents. Ids with contradicting or null labels are left out."""
-    chosen = (
-        labels.groupBy(id_column).agg(F.min(label_column).alias("low"), F.max(label_column).alias("high"))
-        .where("low = high").select(F.col(id_column).alias("label_id"), F.col("low").alias("label"))
-        .orderBy(F.xxhash64("label_id"), "label_id").limit(max_labelled)
+    """Learn from all labelled documents. Ids with contradicting or null labels are left out."""
+    agreed = (
+        labels.groupBy(F.col(id_column).alias("id")).agg(F.min(label_column).alias("low"), F.max(label_column).alias("high"))
+        .where("low = high").select("id", (F.col("low") == 1).alias("good"))
     )
-    labelled = docs.select(F.col(id_column), F.col(text_column)).join(F.broadcast(chosen), F.col(id_column) == F.col("label_id"))
-    profiled = profiles(labelled, "label_id", text_column, "label").orderBy("id", *COUNTS).limit(max_labelled).toArrow()
-    counts = np.stack([profiled.column(c).to_numpy() for c in COUNTS], axis=1)
-    both = (matrix(profiled.column(c).combine_chunks()) for c in ("classes", "common")) if profiled.num_rows else None
-    x = features(counts, *both) if both else np.zeros((0, features(*Profiler().profile_all([""])).shape[1]))
-    return learn(x, profiled.column("label").to_numpy() == 1)
+    return learn(stage(described(docs, id_column, text_column).join(agreed, "id").select("x", "good"), "labelled-features"))
 
 
 def scored(docs: DataFrame, model: Model, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:

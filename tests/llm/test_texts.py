@@ -6,6 +6,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from starmart.llm import chat, html_text, licenses, quality_model, quality_rules
 from starmart.llm.text_profile import COUNTS
@@ -75,6 +76,33 @@ def test_classifier_tells_held_out_texts_apart(spark):
     assert {r.predicted for r in quality_model.scored(docs, none).collect()} == {0}
 
 
+def test_classifier_learns_from_every_labelled_text(spark):
+    docs = spark.range(24_000).select(F.col("id").alias("doc_id"), F.lit("the cat and the dog").alias("text"))
+    last = docs.orderBy(F.desc(F.xxhash64("doc_id"))).first().doc_id
+    docs = docs.withColumn("text", F.when(F.col("doc_id") == last, "$$$ ### $$$").otherwise(F.col("text")))
+    labels = docs.select("doc_id", (F.col("doc_id") != last).cast("int").alias("quality"))
+    scored = quality_model.scored(docs, quality_model.fit(docs, labels))
+    assert [r.doc_id for r in scored.where("predicted = 0").collect()] == [last]
+
+
+def test_weights_equal_those_of_listed_pairs(spark):
+    rng = np.random.default_rng(3)
+    width = quality_model.features(*quality_model.Profiler().profile_all([""])).shape[1]
+    good = rng.random(400) < 0.6
+    x = rng.normal(size=(400, width)) + good[:, None] * np.linspace(0, 0.5, width)
+    examples = spark.createDataFrame([(row.tolist(), bool(g)) for row, g in zip(x, good)], "x array<double>, good boolean")
+    model = quality_model.learn(examples)
+    z = (x - x.mean(axis=0)) / x.std(axis=0)
+    pairs = (z[good][:, None] - z[~good]).reshape(-1, width)
+    weights = np.zeros(width)
+    for _ in range(20):
+        preferred = 1 / (1 + np.exp(-pairs @ weights))
+        curve = (pairs * (preferred * (1 - preferred))[:, None]).T @ pairs / len(pairs) + quality_model.PENALTY * np.eye(width)
+        weights += np.linalg.solve(curve, pairs.T @ (1 - preferred) / len(pairs) - quality_model.PENALTY * weights)
+    assert model.weights == pytest.approx(weights, abs=0.01)
+    assert (model.score(x) >= quality_model.THRESHOLD).sum() == good.sum()
+
+
 def test_licence_places_equal_a_plain_search(spark):
     texts = [
         "Under the MIT License.", "mit-license MIT\nlicense; Apache License", "Licensed under CC BY-NC 4.0.", None, "license mit",
