@@ -35,9 +35,12 @@ def key_conflicts(rows: DataFrame) -> DataFrame:
 
     Rounded tuples are counted first, then the tuples of each key. The first
     shuffle is by key and measures, which spreads a key with many versions
-    over many tasks; the second moves only keys and counts.
+    over many tasks; the second moves only keys and counts. Measures that came
+    as doubles are compared as doubles again once rounded: these are equal
+    for equal decimals only, and take a third of the memory.
     """
     typed = type_columns(filter_complete_trips(rows).select(*MART_COLUMNS), [*KEY, *MEASURES])
+    typed = typed.withColumns({c: F.col(c).cast("double") for c in MEASURES if isinstance(rows.schema[c].dataType, T.DoubleType)})
     versions = typed.groupBy(*KEY, *MEASURES).agg(F.count(F.lit(1)).alias("n"))
     per_key = versions.groupBy(*KEY).agg(
         F.count(F.lit(1)).alias("versions"), F.sum("n").cast("long").alias("rows")

@@ -1,6 +1,7 @@
 """Quality views, counts and reports of a few made-up rows, with results worked out by hand."""
 
 import datetime as dt
+import math
 
 import pytest
 
@@ -60,6 +61,14 @@ def test_key_conflicts_count_rounded_versions(spark):
     assert [(r.pickup_datetime, r.payment_type, r.versions, r.rows) for r in found] == [(T0, 1, 2, 4)]
 
 
+def test_key_conflicts_tell_large_neighbours_apart(spark):
+    """Two neighbouring doubles near 2 ** 43 differ by two thousandths."""
+    large = 2.0 ** 43
+    rows = [(i, *EDGE[0][1:8], distance, *EDGE[0][9:]) for i, distance in enumerate((large, math.nextafter(large, math.inf), large))]
+    found = quality.key_conflicts(conform.conformed(edge_frame(spark, rows))).collect()
+    assert [(r.versions, r.rows) for r in found] == [(2, 3)]
+
+
 def test_unused_members(spark):
     """Rows 6, 9, 10 and 11 lack a value, so only they use some of the members."""
     raw = edge_frame(spark)
