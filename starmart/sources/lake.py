@@ -25,11 +25,11 @@ def publish_to_lake(raw: DataFrame, lake: str, file_col: str = "source_file") ->
 
     Dynamic partition overwrite rewrites exactly the partitions present in
     ``raw``; other months keep their files, and partition paths
-    (``source_month=YYYY-MM``) stay stable across runs. Each task writes the
-    months its rows belong to; there is no shuffle by month, so a month
-    holding most of the rows is still written by many tasks.
+    (``source_month=YYYY-MM``) stay stable across runs. Rows are brought together
+    by month in parts of limited size, so a task sorts little at a time, and
+    a month holding most of the rows is still written by many tasks.
     """
-    monthly = with_source_month(raw, file_col)
+    monthly = with_source_month(raw, file_col).hint("rebalance", "source_month")
     (
         monthly.write.partitionBy("source_month")
         .option("partitionOverwriteMode", "dynamic")

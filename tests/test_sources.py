@@ -95,6 +95,14 @@ def test_republishing_a_month_replaces_only_that_month(spark, tmp_path):
     assert sorted(p for p in os.listdir(path) if not p.startswith(("_", "."))) == ["source_month=2023-01", "source_month=2023-02"]
 
 
+def test_a_small_month_is_published_as_one_file(spark, tmp_path):
+    rows = [(f"yellow_tripdata_2023-0{m}.parquet", i) for m in (1, 2) for i in range(40)]
+    raw = spark.createDataFrame(rows, "source_file string, row_index bigint").repartition(4)
+    lake.publish_to_lake(raw, str(tmp_path / "lake"))
+    files = {m.name: len(list(m.glob("*.parquet"))) for m in (tmp_path / "lake").glob("source_month=*")}
+    assert files == {"source_month=2023-01": 1, "source_month=2023-02": 1}
+
+
 def test_lake_read_is_recursive_and_skips_corrupt_objects(spark, tmp_path):
     root = tmp_path / "bucket"
     (root / "2023" / "01").mkdir(parents=True)
