@@ -4,6 +4,11 @@ Every check stays a native expression (``CASE`` plus ``raise_error``) so the
 casts run inside whole-stage code generation and behave the same whether or
 not the session runs in ANSI mode. Each expression is written as one SQL
 text, so building a plan costs one call per column, not one per operator.
+
+Failure messages are constants that name the column, not the value. The JVM
+compiles no method of more than 8,000 bytes, and the checks of all mart
+columns share one generated method; with messages put together from values it
+is longer than that and runs several times slower.
 """
 
 from __future__ import annotations
@@ -24,8 +29,8 @@ def _quoted(name: str) -> str:
 
 
 def _failure(name: str, problem: str) -> str:
-    text = f"{name}: ".replace("'", "''")
-    return f"raise_error(concat('{text}', CAST({_quoted(name)} AS STRING), '{problem}'))"
+    text = f"{name}: {problem}".replace("'", "''")
+    return f"raise_error('{text}')"
 
 
 def nan_to_null_column(name: str) -> Column:
@@ -49,7 +54,7 @@ def checked_int(name: str) -> Column:
     return F.expr(
         f"CASE WHEN {c} IS NULL THEN CAST(NULL AS INT) "
         f"WHEN {c} <> floor({c}) OR {c} < {INT_MIN} OR {c} > {INT_MAX} "
-        f"THEN CAST({_failure(name, ' is not a 32-bit integer code')} AS INT) "
+        f"THEN CAST({_failure(name, 'a value is not a 32-bit integer code')} AS INT) "
         f"ELSE CAST({c} AS INT) END"
     )
 
@@ -62,11 +67,9 @@ def checked_measure(name: str) -> Column:
     NULL; NaN must already be NULL.
     """
     c = _quoted(name)
-    typed = f"try_cast({c} AS {MEASURE_SQL_TYPE})"
     return F.expr(
-        f"CASE WHEN {c} IS NOT NULL AND {typed} IS NULL "
-        f"THEN CAST({_failure(name, ' does not fit decimal(38,3)')} AS {MEASURE_SQL_TYPE}) "
-        f"ELSE {typed} END"
+        f"coalesce(try_cast({c} AS {MEASURE_SQL_TYPE}), CASE WHEN {c} IS NOT NULL "
+        f"THEN CAST({_failure(name, 'a value does not fit decimal(38,3)')} AS {MEASURE_SQL_TYPE}) END)"
     )
 
 
@@ -80,7 +83,7 @@ def measure_in_range(name: str) -> Column:
     c = _quoted(name)
     return F.expr(
         f"CASE WHEN abs({c}) >= {MEASURE_LIMIT_SQL} "
-        f"THEN CAST({_failure(name, ' does not fit decimal(38,3)')} AS DOUBLE) ELSE {c} END"
+        f"THEN CAST({_failure(name, 'a value does not fit decimal(38,3)')} AS DOUBLE) ELSE {c} END"
     )
 
 

@@ -1,5 +1,6 @@
 """Fact rows, dimensions and reports of the twelve edge rows."""
 
+import re
 from decimal import Decimal
 
 import pytest
@@ -123,6 +124,17 @@ def test_casts_do_not_depend_on_ansi_mode(spark):
     assert rows == sorted(conform.fact_rows(edge_frame(spark)).collect())
 
 
+def test_generated_code_of_fact_rows_is_short_enough_to_be_compiled(spark, tables, capsys):
+    old = spark.conf.get("spark.sql.adaptive.enabled")
+    try:
+        spark.conf.set("spark.sql.adaptive.enabled", "false")
+        conform.fact_rows(spark.read.parquet(f"{tables}/trip_records.parquet")).explain("codegen")
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", old)
+    sizes = [int(n) for n in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+    assert sizes and max(sizes) <= 8000
+
+
 def test_rows_without_arrival_columns_dedup_deterministically(spark):
     raw = edge_frame(spark).drop("source_file", "row_index")
     first = sorted(conform.fact_rows(raw).collect())
