@@ -4,6 +4,9 @@ The stored table holds what opened each version: the row's key, measures and
 arrival. When a version ended follows from the next one, so nothing stored is
 ever changed, and an extract's part of the table depends only on the extracts
 before it. Adding an extract again writes the same part again.
+
+Measures arrive as doubles and are stored as doubles, rounded: a third of the
+size of the mart's decimals, which are only made when the history is read.
 """
 
 from __future__ import annotations
@@ -32,8 +35,9 @@ def add_extract(spark: SparkSession, path: str, raw: DataFrame, name: str) -> No
     earlier versions of their keys, which are read only for the pickup months
     that the extract has; these are all that reaches the driver.
     """
-    rows = filter_complete_trips(conformed(raw.where(F.col("source_file") == name)))
-    rows = stage(type_columns(rows.dropDuplicates(list(ARRIVAL)), [*KEY, *MEASURES]).withColumn(MONTH, month_text(F.col("pickup_datetime"))), "extract-rows")
+    rows = filter_complete_trips(conformed(raw.where(F.col("source_file") == name))).dropDuplicates(list(ARRIVAL))
+    rounded = type_columns(rows, [*KEY, *MEASURES]).withColumns({c: F.col(c).cast("double") for c in MEASURES})
+    rows = stage(rounded.withColumn(MONTH, month_text(F.col("pickup_datetime"))), "extract-rows")
     known = rows
     if exists(path):
         months = [r[0] for r in rows.select(MONTH).distinct().collect()]
@@ -49,8 +53,9 @@ def add_extract(spark: SparkSession, path: str, raw: DataFrame, name: str) -> No
 def fact_history(spark: SparkSession, path: str) -> DataFrame:
     """All versions: key, version (from 1), measures, and the rows that opened and closed it; a current version is not closed."""
     order = Window.partitionBy(*KEY).orderBy(*ARRIVAL)
-    return openings(spark, path).select(
+    versions = openings(spark, path).select(
         *KEY, F.row_number().over(order).alias("version"), *MEASURES,
         F.col("source_file").alias("valid_from_file"), F.col("row_index").alias("valid_from_row"),
         F.lead("source_file").over(order).alias("valid_to_file"), F.lead("row_index").over(order).alias("valid_to_row"),
     )
+    return type_columns(versions, MEASURES)

@@ -87,6 +87,15 @@ def test_history_keeps_returning_versions_and_reloads_change_nothing(spark):
         assert sorted((r.version, float(r.total_amount), *r[-4:]) for r in found) == expected
 
 
+def test_history_stores_doubles_and_returns_the_decimals_of_the_mart(spark):
+    path = fresh_location(spark, "history")
+    raw = charges(spark, [("a", 1, 0, 60, 2.0035), ("a", 2, 0, 60, 2.004), ("a", 3, 5, 60, 1234567890123.4567), ("a", 4, 9, 60, -1.0005)])
+    history.add_extract(spark, path, raw, "a")
+    assert dict(history.openings(spark, path).dtypes)["total_amount"] == "double"
+    found = history.fact_history(spark, path).select("pickup_datetime", "total_amount")
+    assert sorted(found.collect()) == sorted(fact_rows(raw).select("pickup_datetime", "total_amount").collect())
+
+
 def test_outcomes_add_up(spark):
     raw = edge_frame(spark)
     stored = fact_rows(raw.where("row_index = 1"))
