@@ -7,6 +7,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from starmart.functions.months import month_text
 from starmart.jobs.fact import capped_dimensions, capped_facts
 from starmart.operators import conform, dimensions, integrity, reports
 from tests.edge_rows import edge_frame, one_row
@@ -94,6 +95,13 @@ def test_bad_values_fail_the_job(spark, change):
         conform.fact_rows(one_row(spark, **change)).collect()
 
 
+def test_month_text_of_usual_and_unusual_years(spark):
+    times = ["2023-03-31 23:59:59", "1999-12-01", "0987-01-02", "9999-10-10", "+12023-04-05", None]
+    rows = spark.createDataFrame([(t,) for t in times], "t string").select(F.expr("CAST(t AS TIMESTAMP_NTZ)").alias("t"))
+    found = [r[0] for r in rows.select(month_text(F.col("t"))).collect()]
+    assert found == ["2023-03", "1999-12", "0987-01", "9999-10", "12023-04", None]
+
+
 def test_integral_doubles_are_fine(spark):
     row = conform.fact_rows(one_row(spark, RatecodeID=5.0, fare_amount=99999.9995)).first()
     assert row.ratecodeid == 5 and row.fare_amount == Decimal("100000.000")
