@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.operators.conform import conformed, facts_of_complete, filter_complete_trips, type_columns
-from starmart.plans.mart import PARTITION, Mart, with_pickup_month
+from starmart.plans.mart import PARTITION, Mart, in_months, with_pickup_month
 from starmart.plans.raw_load import FILE_COLUMN, read_raw, replace_file
 from starmart.plans.workspace import stage
 from starmart.sources.extracts import union_extracts
@@ -32,7 +32,7 @@ def replace_extract(mart: Mart, path: str, name: str, edition: DataFrame) -> Non
     both = _complete(raw.where(same)).select(*KEY).unionAll(_complete(edition).select(*KEY))
     keys = stage(both.distinct(), "republished-keys")
     months = [r[0] for r in with_pickup_month(keys).select(PARTITION).distinct().collect()]
-    now = _complete(union_extracts([raw.where(~same), edition]))
+    now = _complete(in_months(union_extracts([raw.where(~same), edition]), months))
     facts = facts_of_complete(now.join(keys, list(KEY), "left_semi"))
     others = mart.table(FACT_TABLE, months).join(keys, list(KEY), "left_anti")
     corrected = stage(with_pickup_month(others.select(*MART_COLUMNS).unionAll(facts)), "corrected-facts")

@@ -25,7 +25,7 @@ from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from typing import TypeVar
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.functions.months import month_text
@@ -72,6 +72,16 @@ def with_pickup_month(fact: DataFrame) -> DataFrame:
     return fact.withColumn(PARTITION, month_text(F.col("pickup_datetime")))
 
 
+def _pickup_month(raw: DataFrame) -> Column:
+    lower = {c.lower(): c for c in raw.columns}
+    return month_text(F.col(lower.get("tpep_pickup_datetime", lower.get("pickup_datetime"))))
+
+
+def in_months(raw: DataFrame, months: list[str]) -> DataFrame:
+    """Raw extract rows with a pickup in one of ``months``."""
+    return raw.where(_pickup_month(raw).isin(months))
+
+
 def pickup_months(raw: DataFrame) -> list[str]:
     """The distinct pickup months of raw extract rows, read from the pickup column alone.
 
@@ -79,9 +89,7 @@ def pickup_months(raw: DataFrame) -> list[str]:
     them. The list has one entry per calendar month present, so it stays
     small however many rows the batch holds.
     """
-    lower = {c.lower(): c for c in raw.columns}
-    pickup = lower.get("tpep_pickup_datetime", lower.get("pickup_datetime"))
-    months = raw.select(month_text(F.col(pickup)).alias("m")).where("m IS NOT NULL").distinct()
+    months = raw.select(_pickup_month(raw).alias("m")).where("m IS NOT NULL").distinct()
     return [r[0] for r in months.collect()]
 
 

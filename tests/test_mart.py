@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from starmart.operators import conform
 from starmart.plans import backfill, raw_load
-from starmart.plans.mart import MartIntegrityError, new_mart
+from starmart.plans.mart import MartIntegrityError, in_months, new_mart
 from starmart.plans.workspace import fresh_location
 from starmart.spec import FACT_TABLE, MART_TABLES
 from tests.edge_rows import EDGE, edge_frame
@@ -36,6 +36,12 @@ def test_batches_in_arrival_order_equal_one_batch(spark):
     assert sorted(mart.table(FACT_TABLE).collect()) == sorted(once.table(FACT_TABLE).collect())
 
 
+def test_rows_of_given_pickup_months(spark):
+    rows = edge_frame(spark).select("row_index", F.expr("add_months(DATE'2023-01-15', row_index)").cast("timestamp_ntz").alias("Tpep_Pickup_Datetime"))
+    assert sorted(r.row_index for r in in_months(rows, ["2023-03", "2024-01"]).collect()) == [2, 12]
+    assert in_months(rows, []).count() == 0
+
+
 def test_violating_load_writes_nothing(spark, monkeypatch):
     from starmart.jobs.fact import capped_dimensions
 
