@@ -137,6 +137,16 @@ def fact_rows(raw: DataFrame, order: Sequence[str] = ARRIVAL) -> DataFrame:
     return facts_of_complete(filter_complete_trips(conformed(raw, order)), order)
 
 
+def first_of_complete(rows: DataFrame, order: Sequence[str] = ARRIVAL) -> DataFrame:
+    """The first per key of conformed, complete rows: keys typed, measures checked but still as they came.
+
+    For steps that store facts on the way to the mart: its decimals take far
+    longer to write and read than doubles.
+    """
+    keyed = check_measures(type_columns(rows, KEY))
+    return first_arrival_per_key(keyed, KEY, order).select(*MART_COLUMNS)
+
+
 def facts_of_complete(rows: DataFrame, order: Sequence[str] = ARRIVAL) -> DataFrame:
     """Typed fact rows of conformed, complete rows: the first per key.
 
@@ -145,7 +155,5 @@ def facts_of_complete(rows: DataFrame, order: Sequence[str] = ARRIVAL) -> DataFr
     exact decimal conversion then runs after the shuffle, on the surviving
     rows, spread over all shuffle partitions.
     """
-    keyed = check_measures(type_columns(rows, KEY))
-    first = first_arrival_per_key(keyed, KEY, order)
-    return type_columns(first, MEASURES).select(*MART_COLUMNS)
+    return type_columns(first_of_complete(rows, order), MEASURES)
 

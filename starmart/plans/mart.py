@@ -29,12 +29,12 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.functions.months import month_text
-from starmart.operators.conform import conformed, fact_rows
+from starmart.operators.conform import conformed, filter_complete_trips, first_of_complete, type_columns
 from starmart.operators.dimensions import all_dimensions, dimension_members, distinct_codes
 from starmart.operators.integrity import integrity_summary
 from starmart.operators.merge import absent_rows
 from starmart.plans.workspace import fresh_location, fresh_name, remove_staged, stage
-from starmart.spec import DIMENSIONS, FACT_TABLE, KEY, MART_COLUMNS, MART_TABLES, mart_schema
+from starmart.spec import DIMENSIONS, FACT_TABLE, KEY, MART_COLUMNS, MART_TABLES, MEASURES, mart_schema
 
 PARTITION = "pickup_month"
 # Tables partitioned by the pickup month of their rows: both grow with time.
@@ -217,7 +217,7 @@ class Mart:
             table: absent_rows(dim, self.table(table, months), DIMENSIONS[table][1])
             for table, dim in stored_dimensions(rows).items()
         }
-        new_rows[FACT_TABLE] = self.new_fact_rows(fact_rows(raw), months)
+        new_rows[FACT_TABLE] = self.new_fact_rows(first_of_complete(filter_complete_trips(rows)), months)
         folders = {t: fresh_location(self.spark, f"staged-{t}") for t in new_rows}
         try:
             staged = run_together(
@@ -232,7 +232,8 @@ class Mart:
         """Check every key of the staged rows, then write dimensions before the fact.
 
         New fact rows only have pickups in ``months``, so the stored time
-        members they can reference are read for those months alone.
+        members they can reference are read for those months alone. Their
+        measures are staged as they came and become decimals in the write.
         """
         dims = {t: staged[t] for t in DIMENSIONS}
         members = {t: self.table(t, months).unionAll(staged[t]) for t in DIMENSIONS}
@@ -244,7 +245,7 @@ class Mart:
         def write(table: str) -> int:
             seen = Observation(f"load_{table}_{uuid.uuid4().hex}")
             rows = staged[table].observe(seen, F.count(F.lit(1)).alias("rows"))
-            self.append(table, rows)
+            self.append(table, type_columns(rows, MEASURES))
             return int(seen.get["rows"])
 
         counts = run_together({t: (lambda t=t: write(t)) for t in DIMENSIONS})

@@ -4,10 +4,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from starmart.operators import conform
-from starmart.plans import backfill, raw_load
+from starmart.plans import backfill, raw_load, workspace
 from starmart.plans.mart import MartIntegrityError, in_months, new_mart
 from starmart.plans.workspace import fresh_location
-from starmart.spec import FACT_TABLE, MART_TABLES
+from starmart.spec import FACT_TABLE, MART_TABLES, MEASURES
 from tests.edge_rows import EDGE, edge_frame
 
 
@@ -36,6 +36,20 @@ def test_batches_in_arrival_order_equal_one_batch(spark):
     assert sorted(mart.table(FACT_TABLE).collect()) == sorted(once.table(FACT_TABLE).collect())
 
 
+def test_load_stages_measures_as_doubles_and_stores_decimals(spark, monkeypatch):
+    staged = {}
+
+    def recorded(df, label, path=None):
+        staged[label] = dict(df.dtypes)
+        return workspace.stage(df, label, path)
+
+    monkeypatch.setattr("starmart.plans.mart.stage", recorded)
+    mart = new_mart(spark)
+    mart.load(edge_frame(spark))
+    assert {staged[FACT_TABLE][c] for c in MEASURES} == {"double"}
+    assert sorted(mart.table(FACT_TABLE).collect()) == sorted(conform.fact_rows(edge_frame(spark)).collect())
+
+
 def test_rows_of_given_pickup_months(spark):
     rows = edge_frame(spark).select("row_index", F.expr("add_months(DATE'2023-01-15', row_index)").cast("timestamp_ntz").alias("Tpep_Pickup_Datetime"))
     assert sorted(r.row_index for r in in_months(rows, ["2023-03", "2024-01"]).collect()) == [2, 12]
