@@ -7,10 +7,11 @@ the times that a piece of text ends within it. Where all that flows through
 a phrase takes a single edge, the path is compacted: the longer phrase stands
 for the shorter one.
 
-A phrase can't occur more often than its words or pairs of words. Words are
-counted first, then pairs, and edges are cut where a pair is too rare; what
-is frequent goes to the tasks as a bitmap of fixed size, whose rare false hits
-only make edges longer than needed.
+A phrase can't occur more often than its words. Words are counted first, and
+edges are cut where a word is too rare. The rest have numbers, the most frequent
+ones the smallest. Edges are sorted by these numbers, so all that flow through
+a phrase follow one another, and one pass counts phrases of every size. There is at
+most one edge for each word of text, however many phrases are frequent.
 """
 
 from __future__ import annotations
@@ -34,11 +35,11 @@ LONGEST = 5
 MIN_TIMES = 100
 MOST_PHRASES = 2000
 NO_LANGUAGE = "und"
-# Binary logarithm of the bits that say which words or pairs are frequent.
-FILTER_BITS = 24
 # Characters of text whose words are in memory at a time, and distinct words counted before they are handed on.
 SLICE = 4_000_000
 MOST_HELD = 500_000
+# Words of text whose edges one task sorts.
+WORDS_A_TASK = 2_000_000
 
 # A text's pieces end at these characters.
 PIECE_END = re.compile(r"[.,;:!?\x0A-\x0D]")
@@ -95,104 +96,82 @@ def word_counts(texts: DataFrame) -> DataFrame:
     return counted.groupBy("lang", "phrase").agg(F.sum("times").alias("times"))
 
 
-def bitmap(keys: DataFrame) -> np.ndarray:
-    """One flag for each of 2 ** ``FILTER_BITS`` hash values: whether a ``key`` has it as its highest bits."""
-    place = F.shiftrightunsigned("key", 64 - FILTER_BITS) + 1
-    parts = keys.groupBy(F.bitmap_bucket_number(place).alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits"))
-    flags = np.zeros((1 << FILTER_BITS) // 8, dtype=np.uint8)
-    for part, bits in parts.collect():
-        flags[(part - 1) * len(bits):part * len(bits)] = np.frombuffer(bits, dtype=np.uint8)
-    return flags
+def vocabulary(usual: DataFrame):
+    """Arrow array of ``language word`` for the words of ``usual`` (lang, phrase, times), most frequent first.
 
+    A word's place in it is its number. At 100 occurrences or more each, these
+    are few beside the text.
+    """
+    names = usual.orderBy(F.desc("times")).select(F.concat_ws(" ", "lang", "phrase").alias("name"))
+    return names.toArrow().column("name").combine_chunks()
 
-class Numbered:
-    """The words of some texts of one language as numbers, with which of them are frequent."""
-
-    def __init__(self, lang: str, texts: list[str], frequent: np.ndarray):
-        import xxhash
-
-        words = split_words(texts)
-        number = {w: i for i, w in enumerate(dict.fromkeys(words))}
-        self.names = list(number)
-        self.ids = np.fromiter(map(number.__getitem__, words), np.int64, len(words))
-        start = f"{lang} ".encode()
-        self.hashes = np.fromiter((xxhash.xxh64_intdigest(start + w, 42) for w in self.names), np.uint64, len(self.names))
-        usual = frequent[self.hashes >> np.uint64(64 - FILTER_BITS)]
-        if b"." in number:
-            usual[number[b"."]] = False
-        self.usual = usual[self.ids]
-
-    def pair_keys(self, first: np.ndarray, second: np.ndarray) -> np.ndarray:
-        return self.hashes[first] * np.uint64(0x9E3779B97F4A7C15) + self.hashes[second]
 
+def edges(texts: DataFrame, known, longest: int) -> DataFrame:
+    """(words_0, words_1, ..., times): from every word on, the longest phrase of 2 to ``longest`` words that are all ``known``.
 
-def frequent_pairs(texts: DataFrame, words: np.ndarray, min_times: int) -> DataFrame:
-    """``key`` of every pair of neighbouring frequent words that occurs ``min_times`` or more; different pairs may share one."""
+    A column holds two words, each as its number in ``known`` plus one, or 0 after the phrase's end.
+    """
+    columns = [f"words_{i}" for i in range((longest + 1) // 2)]
 
     def count(batches):
         import pyarrow as pa
+        import pyarrow.compute as pc
 
-        flags = np.unpackbits(words, bitorder="little").astype(bool)
         for lang, some in slices(batches):
-            known = Numbered(lang, some, flags)
-            at = np.flatnonzero(known.usual[:-1] & known.usual[1:])
-            pairs, times = np.unique(known.ids[at] * len(known.names) + known.ids[at + 1], return_counts=True)
-            keys = known.pair_keys(*np.divmod(pairs, max(len(known.names), 1)))
-            yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(times.astype(np.int64))], ["key", "times"])
-
-    counted = texts.mapInArrow(count, "key long, times long").groupBy("key").agg(F.sum("times").alias("times"))
-    return counted.where(F.col("times") >= min_times)
-
+            words = split_words(some)
+            place = {w: i for i, w in enumerate(dict.fromkeys(words))}
+            numbers = pc.index_in(pa.array([f"{lang} {w.decode()}" for w in place], known.type), known).fill_null(-1).to_numpy() + 1
+            ids = np.zeros(len(words) + 2 * len(columns), dtype=np.int64)
+            ids[:len(words)] = numbers[np.fromiter(map(place.__getitem__, words), np.int64, len(words))]
+            at = np.flatnonzero((ids[:-1] > 0) & (ids[1:] > 0))
+            gram = [ids[at], ids[at + 1]]
+            for k in range(2, 2 * len(columns)):
+                gram.append(np.where(gram[-1] > 0, ids[at + k], 0) if k < longest else np.zeros_like(at))
+            packed = [first << 32 | second for first, second in zip(gram[::2], gram[1::2])]
+            order = np.lexsort(packed[::-1])
+            packed = [column[order] for column in packed]
+            new = np.flatnonzero(np.append(True, np.any([c[1:] != c[:-1] for c in packed], axis=0))[:len(at)])
+            times = np.diff(new, append=len(at))
+            yield pa.RecordBatch.from_arrays([pa.array(c[new]) for c in packed] + [pa.array(times.astype(np.int64))], [*columns, "times"])
+
+    return texts.mapInArrow(count, ", ".join(f"{c} long" for c in [*columns, "times"]))
+
+
+def phrase_counts(graph: DataFrame, known, longest: int, min_times: int, tasks: int) -> DataFrame:
+    """(lang, phrase, size, times) of all phrases of two words or more that occur ``min_times`` or more.
 
-def edges(texts: DataFrame, words: np.ndarray, pairs: np.ndarray, longest: int) -> DataFrame:
-    """(lang, phrase, size, times): from every word on, the longest phrase of frequent pairs, of 2 to ``longest`` words."""
+    A phrase's count is the flow of the edges that begin with it. Sorted edges
+    come in batches; only the first and the last phrase of a batch can go
+    on in another one, so these are kept, however rare, and added up.
+    """
+    columns = graph.columns[:-1]
 
     def count(batches):
         import pyarrow as pa
 
-        word_flags, pair_flags = (np.unpackbits(b, bitorder="little").astype(bool) for b in (words, pairs))
-        for lang, some in slices(batches):
-            known = Numbered(lang, some, word_flags)
-            ids = known.ids
-            tied = np.zeros(len(ids) + longest, dtype=bool)  # whether a word and the next are a frequent pair
-            at = np.flatnonzero(known.usual[:-1] & known.usual[1:])
-            tied[at] = pair_flags[known.pair_keys(ids[at], ids[at + 1]) >> np.uint64(64 - FILTER_BITS)]
-            at = np.flatnonzero(tied)
-            grams = np.full((len(at), longest), -1, dtype=np.int64)
-            grams[:, 0] = ids[at]
-            goes_on = np.ones(len(at), dtype=bool)
-            for k in range(1, longest):
-                goes_on &= tied[at + k - 1]
-                grams[goes_on, k] = ids[at[goes_on] + k]
-            grams = grams[np.lexsort(grams.T)]
-            new = np.flatnonzero(np.append(True, (grams[1:] != grams[:-1]).any(axis=1))[:len(grams)])
-            times = np.diff(new, append=len(grams))
-            names = known.names
-            phrases = [b" ".join([names[i] for i in gram if i >= 0]).decode() for gram in grams[new].tolist()]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([lang] * len(new), pa.string()), pa.array(phrases, pa.string()),
-                 pa.array((grams[new] >= 0).sum(axis=1).astype(np.int32)), pa.array(times.astype(np.int64))],
-                ["lang", "phrase", "size", "times"],
-            )
-
-    counted = texts.mapInArrow(count, "lang string, phrase string, size int, times long")
-    return counted.groupBy("lang", "phrase", "size").agg(F.sum("times").alias("times"))
-
-
-def phrase_counts(graph: DataFrame, longest: int, min_times: int) -> DataFrame:
-    """(lang, phrase, size, times) of all phrases of two words or more that occur ``min_times`` or more.
-
-    A phrase's count is the flow of the edges that begin with it, plus the
-    edges that end within their piece right after it.
-    """
-    level = graph.where(F.col("size") == longest)
-    levels = [level]
-    for size in range(longest - 1, 1, -1):
-        flow = level.select("lang", F.substring_index("phrase", " ", size).alias("phrase"), F.lit(size).alias("size"), "times")
-        through = flow.unionAll(graph.where(F.col("size") == size))
-        level = stage(through.groupBy("lang", "phrase", "size").agg(F.sum("times").alias("times")), "phrase-flow")
-        levels.append(level)
-    return reduce(DataFrame.unionAll, levels).where(F.col("times") >= min_times)
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            *packed, times = (c.to_numpy() for c in batch.columns)
+            ids = np.stack([half for c in packed for half in (c >> 32, c & 0xFFFFFFFF)], axis=1)
+            new = np.logical_or.accumulate(ids[1:] != ids[:-1], axis=1)
+            found = []
+            for size in range(2, longest + 1):
+                first = np.append(0, np.flatnonzero(new[:, size - 1]) + 1)
+                flow = np.add.reduceat(times, first)
+                kept = flow >= min_times
+                kept[[0, -1]] = True
+                kept &= ids[first, size - 1] > 0
+                names = [name.rpartition(" ") for name in known.take(pa.array(ids[first[kept], :size].ravel() - 1)).to_pylist()]
+                for i, n in enumerate(flow[kept].tolist()):
+                    words = names[i * size:(i + 1) * size]
+                    found.append((words[0][0], " ".join(word for _, _, word in words), size, n))
+            types = {"lang": pa.string(), "phrase": pa.string(), "size": pa.int32(), "times": pa.int64()}
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*found) if found else [[]] * 4, types.values())], list(types))
+
+    in_order = graph.repartitionByRange(tasks, *columns).sortWithinPartitions(*columns)
+    counted = in_order.mapInArrow(count, "lang string, phrase string, size int, times long")
+    return counted.groupBy("lang", "phrase", "size").agg(F.sum("times").alias("times")).where(F.col("times") >= min_times)
 
 
 def compacted(phrases: DataFrame) -> DataFrame:
@@ -225,10 +204,9 @@ def collocations(
     texts = docs.select(F.coalesce(F.col(lang_column), F.lit(NO_LANGUAGE)).alias("lang"), F.col(text_column).alias("text"))
     words = stage(word_counts(texts), "word-counts")
     usual = words.where(F.col("times") >= min_times)
-    word_bits = bitmap(usual.select(F.xxhash64(F.concat_ws(" ", "lang", "phrase")).alias("key")))
-    pair_bits = bitmap(frequent_pairs(texts, word_bits, min_times))
-    graph = stage(edges(texts, word_bits, pair_bits, longest), "phrase-edges")
-    phrases = stage(phrase_counts(graph, longest, min_times), "frequent-phrases")
+    names = vocabulary(usual)
+    tasks = (words.agg(F.sum("times")).first()[0] or 0) // WORDS_A_TASK + 1
+    phrases = stage(phrase_counts(edges(texts, names, longest), names, longest, min_times, tasks), "frequent-phrases")
 
     known = usual.unionAll(phrases.select("lang", "phrase", "times"))
     parts = [known.select("lang", F.col("phrase").alias(part), F.col("times").alias(count)) for part, count in (("first", "l"), ("rest", "r"))]

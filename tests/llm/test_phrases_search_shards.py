@@ -16,13 +16,13 @@ def lower(text):
     return re.sub("[A-Z]", lambda m: m[0].lower(), text or "")
 
 
-def plain_collocations(rows, min_times, most):
+def plain_collocations(rows, min_times, most, longest=5):
     counts = {}
     for lang, text in rows:
         held = counts.setdefault(lang or "und", Counter())
         for piece in re.split(r"[.,;:!?\x0A-\x0D]", lower(text)):
             words = re.findall(r"[^\x20\x09]+", piece)
-            held.update(tuple(words[i:i + k]) for k in range(1, 6) for i in range(len(words) - k + 1))
+            held.update(tuple(words[i:i + k]) for k in range(1, longest + 1) for i in range(len(words) - k + 1))
     found = []
     for lang, held in counts.items():
         n = sum(v for g, v in held.items() if len(g) == 1)
@@ -60,6 +60,34 @@ def test_collocations_equal_plain_counts(spark, texts):
     assert collocations.collocations(docs.limit(0)).count() == 0
 
 
+def test_phrases_counted_across_batches_and_tasks(spark, texts, monkeypatch):
+    monkeypatch.setattr(collocations, "WORDS_A_TASK", 300)
+    docs = spark.createDataFrame(texts, "lang string, text string").repartition(5)
+    batch_size = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(batch_size)
+    spark.conf.set(batch_size, 7)
+    try:
+        for longest in (5, 4):
+            got = list(map(tuple, collocations.collocations(docs, longest=longest, min_times=5).collect()))
+            assert sorted(got) == sorted(plain_collocations(texts, 5, 2000, longest)) and got
+    finally:
+        spark.conf.set(batch_size, before)
+
+
+def test_edges_grow_no_faster_than_the_text(spark):
+    rng = random.Random(3)
+    rows = [("en", " ".join(rng.choices("abcdefghijklmnopqrst", k=100))) for _ in range(100)]
+
+    def edges_of(some):
+        """Edges of texts whose words are all frequent, while pairs of words are so only in the larger text."""
+        docs = spark.createDataFrame(some, "lang string, text string").coalesce(1)
+        usual = collocations.word_counts(docs).where("times >= 20")
+        return collocations.edges(docs, collocations.vocabulary(usual), 5).count()
+
+    few, many = edges_of(rows[:20]), edges_of(rows)
+    assert 0 < many <= 5 * few
+
+
 def test_long_texts_are_cut_between_pieces():
     texts = ["a b. c d, e", None, "", "f" * 50, "g h"]
     batch = pa.RecordBatch.from_pydict({"lang": ["x"] * 5, "text": texts})
