double_billed_trips compares only charges with another pickup close by

Symptom: double_billed_trips shuffled 14 times the size of the tables it reads, since every charge went into three buckets of a self-join, though few have another charge near them.
Evidence: with 2.9 million raw rows, 1,057 MB shuffled; the three-fold copies alone were 307 MB, and 2,786,711 different charges were joined to find 7,217 twins.
Fix: charges are first put in order of pickup by vendor, route and day, and those without another pickup within 60 seconds are left out. Close to midnight they stay, as the other day may have one. The search for twins is the same as before, over what is left. All values are still checked before any charge is left out.
Effect: at 1 GB of input CPU 1282 -> 452 s, shuffle 10.88 -> 1.86 GB, spill 0.00 -> 0.00 GB, read 0.59 -> 0.59 GB, longest task 13 -> 18 s, peak JVM execution memory of a task 638 -> 306 MB; at 6 GB of input CPU 6838 -> 2335 s, shuffle 65.44 -> 18.93 GB, spill 0.00 -> 0.00 GB, read 3.57 -> 3.57 GB, longest task 20 -> 13 s, peak JVM execution memory of a task 705 -> 638 MB; with hot keys, at 1 GB of input CPU 1295 -> 506 s, shuffle 10.80 -> 2.41 GB, spill 0.00 -> 0.00 GB, read 0.59 -> 0.59 GB, longest task 13 -> 12 s, peak JVM execution memory of a task 638 -> 310 MB.

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.functions.times import wall_micros
-from starmart.operators.conform import conformed, filter_key_not_null, type_columns
+from starmart.operators.conform import check_measures, conformed, filter_key_not_null, type_columns
 from starmart.spec import ARRIVAL, KEY, TIMES
 
 ROUTE = ("pulocationid", "dolocationid")
@@ -70,16 +70,33 @@ def next_pickups(fact: DataFrame) -> DataFrame:
     )
 
 
+def close_pickups(trips: DataFrame, seconds: int) -> DataFrame:
+    """Every trip whose vendor has another pickup on its route at most ``seconds`` before or after, and few others.
+
+    Each day is searched by itself, so a busy route is spread over its days; a
+    pickup so close to midnight stays, as one on the other day may be near it.
+    """
+    within = F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), F.lit(seconds))
+    pickup, day = F.col("pickup_datetime"), F.to_date("pickup_datetime")
+    order = Window.partitionBy("vendorid", *ROUTE, "_day").orderBy(pickup)
+    before = F.coalesce(F.lag(pickup).over(order), F.col("_day").cast("timestamp_ntz"))
+    after = F.coalesce(F.lead(pickup).over(order), F.date_add("_day", 1).cast("timestamp_ntz"))
+    near = trips.withColumn("_day", day).withColumns({"_before": before, "_after": after})
+    return near.where((pickup <= F.col("_before") + within) | (F.col("_after") <= pickup + within)).select(*trips.columns)
+
+
 def double_billed(raw: DataFrame, seconds: int = TWIN_SECONDS, total: str = TWIN_TOTAL) -> DataFrame:
     """Charges with an earlier twin: same vendor and route, times at most ``seconds`` and totals at most ``total`` apart.
 
     Returns each charge's file, row and total, and those of its earliest twin.
+    Most charges have no other pickup near theirs and are left out first.
     Charges alike in all of this are compared as one, through buckets of
     ``seconds`` of their pickup; a twin is in the same or a neighbouring one.
     """
     alike = ["vendorid", *ROUTE, *TIMES, "total_amount"]
     charges = filter_key_not_null(conformed(raw), alike).where("total_amount > 0").select(*ARRIVAL, *alike)
-    charges = type_columns(charges.dropDuplicates(list(ARRIVAL)), alike)
+    charges = close_pickups(check_measures(type_columns(charges, alike[:-1]), alike[-1:]), seconds)
+    charges = type_columns(charges.dropDuplicates(list(ARRIVAL)), alike[-1:])
     arrival = F.struct(*ARRIVAL, "total_amount")
     bucket = F.floor(wall_micros(F.col("pickup_datetime")) / (seconds * 1_000_000)).cast("long")
     kinds = charges.groupBy(*alike).agg(F.min(arrival).alias("first")).withColumn("bucket", bucket)

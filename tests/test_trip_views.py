@@ -2,12 +2,14 @@
 
 from datetime import date, datetime, timedelta
 
+import pytest
 from pyspark.sql import functions as F
 
 from starmart.operators import demand, quality, routes
-from starmart.operators.conform import fact_rows
+from starmart.operators.conform import conformed, fact_rows, type_columns
 from starmart.plans import history, network
 from starmart.plans.workspace import fresh_location
+from starmart.spec import KEY
 from starmart.streaming import pickups
 from tests.edge_rows import edge_frame, one_row
 
@@ -33,6 +35,20 @@ def test_twins_cross_midnight_and_files_but_are_not_passed_on(spark):
     assert found == {("b", 1): ("a", 9, 11.0), ("b", 2): ("a", 9, 11.0), ("b", 5): ("a", 9, 11.0)}
 
 
+def test_only_charges_with_a_close_pickup_are_compared(spark):
+    day = 86400
+    rows = [("a", 1, 0, 600, 1.0), ("a", 2, 59, 600, 1.0), ("a", 3, 200, 800, 1.0), ("a", 4, 260, 900, 5.0), ("a", 5, 321, 900, 5.0), ("a", 5, 321, 900, 5.0),
+            ("a", 6, 5000, 6000, 1.0), ("a", 7, day - 61, day, 1.0), ("a", 8, 2 * day - 60, 2 * day, 1.0), ("a", 9, 2 * day + 61, 3 * day, 1.0)]
+    trips = type_columns(conformed(charges(spark, rows)), KEY)
+    assert sorted(r.row_index for r in routes.close_pickups(trips, 60).collect()) == [1, 2, 3, 4, 5, 5, 8]
+    assert routes.double_billed(charges(spark, rows)).select("row_index", "first_row").collect() == [(2, 1)]
+
+
+def test_an_endless_total_fails_even_without_a_close_pickup(spark):
+    with pytest.raises(Exception, match="does not fit"):
+        routes.double_billed(one_row(spark, total_amount=float("inf"))).collect()
+
+
 def test_median_of_an_even_number_and_routes_without_spread(spark):
     fact = fact_rows(edge_frame(spark)).limit(1)
 
